@@ -1 +1 @@
-"""Learned replacements for the constants and manual steps around a campaign, fitted with MLlib."""
+"""Learned replacements for the constants and manual steps around a campaign."""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 
 from lendgate.functions.expressions import array_of, literal, named
@@ -17,6 +18,9 @@ from lendgate.operators.joins import constant_rows
 RIDGE = 1e-3
 TOLERANCE = 1e-4
 
+# Directions in which the features vary less than this, relative to the strongest, are noise.
+SINGULAR_BELOW = 1e-12
+
 
 def feature_values(features: Mapping[str, str]) -> list[Column]:
     """Features as double columns, with 0 where one is unknown."""
@@ -65,12 +69,29 @@ def with_chances(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 def fit_regression(
     rows: DataFrame, features: Sequence[str], label: str, weight: str = "1", intercept: bool = True
-) -> str:
-    """Fit weighted least squares to at least one row, and return the prediction as an expression."""
-    examples = rows.select(*features, *named(label=f"double({label})", weight=f"double({weight})"))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LinearRegression(solver="normal", fitIntercept=intercept, weightCol="weight").fit(vectors)
-    return _linear(features, model.coefficients, model.intercept)
+) -> str | None:
+    """Fit weighted least squares and return the prediction as an expression; None without rows.
+
+    One aggregation gives the normal equations. Features that are constant or repeat others make
+    those singular, and then share their weight.
+    """
+    terms = [*features, "1D" if intercept else "0D"]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    products, moments = (
+        rows.select(*features, *named(label=f"double({label})", weight=f"double({weight})"))
+        .selectExpr(
+            array_of(f"sum(weight * {terms[row]} * {terms[column]})" for row, column in pairs),
+            array_of(f"sum(weight * {term} * label)" for term in terms),
+        )
+        .first()
+    )
+    if products[0] is None:
+        return None
+    gram = np.zeros((len(terms), len(terms)))
+    for (row, column), value in zip(pairs, products):
+        gram[row, column] = gram[column, row] = value
+    *slopes, constant = np.linalg.lstsq(gram, np.array(moments), rcond=SINGULAR_BELOW)[0]
+    return _linear(features, slopes, constant)
 
 
 def _linear(features: Sequence[str], slopes: Iterable[float], intercept: float) -> str:

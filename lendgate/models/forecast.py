@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.dates import calendar_months
-from lendgate.functions.expressions import array_of, literal, named
+from lendgate.functions.expressions import literal, named, rows_of
 from lendgate.models.fitting import feature_values, fit_regression
-from lendgate.operators.sales import monthly_totals
-from lendgate.periods import trailing_periods
+from lendgate.operators.sales import gtv_column, period_totals
+from lendgate.periods import Period, trailing_periods
 from lendgate.policy import AS_OF
 from lendgate.session import concurrently
 from lendgate.sources.folders import materialize
@@ -43,8 +45,8 @@ def gtv_forecast(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFr
 
     Each month gets its own model, which like its inputs sees only rows labelled before that month.
     """
-    months = [period.start for period in trailing_periods(as_of, 2 + TRAINING_MONTHS)]
-    targets = months[:2]
+    months = trailing_periods(as_of, 2 + TRAINING_MONTHS)
+    targets = [period.start for period in months[:2]]
     panel = materialize(seller_panel(Tables.of(spark, data)["agent_sales"], months))
     forecasts = concurrently(spark, *(partial(_fit_forecast, panel, month) for month in targets))
     by_month = " ".join(
@@ -56,21 +58,21 @@ def gtv_forecast(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFr
     )
 
 
-def seller_panel(sales: DataFrame, months: list[date]) -> DataFrame:
+def seller_panel(sales: DataFrame, targets: Sequence[Period]) -> DataFrame:
     """Features and outcome for each ``target_month`` and each seller who sold before it."""
-    histories = (
-        monthly_totals(sales)
-        .groupBy("user_key")
-        .agg(*named(since="min(sales_month)", sold="map_from_entries(collect_list((sales_month, gtv)))"))
+    histories = [trailing_periods(target.end, LONGEST_LAG + 1) for target in targets]
+    per_target = rows_of(
+        {
+            "target_month": literal(history[0].start),
+            **{f"ago_{back}": gtv_column(period) for back, period in enumerate(history)},
+        }
+        for history in histories
     )
-    lags = {
-        f"ago_{back}": f"coalesce(try_element_at(sold, add_months(target_month, {-back})), 0)"
-        for back in range(LONGEST_LAG + 1)
-    }
     return (
-        histories.selectExpr("*", f"explode({array_of(map(literal, months))}) AS target_month")
-        .where("since < target_month")
-        .select("target_month", "user_key", *named(age=calendar_months("since", "target_month"), **lags))
+        period_totals(sales, chain(*histories))
+        .selectExpr("user_key", "first_month", per_target)
+        .select("*", *named(age=calendar_months("first_month", "target_month")))
+        .where("age > 0")
         .select(
             *("target_month", "user_key"),
             *named(previous_gtv="ago_1", actual_gtv="ago_0"),
@@ -89,10 +91,10 @@ def _fit_forecast(panel: DataFrame, month: date) -> str:
     examples = panel.where(
         f"target_month < {target} AND target_month >= add_months({target}, {-TRAINING_MONTHS})"
     )
-    if examples.isEmpty():
-        return "half_year_average"
     fit = partial(fit_regression, examples, list(FEATURES), "actual_gtv", intercept=False)
     forecast = fit(weight=f"1 / {SCALE}")
+    if forecast is None:
+        return "half_year_average"
     for _ in range(REWEIGHTINGS):
         forecast = fit(weight=f"1 / greatest(abs(actual_gtv - {forecast}), {SCALE} / 20)")
     return forecast

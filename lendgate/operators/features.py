@@ -9,8 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lendgate.functions.amounts import MONEY_TOTAL, text_or_na, total
-from lendgate.functions.dates import labelled
+from lendgate.functions.amounts import MONEY_TOTAL, text_or_na
 from lendgate.functions.expressions import literal, named, rows_of
 from lendgate.operators import loans, sales
 from lendgate.operators.cohort import in_cohort, profiles, select_cohort
@@ -121,8 +120,7 @@ def dated_features(tables: Tables, policy: EligibilityPolicy, dates: Sequence[da
     periods = sorted({period for window in windows.values() for period in window})
     require_inputs(tables, DECISION_TABLES, periods)
 
-    monthly = {f"gtv_{each.month_code}": total("amount", labelled([each])) for each in periods}
-    sellers = sales.in_window(tables["agent_sales"], periods).groupBy("user_key")
+    sellers = sales.period_totals(sales.in_window(tables["agent_sales"], periods), periods)
     repayment = Facts(
         loans.repayment_rows(tables["loan_snapshots"], (period.end for period in periods)),
         measures={
@@ -133,7 +131,7 @@ def dated_features(tables: Tables, policy: EligibilityPolicy, dates: Sequence[da
     )
     wide = (
         profiles(in_cohort(tables["agents"], replace(policy, as_of=max(dates))))
-        .join(sellers.agg(*named(**monthly)), "user_key", "left")
+        .join(sellers, "user_key", "left")
         .transform(with_facts, repayment, list_facts(list_entries(tables)))
     )
     long = wide.selectExpr(
@@ -146,7 +144,7 @@ def dated_features(tables: Tables, policy: EligibilityPolicy, dates: Sequence[da
 def _window_values(window: Sequence[Period]) -> dict[str, str]:
     """One as-of date's values, picked from the columns of all months and dumps."""
     newest = window[0]
-    window_gtv = " + ".join(f"gtv_{period.month_code}" for period in window)
+    window_gtv = " + ".join(map(sales.gtv_column, window))
     return {
         "as_of": literal(newest.end),
         "window_gtv": f"cast({window_gtv} AS {MONEY_TOTAL})",

@@ -7,7 +7,7 @@ distributor with a large share of the rows leaves each scanning task as one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,16 +48,32 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def gtv_column(period: Period) -> str:
+    """The name that ``period_totals`` gives to a month's total, like ``gtv_202310``."""
+    return f"gtv_{period.month_code}"
+
+
+def period_totals(sales: DataFrame, periods: Iterable[Period]) -> DataFrame:
+    """One row per seller with their ``first_month`` and a total, 0 by default, for each period."""
+    totals = {gtv_column(each): total("amount", f"sales_month = {literal(each.start)}") for each in periods}
+    return (
+        sales.where(IS_ATTRIBUTABLE)
+        .select("user_key", "amount", *named(sales_month=labelled_month()))
+        .groupBy("user_key")
+        .agg(*named(first_month="min(sales_month)", **totals))
+    )
+
+
 def gtv_by_month(sales: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """One row per seller with a total for each period, which are given newest first.
 
     Sales of any other month add 0. That tells an agent who has stopped selling (zeros) from one
     who never sold (no row), and it is why the whole table is read.
     """
-    totals = {
-        name: f"sum(if({labelled([period])}, amount, 0))"
-        for name, period in zip(gtv_columns(len(periods)), reversed(periods))
-    }
+    totals = {}
+    for name, period in zip(gtv_columns(len(periods)), reversed(periods)):
+        own = labelled([period])
+        totals[name] = f"coalesce(sum(amount) FILTER (WHERE {own}), max(0) FILTER (WHERE {own} IS NOT TRUE))"
     return sales.where("user_key IS NOT NULL").groupBy("user_key").agg(*named(**totals))
 
 

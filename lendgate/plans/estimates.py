@@ -106,7 +106,7 @@ def approx_dominant_keys(
         .where(f"2 * count >= least({dominant_rows}, {EXPECTED_SIGHTINGS})")
     )
     return (
-        keys.join(F.broadcast(suspects), keys.columns, "left_semi")
+        keys.join(F.broadcast(suspects.drop("count")), keys.columns)
         .groupBy(*keys.columns)
         .agg(*named(estimated_rows="count(*)", keyed_rows=keyed_rows))
         .where(f"estimated_rows >= {dominant_rows}")

@@ -37,11 +37,8 @@ class SalesLedger:
         if self.months.holds(batch):
             return False
         self.set_aside.append(sales.where(f"NOT {IS_ATTRIBUTABLE}"), batch)
-        merged = self.months.merged(
-            monthly_totals(sales),
-            *named(gtv="sum(gtv)", sale_rows="sum(sale_rows)", last_loaded_at="max(last_loaded_at)"),
-        )
-        self.months.upsert(merged, batch)
+        merges = named(gtv="sum(gtv)", sale_rows="sum(sale_rows)", last_loaded_at="max(last_loaded_at)")
+        self.months.accumulate(monthly_totals(sales), merges, batch)
         return True
 
 

@@ -61,11 +61,10 @@ def gtv_spike_check(
     ``usual_gtv`` the median of the ``usual_months`` before it.
     """
     periods = trailing_periods(policy.as_of, max(usual_months + 1, policy.window_months))
-    months = [f"gtv_m{offset}" for offset in range(len(periods))]
-    totals = {name: total("amount", labelled([period])) for name, period in zip(months, periods)}
-    sellers = sales.in_window(Tables.of(spark, data)["agent_sales"], periods).groupBy("user_key")
+    recent = sales.in_window(Tables.of(spark, data)["agent_sales"], periods)
+    months = [sales.gtv_column(period) for period in periods]
     usual = months[1 : usual_months + 1]
-    levels = sellers.agg(*named(**totals)).select(
+    levels = sales.period_totals(recent, periods).select(
         "user_key",
         *named(
             window_gtv=f"cast({' + '.join(months[: policy.window_months])} AS {MONEY_TOTAL})",

@@ -73,15 +73,18 @@ def read_delimited(
 ) -> DataFrame:
     """The named columns of all files under a path, as text. Empty text reads as null.
 
+    An ``optional`` column is returned if every file has it.
+
     Raises:
         MissingColumnsError: A file lacks a needed header. Nothing has been parsed by then.
     """
     layouts = _layouts(spark, path, dialect, landmark=needed[0])
     if not layouts:
         raise InputError(f"{path} holds no file with a header")
-    scans = [
-        _scan(spark, layout, files, dialect, needed, optional) for layout, files in layouts.items()
-    ]
+    for layout, files in layouts.items():
+        require_columns(layout.names, needed, files[0])
+    wanted = [*needed, *(name for name in optional if all(name in layout.names for layout in layouts))]
+    scans = (_scan(spark, layout, files, dialect, wanted) for layout, files in layouts.items())
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -132,23 +135,15 @@ def _layouts(
 
 
 def _scan(
-    spark: SparkSession,
-    layout: _Layout,
-    files: Sequence[str],
-    dialect: Dialect,
-    needed: Sequence[str],
-    optional: Sequence[str],
+    spark: SparkSession, layout: _Layout, files: Sequence[str], dialect: Dialect, wanted: Sequence[str]
 ) -> DataFrame:
-    names, wanted = layout.names, [*needed, *optional]
-    require_columns(names, needed, files[0])
+    names = layout.names
     if repeated := [name for name in wanted if names.count(name) > 1]:
         raise InputError(f"{files[0]} repeats the columns: {', '.join(repeated)}")
 
     reader = spark.read.schema(", ".join(f"field_{index} string" for index in range(len(names))))
     reader = reader.options(**QUOTING, sep=dialect.separator, multiLine=layout.multi_line)
-    fields = {
-        name: f"field_{names.index(name)}" if name in names else "string(NULL)" for name in wanted
-    }
+    fields = {name: f"field_{names.index(name)}" for name in wanted}
     return reader.csv([_exact_path(uri) for uri in files]).select(*named(**fields))
 
 

@@ -109,24 +109,32 @@ SCHEMAS: Mapping[str, Schema] = {
     "offer_history": OFFERS,
 }
 
-# Columns that only help to trace a row. A source may lack them, and they then read as null.
-OPTIONAL_COLUMNS: Mapping[str, tuple[str, ...]] = {
-    "bureau_extract": ("record_no", "file_name", "lender", "remarks"),
-    "otr_list": ("loan_id",),
-    "dls_list": ("remarks",),
+# The columns that a campaign and its pricing read. A source that lacks one of them is refused.
+NEEDED_COLUMNS: Mapping[str, tuple[str, ...]] = {
+    "agents": tuple(SCHEMAS["agents"]),
+    "agent_sales": ("user_key", "month_label", "amount"),
+    "loan_snapshots": ("snapshot_date", "urn", "account_status", "overdue_days", "emi_paid", "max_overdue_days"),
+    "loan_history": ("urn", "account_closed", "closed_date"),
+    "writeoffs": ("urn", "written_back_status"),
+    "otr_list": ("urn",),
+    "dls_list": ("urn",),
+    "bureau_extract": ("applicant_id", *BUREAU_AMOUNTS),
+    "candidates": ("mobile_number", "urn"),
+    "approvals": ("urn", "branch_code", "max_amount_approved", "min_amount_approved"),
+    "topup_loans": ("loan_id", "risk_grade", "sanctioned_amount", "maturity_date"),
+    "offer_history": tuple(OFFERS),
 }
 
+# Columns that read as null where a source lacks them. Any other absent column stays absent, so
+# that a report which needs it fails instead of computing with nulls.
+UNKNOWN_IF_ABSENT = ("record_no", "listed_on")
+
 
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def needed_columns(table: str) -> list[str]:
-    """The columns without which a source of this table is refused."""
-    return [name for name in SCHEMAS[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
-
-
 def require_columns(found: Iterable[str], needed: Iterable[str], source: str) -> None:
     """Raise unless every needed column is there. As in Spark, the case of a name is ignored."""
     present = {name.lower() for name in found}
@@ -135,14 +143,20 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnsError(f"{source} lacks the columns: {', '.join(absent)}")
 
 
+def available_columns(found: Iterable[str], table: str, source: str) -> list[str]:
+    """The declared columns that a source offers. Raises if a needed one isn't among them."""
+    present = {name.lower() for name in found}
+    require_columns(present, NEEDED_COLUMNS[table], source)
+    return [name for name in SCHEMAS[table] if name in present or name in UNKNOWN_IF_ABSENT]
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Rows from any source with exactly the declared columns and types of a table."""
-    found = {name.lower(): kind for name, kind in rows.dtypes}
-    require_columns(found, needed_columns(table), table)
+    """Rows from any source with the declared column names, order and types of a table."""
+    found, declared = {name.lower(): kind for name, kind in rows.dtypes}, SCHEMAS[table]
     return rows.selectExpr(
         *(
-            f"cast({_source_value(name, found.get(name), kind)} AS {kind}) AS {name}"
-            for name, kind in SCHEMAS[table].items()
+            f"cast({_source_value(name, found.get(name), declared[name])} AS {declared[name]}) AS {name}"
+            for name in available_columns(found, table, source=table)
         )
     )
 

@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgate.errors import InputError
 from lendgate.sources.delimited import BUREAU, SHEET, read_delimited
 from lendgate.sources.folders import Folder
-from lendgate.sources.schemas import (
-    OPTIONAL_COLUMNS,
-    SCHEMAS,
-    conform,
-    ddl,
-    needed_columns,
-    require_columns,
-)
+from lendgate.sources.schemas import NEEDED_COLUMNS, SCHEMAS, available_columns, conform, ddl
 
 DIALECTS = {"bureau_extract": BUREAU}
 
@@ -44,7 +37,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
     def with_sources(self, **sources: str | DataFrame | None) -> Tables:
@@ -60,7 +53,8 @@ class Tables:
         """
         if name not in self._sources:
             folder = self._default_folder(name)
-            require_columns(folder.read().columns, needed_columns(name), folder.path)
+            offered = available_columns(folder.read().columns, name, folder.path)
+            self._opened[name] = folder.read(ddl({column: SCHEMAS[name][column] for column in offered}))
         return self[name]
 
     def location(self, name: str) -> str:
@@ -85,9 +79,9 @@ class Tables:
             raise InputError(f"{path}, given for {name}, does not exist")
         if path.rstrip("/").endswith(".parquet") or str(folder.first_file()).endswith(".parquet"):
             return folder.read()
-        dialect = DIALECTS.get(name, SHEET)
-        optional = OPTIONAL_COLUMNS.get(name, ())
-        return read_delimited(self.spark, path, dialect, needed_columns(name), optional)
+        needed = NEEDED_COLUMNS[name]
+        optional = [column for column in SCHEMAS[name] if column not in needed]
+        return read_delimited(self.spark, path, DIALECTS.get(name, SHEET), needed, optional)
 
     def _default_folder(self, name: str) -> Folder:
         if self._root is None:

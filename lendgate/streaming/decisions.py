@@ -13,10 +13,11 @@ from lendgate.operators.offers import with_offer_columns
 from lendgate.operators.rules import eligibility_rules, passing
 from lendgate.operators.sales import window_totals
 from lendgate.policy import BureauPolicy, EligibilityPolicy, OfferTerms
+from lendgate.session import cached
 from lendgate.sources.schemas import OFFERS, SCHEMAS
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
-from lendgate.streaming.job import StreamJob, cached
+from lendgate.streaming.job import StreamJob
 
 ELIGIBLE_LIST = {"user_key": "bigint", "urn": "string", "branch_code": "string", "window_gtv": MONEY_TOTAL}
 BUREAU_DECISIONS = {

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +75,3 @@ class StreamJob(ABC):
             rows.write.format("noop").save(mode="overwrite")
         else:
             self.apply(rows, batch)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block in which several writes read them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

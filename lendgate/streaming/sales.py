@@ -9,11 +9,11 @@ from lendgate.functions.expressions import all_of, literal, named, one_of
 from lendgate.operators.joins import stack
 from lendgate.operators.sales import SALE_COLUMNS, in_window
 from lendgate.policy import EligibilityPolicy
-from lendgate.session import concurrently
+from lendgate.session import cached, concurrently
 from lendgate.sources.schemas import SCHEMAS
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
-from lendgate.streaming.job import StreamJob, cached
+from lendgate.streaming.job import StreamJob
 
 DISTINCT_SALES = {**{name: SCHEMAS["agent_sales"][name] for name in SALE_COLUMNS}, "sale_date": "date"}
 DAILY_SALES = {
@@ -70,8 +70,7 @@ class DailyBranchSales(StreamJob):
             .drop("user_key")
         )
         sums = named(sales_count="sum(sales_count)", reversals="sum(reversals)", gtv="sum(gtv)")
-        per_branch = additions.groupBy(*self.table.keys).agg(*sums)
-        self.table.upsert(self.table.merged(per_branch, *sums), batch)
+        self.table.accumulate(additions.groupBy(*self.table.keys).agg(*sums), sums, batch)
 
     def _first_deliveries(self, rows: DataFrame, batch: str) -> DataFrame:
         sales = rows.where("sold_at IS NOT NULL").selectExpr(*SALE_COLUMNS, "date(sold_at) AS sale_date")
