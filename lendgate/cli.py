@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgate.errors import InputError
 from lendgate.models import delinquency, forecast, grades, limits, rejects, segments
 from lendgate.plans import (
+    campaign_audit,
     data_quality,
     eligibility,
     eligibility_history,
@@ -52,7 +53,7 @@ from lendgate.streaming.sales import ActivitySpells, DailyBranchSales, Threshold
 # Every public function of these modules that takes a session first is a command.
 JOB_MODULES = (
     *(preapproval, eligibility, screening, publication, topups, ingest, sales_ledger),
-    *(policy_analysis, eligibility_history, data_quality, exclusions),
+    *(policy_analysis, eligibility_history, campaign_audit, data_quality, exclusions),
     *(sales_reports, estimates, portfolio, offer_book),
     *(delinquency, grades, forecast, segments, limits, rejects),
     *(agents, credit, rules, offers),

@@ -17,4 +17,4 @@ class MissingSnapshotError(InputError):
 
 
 class RunConflictError(InputError):
-    """An output folder holds the work of a run with other parameters."""
+    """An output holds work that this run didn't do, such as a stage with other parameters."""

@@ -7,6 +7,7 @@ from lendgate.functions.expressions import literal
 MOBILE_PATTERN = r"^(?!0{10})[0-9]{10}\z"
 IDENTIFIER_PATTERN = r"^0*[1-9][0-9]*\z"
 REPAIRABLE_PATTERN = r"^([0-9]+)(\.0)?\z"
+DIALLED_PATTERN = r"^(?:\+?[0-9]{1,3})?([0-9]{10})(\.0)?\z"
 
 
 def is_usable_mobile(mobile: str) -> str:
@@ -24,6 +25,12 @@ def cleaned_key(key: str) -> str:
     return f"nullif(regexp_extract(trim({key}), {literal(REPAIRABLE_PATTERN)}, 1), '')"
 
 
+def cleaned_mobile(mobile: str) -> str:
+    """A usable number freed of spaces, hyphens, a dialling prefix and ``.0``; null if there is none."""
+    digits = f"regexp_extract(translate({mobile}, ' -', ''), {literal(DIALLED_PATTERN)}, 1)"
+    return f"nullif(nullif({digits}, ''), '0000000000')"
+
+
 def offer_id(urn: str, branch_code: str, run_month: str) -> str:
     """The three parts joined by underscores. A missing part gives no id, not a misleading one."""
     return f"concat({urn}, '_', {branch_code}, '_', {run_month})"

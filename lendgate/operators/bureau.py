@@ -79,15 +79,21 @@ def screened(people: DataFrame, totals: DataFrame, policy: BureauPolicy) -> Data
     return passing(matched(people, totals), bureau_rules(policy))
 
 
-def applicant_outcomes(records: DataFrame, policy: BureauPolicy) -> DataFrame:
+def applicant_outcomes(extract: DataFrame, policy: BureauPolicy) -> DataFrame:
     """``mobile_number``, ``bureau_lines`` and ``outcome``: the first objection, or ``pass``."""
     objections = {"unreadable": "unreadable", **failures(bureau_rules(policy))}
     outcome = first_match(objections, otherwise="pass")
-    return truncated(records).selectExpr(
+    return truncated(applicant_records(extract)).selectExpr(
         "applicant_id AS mobile_number", "bureau_lines", f"{outcome} AS outcome"
     )
 
 
+def with_outcome(people: DataFrame, extract: DataFrame, policy: BureauPolicy) -> DataFrame:
+    """Add ``bureau_lines`` and ``outcome`` by ``mobile_number``; 0 and ``no_record`` without a line."""
+    decided = lookup(people, applicant_outcomes(extract, policy), "mobile_number")
+    return decided.fillna({"bureau_lines": 0, "outcome": "no_record"})
+
+
 def _parsed(extract: DataFrame) -> DataFrame:
     """Add a ``<name>_value`` for each amount, ``unreadable`` and ``status``."""
     values = {f"{name}_value": parsed_amount(name) for name in BUREAU_AMOUNTS}

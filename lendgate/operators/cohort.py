@@ -14,7 +14,7 @@ from lendgate.policy import EligibilityPolicy, tenure_days
 def in_cohort(agents: DataFrame, policy: EligibilityPolicy) -> DataFrame:
     """The master rows of real agents who joined between the programme's start and the as-of date.
 
-    The conditions compare bare columns, so Parquet and databases evaluate them at the source.
+    The conditions compare bare columns, so a database can evaluate them at the source.
     """
     conditions = [
         f"user_key >= {literal(policy.min_user_key)}",

@@ -88,23 +88,31 @@ _AMOUNTS = ("writeoff_old", "writeoff_recent", "overdue_amount", "installment",
 _VALUES = ", ".join(f"if({_readable(x)}, try_cast({x} AS DECIMAL(18, 2)), NULL) AS {x}" for x in _AMOUNTS)
 _SOUND = " AND ".join(f"({missing(f'b.{x}')} OR {_readable(f'b.{x}')})" for x in _AMOUNTS)
 
-BUREAU_LINES = f"""(
+
+def _typed_lines(extract: str) -> str:
+    return f"""(
     SELECT record_no, if({missing("b.applicant_id")}, NULL, b.applicant_id) AS applicant_id, {_VALUES},
            CASE WHEN {missing("b.applicant_id")} THEN 'no_key'
                 WHEN {_SOUND} THEN 'ok' ELSE 'unreadable' END AS status
-    FROM bureau_extract b
+    FROM {extract} b
 )"""
 
-APPLICANTS = f"""(
+
+def applicants_in(extract: str) -> str:
+    """The sums and the outcome of each applicant in a table of bureau lines."""
+    return f"""(
     SELECT *, CASE WHEN unreadable THEN 'unreadable'
                    WHEN trunc(overdue_amount) <> 0 THEN 'overdue'
                    WHEN trunc(writeoff_recent) <> 0 THEN 'recent_writeoff'
                    WHEN trunc(writeoff_old) > 5000 THEN 'old_writeoff' ELSE 'pass' END AS outcome
     FROM (SELECT applicant_id, {", ".join(f"coalesce(sum({x}), 0) AS {x}" for x in _AMOUNTS)},
                  count(*) AS bureau_lines, bool_or(status = 'unreadable') AS unreadable
-          FROM {BUREAU_LINES} WHERE applicant_id IS NOT NULL GROUP BY applicant_id)
+          FROM {_typed_lines(extract)} WHERE applicant_id IS NOT NULL GROUP BY applicant_id)
 )"""
 
+
+BUREAU_LINES = _typed_lines("bureau_extract")
+APPLICANTS = applicants_in("bureau_extract")
 PASSING_NUMBERS = f"(SELECT applicant_id FROM {APPLICANTS} WHERE outcome = 'pass')"
 
 NEW_OFFERS = """(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,7 @@ class Database:
         """A table. Later filters and column choices are sent to the database.
 
         Args:
-            split_on: An integer or date column whose range is divided among the connections.
+            split_on: A numeric or date column whose range is divided among the connections.
                 Without it one task reads the table, which only suits small ones.
         """
         options = self._options(name)
@@ -43,7 +45,8 @@ class Database:
     def append(self, rows: DataFrame, name: str) -> None:
         """Add rows to a table, creating it if it is absent.
 
-        Each task commits on its own, so a failure can leave part of the rows in the table.
+        Each task commits on its own. A failed job can therefore leave part of the rows in the
+        table, and a task that is lost just after its commit adds its rows again when retried.
         """
         rows.write.format("jdbc").options(**self._options(name)).save(mode="append")
 
@@ -63,4 +66,6 @@ class Database:
         lowest, highest = self.query(spark, bounds).first()
         if lowest is None:
             return {}
+        if not isinstance(lowest, date):
+            lowest, highest = math.floor(lowest), math.ceil(highest)
         return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}

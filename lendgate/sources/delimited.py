@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgate.errors import InputError
 from lendgate.functions.expressions import literal, named
 from lendgate.sources.folders import Folder
-from lendgate.sources.schemas import require_columns
+from lendgate.sources.schemas import ddl, require_columns
 
 # Quoting as in RFC 4180, with every space kept: padding is part of a key.
 QUOTING = {
@@ -31,6 +31,9 @@ QUOTING = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A spreadsheet opens a file of this many rows, and one task reads it back in seconds.
+MAX_ROWS_PER_FILE = 1_000_000
+
 # The bureau's column headers, spelled as it spells them, and their working names.
 BUREAU_HEADERS = {
     "REFERENCE_NO": "applicant_id",
@@ -88,10 +91,20 @@ def read_delimited(
     return reduce(DataFrame.unionByName, scans)
 
 
+def stream_delimited(spark: SparkSession, path: str, dialect: Dialect, headers: Sequence[str]) -> DataFrame:
+    """The files that arrive under a path, as a stream of text columns under their working names.
+
+    A stream has one schema, so a file with other headers stops it instead of being misread.
+    """
+    reader = spark.readStream.schema(ddl(dict.fromkeys(headers, "string")))
+    reader = reader.options(**QUOTING, sep=dialect.separator, multiLine=True, enforceSchema=False)
+    return reader.csv(path, recursiveFileLookup=True).toDF(*map(dialect.working_name, headers))
+
+
 def save_delimited(rows: DataFrame, folder: Folder, dialect: Dialect = SHEET) -> DataFrame:
     """Write rows as text files with headers, replacing earlier output, and read them back."""
     options = {**QUOTING, "sep": dialect.separator}
-    rows.write.options(**options).csv(folder.path, mode="overwrite")
+    rows.write.options(**options, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder.path, mode="overwrite")
     return folder.spark.read.schema(rows.schema).options(**options, multiLine=True).csv(folder.path)
 
 

@@ -133,17 +133,17 @@ def join_closed_loans(spark: SparkSession, data: Data, policy: Policy = Policy()
 
 def flag_writeoff(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """Whether each cohort agent has a write-off that stands."""
-    return _list_flag(Tables.of(spark, data), policy, "writeoff")
+    return list_flags(Tables.of(spark, data), policy, "writeoff")
 
 
 def flag_otr(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """Whether each cohort agent is on the OTR list."""
-    return _list_flag(Tables.of(spark, data), policy, "otr")
+    return list_flags(Tables.of(spark, data), policy, "otr")
 
 
 def flag_dls(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """Whether each cohort agent is on the DLS list."""
-    return _list_flag(Tables.of(spark, data), policy, "dls")
+    return list_flags(Tables.of(spark, data), policy, "dls")
 
 
 def fill_defaults(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
@@ -157,19 +157,20 @@ def report_na_labels(spark: SparkSession, data: Data, policy: Policy = Policy())
     return loan_report(Tables.of(spark, data), policy)
 
 
+def list_flags(tables: Tables, policy: Policy, *lists: str) -> DataFrame:
+    """Each cohort agent with the flags of some exclusion lists. Only those lists are read."""
+    flagged = with_facts(_agents(tables, policy), list_facts(list_entries(tables, *lists)))
+    return flagged.select("user_key", "urn", *lists)
+
+
 def _agents(tables: Tables, policy: Policy) -> DataFrame:
     return in_cohort(tables["agents"], policy).select("user_key", "urn")
 
 
 def _dump_record(tables: Tables, policy: Policy, *measures: str) -> DataFrame:
-    facts = loans.snapshot_facts(tables["loan_snapshots"], policy.periods)
+    facts = loans.snapshot_facts(snapshot_scan(tables.spark, tables, policy), policy.periods)
     return with_facts(_agents(tables, policy), facts).select("user_key", "urn", *measures)
 
 
 def _listed_customers(tables: Tables, name: str) -> DataFrame:
     return per_customer(list_facts(list_entries(tables, name))).select("urn", name)
-
-
-def _list_flag(tables: Tables, policy: Policy, name: str) -> DataFrame:
-    flagged = with_facts(_agents(tables, policy), list_facts(list_entries(tables, name)))
-    return flagged.select("user_key", "urn", name)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgate.functions.expressions import all_of
 from lendgate.operators import bureau
 from lendgate.operators.exclusions import EXCLUSION_LISTS
-from lendgate.operators.features import decision_features, full_features
-from lendgate.operators.loans import dpd_columns
-from lendgate.operators.rules import bureau_rules, eligibility_rules, passing, with_numeric_dpd
+from lendgate.operators.features import full_features
+from lendgate.operators.rules import bureau_rules, eligibility_rules, with_numeric_dpd
 from lendgate.policy import BureauPolicy
 from lendgate.policy import EligibilityPolicy as Policy
 from lendgate.sources.folders import output_folder
 from lendgate.sources.tables import Data, Tables
-from lendgate.steps.credit import join_monthly_dpd
+from lendgate.steps import agents, credit
 
 
 def feature_checkpoint(
@@ -25,38 +25,38 @@ def feature_checkpoint(
 
 def dpd_to_double(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort's days past due in the type that the eligible list uses."""
-    return with_numeric_dpd(join_monthly_dpd(spark, data, policy), policy)
+    return with_numeric_dpd(credit.join_monthly_dpd(spark, data, policy), policy)
 
 
 def rule_vintage(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents who have been on board long enough."""
-    return _agents_passing(spark, data, policy, "vintage").select("user_key", "onboard_date")
+    return agents.vintage_bucket(spark, data, policy).where(eligibility_rules(policy)["vintage"])
 
 
 def rule_gtv(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents who sell enough."""
-    return _agents_passing(spark, data, policy, "gtv").select("user_key", "gtv_avg")
+    return agents.gtv_threshold_flag(spark, data, policy).where(eligibility_rules(policy)["gtv"])
 
 
 def rule_emi_paid(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents without a loan on which too few instalments are paid."""
-    return _agents_passing(spark, data, policy, "emi_paid").select("user_key", "min_emi_paid")
+    return credit.join_repayment(spark, data, policy).where(eligibility_rules(policy)["emi_paid"])
 
 
 def rule_zero_dpd(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents whose days past due are 0 or unknown in every period."""
-    dpd = dpd_columns(policy.window_months)
-    return _agents_passing(spark, data, policy, "zero_dpd").select("user_key", *dpd)
+    return credit.join_monthly_dpd(spark, data, policy).where(eligibility_rules(policy)["zero_dpd"])
 
 
 def rule_max_overdue(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents who were never too far behind."""
-    return _agents_passing(spark, data, policy, "max_overdue_days").select("user_key", "max_overdue_days")
+    return credit.join_repayment(spark, data, policy).where(eligibility_rules(policy)["max_overdue_days"])
 
 
 def rule_not_listed(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The cohort agents who are on no exclusion list."""
-    return _agents_passing(spark, data, policy, *EXCLUSION_LISTS).select("user_key", "urn")
+    flagged = credit.list_flags(Tables.of(spark, data), policy, *EXCLUSION_LISTS)
+    return flagged.where(all_of(eligibility_rules(policy)[name] for name in EXCLUSION_LISTS))
 
 
 def total_writeoff(spark: SparkSession, data: Data) -> DataFrame:
@@ -89,10 +89,5 @@ def rule_old_writeoff(spark: SparkSession, data: Data, policy: BureauPolicy = Bu
     return join_bureau(spark, data).where(bureau_rules(policy)["old_writeoff"])
 
 
-def _agents_passing(spark: SparkSession, data: Data, policy: Policy, *names: str) -> DataFrame:
-    rules = eligibility_rules(policy)
-    return passing(decision_features(Tables.of(spark, data), policy), {name: rules[name] for name in names})
-
-
 def _totals(spark: SparkSession, data: Data) -> DataFrame:
     return bureau.applicant_totals(Tables.of(spark, data)["bureau_extract"])

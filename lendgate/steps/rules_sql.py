@@ -20,12 +20,12 @@ SELECT applicant_id, writeoff_old, writeoff_recent, overdue_amount FROM ({TRUNCA
 """
 
 FEATURE_CHECKPOINT = AGENT_FEATURES
-RULE_VINTAGE = _agents_passing("vintage", "onboard_date")
-RULE_GTV = _agents_passing("gtv", "gtv_avg")
-RULE_EMI_PAID = _agents_passing("emi_paid", "min_emi_paid")
-RULE_ZERO_DPD = _agents_passing("zero_dpd", "dpd_m0, dpd_m1, dpd_m2")
-RULE_MAX_OVERDUE = _agents_passing("max_overdue_days", "max_overdue_days")
-RULE_NOT_LISTED = _agents_passing("writeoff AND otr AND dls", "urn")
+RULE_VINTAGE = _agents_passing("vintage", "onboard_date, vintage_bucket")
+RULE_GTV = _agents_passing("gtv", "gtv_avg, gtv_ok")
+RULE_EMI_PAID = _agents_passing("emi_paid", "urn, min_emi_paid, max_overdue_days")
+RULE_ZERO_DPD = _agents_passing("zero_dpd", "urn, dpd_m0, dpd_m1, dpd_m2")
+RULE_MAX_OVERDUE = _agents_passing("max_overdue_days", "urn, min_emi_paid, max_overdue_days")
+RULE_NOT_LISTED = _agents_passing("writeoff AND otr AND dls", "urn, writeoff, otr, dls")
 TOTAL_WRITEOFF = f"SELECT applicant_id, writeoff_old, writeoff_recent, writeoff_total FROM ({BUREAU_TOTALS})"
 JOIN_BUREAU = MATCHED_CANDIDATES
 RULE_BUREAU_OVERDUE = f"SELECT * FROM ({MATCHED_CANDIDATES}) WHERE overdue_amount = 0"

@@ -14,7 +14,8 @@ from lendgate.operators.rules import eligibility_rules, passing
 from lendgate.operators.sales import window_totals
 from lendgate.policy import BureauPolicy, EligibilityPolicy, OfferTerms
 from lendgate.session import cached
-from lendgate.sources.schemas import OFFERS, SCHEMAS
+from lendgate.sources.delimited import BUREAU, BUREAU_HEADERS, stream_delimited
+from lendgate.sources.schemas import OFFERS, SCHEMAS, conform
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
 from lendgate.streaming.job import StreamJob
@@ -63,7 +64,10 @@ class LiveEligibility(StreamJob):
 
 
 class LiveBureauScreen(StreamJob):
-    """Keeps ``bureau_decisions`` current as the bureau's files arrive. New debt revises a pass."""
+    """Keeps ``bureau_decisions`` current as the bureau's files arrive. New debt revises a pass.
+
+    The files are pipe-delimited, and ``headers`` declares their header line.
+    """
 
     source = "bureau_extract"
     output_mode = "update"
@@ -74,15 +78,20 @@ class LiveBureauScreen(StreamJob):
         inbox: str,
         data: Data,
         policy: BureauPolicy = BureauPolicy(),
+        headers: Sequence[str] = tuple(BUREAU_HEADERS),
         out_dir: str | None = None,
     ):
         super().__init__(spark, inbox, out_dir)
         self.policy = policy
+        self.headers = headers
         self.candidates = Tables.of(spark, data).verified("candidates")
         self.table = KeyedTable(self.out / "bureau_decisions", BUREAU_DECISIONS, ["row_no"])
 
+    def open(self) -> DataFrame:
+        return conform(stream_delimited(self.spark, self.inbox, BUREAU, self.headers), self.source)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bureau.applicant_outcomes(bureau.applicant_records(stream), self.policy)
+        return bureau.applicant_outcomes(stream, self.policy)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         affected = lookup(self.candidates, rows, "mobile_number", "inner")

@@ -34,6 +34,11 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.out = output_folder(spark, out_dir)
 
+    def open(self) -> DataFrame:
+        """The rows of the files that arrive anywhere under the inbox."""
+        reader = self.spark.readStream.schema(ddl(SCHEMAS[self.source]))
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream
@@ -53,10 +58,9 @@ class StreamJob(ABC):
             interval: How often to look for new files, like ``5 minutes``. Without it the query
                 ends once it has dealt with the files that are there.
         """
-        files = self.spark.readStream.schema(ddl(SCHEMAS[self.source]))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(files.parquet(self.inbox, recursiveFileLookup=True))
+            self.prepare(self.open())
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.out / "checkpoint").path)
             .foreachBatch(self._apply_once)

@@ -25,6 +25,10 @@ CASES = {
     },
     dates.is_month_label: {"oCT-23": True, **dict.fromkeys(["Oct-23 ", "Oct-23\n", "Okt-23", "Oct-2023", None], False)},
     keys.cleaned_key: {" 007.0 ": "007", "7": "7", **dict.fromkeys(["7.0.0", "7 .0", ".0", "nan", "", None])},
+    keys.cleaned_mobile: {
+        **dict.fromkeys(["0123456789", "+99 01234-56789", "00123456789", " 0123456789.0"], "0123456789"),
+        **dict.fromkeys(["123456789", "+0123456789", "+990000000000", "nan", None]),
+    },
     keys.is_identifier: {"001": True, **dict.fromkeys(["000", "1 ", "1.0", "१", "", None], False)},
     keys.is_usable_mobile: {"0000000001": True, **dict.fromkeys(["0" * 10, "1" * 9, "1" * 10 + "\n", None], False)},
 }

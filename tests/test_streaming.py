@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lendgate import EligibilityPolicy
 from lendgate.errors import MissingSnapshotError
+from lendgate.sources.delimited import BUREAU_HEADERS
 from lendgate.sources.stored import KeyedTable
 from lendgate.streaming.decisions import LiveBureauScreen, LiveEligibility, OfferPublisher
 from lendgate.streaming.loans import LoanState
@@ -30,7 +32,7 @@ def feed(spark, tmp_path):
         inbox.mkdir()
         new_job = partial(job_class, spark, str(inbox), out_dir=str(tmp_path / "out"), **arguments)
         for number, rows in enumerate([first, second, third]):
-            pq.write_table(arrow_table(job_class.source, rows), inbox / f"{number}.parquet")
+            _deliver(job_class.source, rows, inbox / str(number))
             if number < 2:
                 with pytest.raises(StreamingQueryException, match="stopped"):
                     _doomed(new_job(), after_writing=number == 1).catch_up()
@@ -41,6 +43,14 @@ def feed(spark, tmp_path):
     return run
 
 
+def _deliver(source: str, rows: list[dict], path: Path) -> None:
+    if source == "bureau_extract":
+        lines = [BUREAU_HEADERS, *([row[name] for name in BUREAU_HEADERS.values()] for row in rows)]
+        path.write_text("".join("|".join(line) + "\n" for line in lines))
+    else:
+        pq.write_table(arrow_table(source, rows), path)
+
+
 def _doomed(job, after_writing: bool):
     """Make a job die at the last write of the first batch, or after that of the second."""
     name = "upsert" if isinstance(job.table, KeyedTable) else "append"
@@ -133,6 +143,12 @@ def test_a_later_file_revises_a_bureau_decision(spark, feed):
     assert sorted(job.read().collect()) == expected
 
 
+def test_a_bureau_file_in_another_column_order_stops_the_stream(spark, empty_data, tmp_path):
+    (tmp_path / "turned.csv").write_text("|".join(reversed(BUREAU_HEADERS)) + "\n0|0|0|0|0|007\n")
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        LiveBureauScreen(spark, str(tmp_path), empty_data).catch_up()
+
+
 def test_an_older_dump_never_replaces_a_newer_one(feed):
     newest = account(None, OCTOBER, overdue_days=None)
     job = feed(LoanState, [account(7, SEPTEMBER)], [newest, newest], [account(7, AUGUST, overdue_days=40)])
