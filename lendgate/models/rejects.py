@@ -1,4 +1,4 @@
-"""How rejected agents would have repaid, to judge whether an eligibility rule can be relaxed."""
+"""How rejected agents would have repaid, to decide whether an eligibility rule can be relaxed."""
 
 from __future__ import annotations
 

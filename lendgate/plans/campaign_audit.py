@@ -109,7 +109,8 @@ def topup_objections(spark: SparkSession, data: Data, as_of: date = AS_OF) -> Da
     require_inputs(tables, ("topup_loans", "loan_snapshots", *EXCLUSION_LISTS.values()), [Period(as_of)])
     dump = loans.on_dates(tables["loan_snapshots"], [as_of])
     states = dump.select("loan_id", "snapshot_date", "account_status", "overdue_days").distinct()
-    records = with_facts(tables["topup_loans"].join(states, "loan_id", "left"), list_facts(list_entries(tables)))
+    proposed = tables["topup_loans"].join(states, "loan_id", "left")
+    records = with_facts(proposed, list_facts(list_entries(tables)))
     objections = {
         "not_in_dump": "snapshot_date IS NULL",
         "closed": is_closed(),

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from lendgate.errors import MissingColumnsError
-from lendgate.functions.amounts import MONEY
+from lendgate.functions.amounts import MONEY, is_missing
 
 Schema = Mapping[str, str]
 
@@ -113,7 +113,14 @@ SCHEMAS: Mapping[str, Schema] = {
 NEEDED_COLUMNS: Mapping[str, tuple[str, ...]] = {
     "agents": tuple(SCHEMAS["agents"]),
     "agent_sales": ("user_key", "month_label", "amount"),
-    "loan_snapshots": ("snapshot_date", "urn", "account_status", "overdue_days", "emi_paid", "max_overdue_days"),
+    "loan_snapshots": (
+        "snapshot_date",
+        "urn",
+        "account_status",
+        "overdue_days",
+        "emi_paid",
+        "max_overdue_days",
+    ),
     "loan_history": ("urn", "account_closed", "closed_date"),
     "writeoffs": ("urn", "written_back_status"),
     "otr_list": ("urn",),
@@ -164,6 +171,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 def _source_value(name: str, found: str | None, wanted: str) -> str:
     if found is None:
         return "NULL"
+    if found == "string" and wanted != "string":
+        return f"if({is_missing(name)}, NULL, {name})"
     if found not in ("float", "double"):
         return name
     # Spreadsheet tools turn a column with gaps into floats. NaN would pass every ">=" test in

@@ -57,11 +57,11 @@ class Tables:
             self._opened[name] = folder.read(ddl({column: SCHEMAS[name][column] for column in offered}))
         return self[name]
 
-    def location(self, name: str) -> str:
-        """Where a table comes from, for a run's records."""
+    def location(self, name: str) -> str | None:
+        """Where a table comes from, for a run's records. None if no source is known yet."""
         source = self._sources.get(name)
         if source is None:
-            return self._default_folder(name).path
+            return self._root and self._default_folder(name).path
         return "a DataFrame" if isinstance(source, DataFrame) else str(source)
 
     def _open(self, name: str) -> DataFrame:

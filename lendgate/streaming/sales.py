@@ -180,7 +180,8 @@ class ActivitySpells(StreamJob):
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         """Merge a seller's stretches of time, which may overlap, unless a pause separates them."""
         in_order = "PARTITION BY user_key ORDER BY first_sold_at"
-        latest_before = f"max(last_sold_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        latest_before = f"max(last_sold_at) OVER ({in_order} {earlier_rows})"
         after_pause = f"first_sold_at >= {latest_before} + INTERVAL {24 * self.pause_days} HOURS"
         return (
             pieces.selectExpr("*", f"{after_pause} AS after_pause")

@@ -133,11 +133,13 @@ class _Draw:
 
     def urn(self) -> str | None:
         urn = str(self.random.randrange(1, 260))
-        return self.usually(urn, "7", "7", f" {urn}", f"{urn} ", f"{urn}.0", f"0{urn}", f"{urn}\n", "", "nan", "0")
+        damaged = (f" {urn}", f"{urn} ", f"{urn}.0", f"0{urn}", f"{urn}\n")
+        return self.usually(urn, "7", "7", *damaged, "", "nan", "0")
 
     def mobile(self) -> str | None:
         number = f"{self.random.randrange(1, 300):010d}"
-        return self.usually(number, "0000000000", f"{number} ", f"{number}.0", f"{number}\n", "", "nan", "१" * 10)
+        damaged = (f"{number} ", f"{number}.0", f"{number}\n")
+        return self.usually(number, "0000000000", *damaged, "", "nan", "१" * 10)
 
     def branch(self) -> str | None:
         return self.usually(self.random.choice(["0007", "0010"]), "7", "0007 ", "", "Ω")
@@ -153,7 +155,8 @@ class _Draw:
         return self.with_copies(sales + late)
 
     def agent(self, user_key: int) -> dict:
-        edges = [date(2021, 3, 31), date(2021, 4, 1), *(OCTOBER - timedelta(n) for n in (-1, 0, 91, 92, 182, 183))]
+        tenures = (OCTOBER - timedelta(days) for days in (-1, 0, 91, 92, 182, 183))
+        edges = [date(2021, 3, 31), date(2021, 4, 1), *tenures]
         joined = self.usually(date(2022, 6, 1) + timedelta(self.random.randrange(400)), *edges)
         return {
             "user_key": user_key,
@@ -170,7 +173,9 @@ class _Draw:
         return {
             "sale_id": self.random.randrange(500),
             "user_key": self.usually(self.random.choice(sellers), 3037, 3037, 3037, 9999),
-            "month_label": self.usually(label, label.upper(), label.swapcase(), f"{label} ", f"{label}\n", "Okt-23"),
+            "month_label": self.usually(
+                label, label.upper(), label.swapcase(), f"{label} ", f"{label}\n", "Okt-23"
+            ),
             "amount": self.amount(),
             "service": self.one("recharge"),
             "sold_at": self.usually(sold_at, sold_at + timedelta(microseconds=1)),
@@ -214,7 +219,9 @@ class _Draw:
             "file_name": f"part_{self.random.randrange(5)}.csv",
             "applicant_id": self.mobile(),
             **amounts,
-            "remarks": self.one('a|b "c"', "two\nlines", "back\\", '\\"', "\r\n", "#", "REFERENCE_NO|x", "日本"),
+            "remarks": self.one(
+                'a|b "c"', "two\nlines", "back\\", '\\"', "\r\n", "#", "REFERENCE_NO|x", "日本"
+            ),
         }
 
     def candidate(self, row_no: int, agents: range) -> dict:
@@ -239,7 +246,8 @@ class _Draw:
     def offer(self) -> dict:
         row = self.approval(0)
         start = self.day()
-        end = self.usually(start and start + timedelta(self.random.choice([-3, 0, 1, 30, 63, 64, 200])), OCTOBER)
+        usual_end = start and start + timedelta(self.random.choice([-3, 0, 1, 30, 63, 64, 200]))
+        end = self.usually(usual_end, OCTOBER)
         return {
             **row,
             "id": self.one(f"{row['urn']}_{row['branch_code']}_{self.random.choice(['202310', '202311'])}"),

@@ -15,8 +15,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_a_campaign_pauses_for_the_bureau_and_then_publishes_once(spark, awkward_data, tmp_path):
-    command = f"""preapproval_run --data {awkward_data} --out-dir {tmp_path}/run --offer-table {tmp_path}/offers
-        --as-of 2023-10-24 --offer-date 2023-10-31""".split()
+    command = f"""preapproval_run --data {awkward_data} --out-dir {tmp_path}/run
+        --offer-table {tmp_path}/offers --as-of 2023-10-24 --offer-date 2023-10-31""".split()
     assert main([*command, "--until", "eligibility", "--csv"]) == 0
     assert list((tmp_path / "run/preapproval_run_csv").glob("*.csv")) and not (tmp_path / "offers").exists()
     for _ in range(2):
@@ -26,12 +26,14 @@ def test_a_campaign_pauses_for_the_bureau_and_then_publishes_once(spark, awkward
 
 def test_a_report_is_stored_under_its_name(awkward_data, tmp_path):
     grid = "--min-days 92 --min-gtv 1 2 3 --min-emi 12 --max-overdue 0 30"
-    main(f"policy_threshold_sweep --data {awkward_data} --out-dir {tmp_path} --as-of 2023-09-30 {grid}".split())
+    places = f"--data {awkward_data} --out-dir {tmp_path}"
+    main(f"policy_threshold_sweep {places} --as-of 2023-09-30 {grid}".split())
     assert pq.read_table(tmp_path / "policy_threshold_sweep").num_rows == 6
 
 
 def test_a_sheet_is_published_to_a_database(spark, database, tmp_path):
-    (tmp_path / "sheet.csv").write_text("urn,branch_code,Max_amount_approved,Min_amount_approved\n01,02,9,1\n")
+    header = "urn,branch_code,Max_amount_approved,Min_amount_approved"
+    (tmp_path / "sheet.csv").write_text(f"{header}\n01,02,9,1\n")
     (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
     main(
         f"""preapproved_offers --source approvals {tmp_path}/sheet.csv --out-dir {tmp_path}/out

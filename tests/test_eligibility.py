@@ -52,7 +52,10 @@ BOUNDARIES = {
     "paid ahead": ({"loans": [{"overdue_days": -1}]}, "zero_dpd"),
     "paid ahead on one loan": ({"loans": [{"overdue_days": -1}, {}]}, ""),
     "30 days at worst": ({"loans": [{"max_overdue_days": 30}]}, ""),
-    "31 days, closed": ({"loans": [{"max_overdue_days": 31, "account_status": "Closed"}]}, "max_overdue_days"),
+    "31 days on a closed loan": (
+        {"loans": [{"max_overdue_days": 31, "account_status": "Closed"}]},
+        "max_overdue_days",
+    ),
     "write-off reversed": ({"writeoffs": [1]}, ""),
     "write-off of unknown status": ({"writeoffs": [None]}, ""),
     "one of two write-offs reversed": ({"writeoffs": [0, 1]}, "writeoff"),
@@ -105,7 +108,10 @@ def test_date_window_and_thresholds_are_parameters(spark):
         agents=[agent(key) for key in (1, 2, 3)],
         agent_sales=[sale(1, 200, month_label="Dec-22"), sale(2, 200, month_label="Nov-22")]
         + [sale(3, 200, month_label="Jan-23")],
-        loan_snapshots=[account(1, date(2023, 1, 31), emi_paid=2), account(3, date(2022, 12, 31), overdue_days=1)],
+        loan_snapshots=[
+            account(1, date(2023, 1, 31), emi_paid=2),
+            account(3, date(2022, 12, 31), overdue_days=1),
+        ],
     )
     policy = EligibilityPolicy(
         as_of=date(2023, 1, 31), min_user_key=1, window_months=2, min_monthly_gtv=100, min_emi_paid=2
@@ -118,7 +124,10 @@ def test_date_window_and_thresholds_are_parameters(spark):
 def test_outputs_are_stored_and_replaced(spark, tmp_path):
     for key in (4000, 4001):
         data = tables(
-            spark, agents=[agent(key), agent(5000)], agent_sales=[sale(key)], loan_snapshots=[account("other")]
+            spark,
+            agents=[agent(key), agent(5000)],
+            agent_sales=[sale(key)],
+            loan_snapshots=[account("other")],
         )
         eligibility.eligible_agents(spark, data, out_dir=str(tmp_path))
     assert pq.read_table(tmp_path / "eligible_agents")["user_key"].to_pylist() == [4001]
@@ -127,7 +136,8 @@ def test_outputs_are_stored_and_replaced(spark, tmp_path):
 
 
 def test_bureau_request_asks_once_per_usable_number(spark, tmp_path):
-    agents = [agent(4000, user_mob="0123456789"), agent(4001, user_mob="0123456789"), agent(4002, user_mob=None)]
+    numbers = {4000: "0123456789", 4001: "0123456789", 4002: None}
+    agents = [agent(key, user_mob=number) for key, number in numbers.items()]
     data = tables(spark, agents=agents, agent_sales=[sale(each["user_key"]) for each in agents])
     eligibility.bureau_request_export(spark, data, out_dir=str(tmp_path))
     (file,) = (tmp_path / "bureau_request").glob("*.csv")

@@ -29,7 +29,8 @@ def test_running_a_date_again_replaces_that_date_only(spark, tmp_path):
 
     before = [(AUGUST, 4000, 1), (SEPTEMBER, 4000, 2), (OCTOBER, 4000, 3)]
     assert history(sellers(spark, key_4000="Aug-23")) == before
-    assert history(sellers(spark, key_4001="Aug-23"), SEPTEMBER) == [before[0], (SEPTEMBER, 4001, 2), before[2]]
+    replaced = [before[0], (SEPTEMBER, 4001, 2), before[2]]
+    assert history(sellers(spark, key_4001="Aug-23"), SEPTEMBER) == replaced
     assert history(sellers(spark), SEPTEMBER) == [before[0], before[2]]
     assert spark.read.parquet(str(tmp_path / f"eligibility_history/as_of={AUGUST}")).count() == 1
 

@@ -51,6 +51,7 @@ def test_dominant_keys_are_found_from_a_small_sample(spark, empty_data):
     # Twenty keys have exactly 1% of the rows each. About one row in fifteen is sampled.
     key = "CASE WHEN id < 100000 THEN -1 WHEN id < 160000 THEN id % 20 WHEN id < 162999 THEN -2 ELSE id END"
     sales = spark.range(300_000).selectExpr(f"{key} AS user_key", "'' AS month_label", "0 AS amount")
-    found = estimates.approx_dominant_keys(spark, Tables(spark, empty_data, agent_sales=sales), Decimal("0.01"))
+    data = Tables(spark, empty_data, agent_sales=sales)
+    found = estimates.approx_dominant_keys(spark, data, Decimal("0.01"))
     counts = dict(found.select("key_value", "estimated_rows").collect())
     assert counts == {"-1": 100_000} | {str(key): 3000 for key in range(20)}

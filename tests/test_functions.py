@@ -17,20 +17,29 @@ def evaluate(spark, function, values) -> list:
 
 CASES = {
     accounts.is_live: {"Open": True, "Foreclosure": True, "": True, "PRE-CLOSED": False, None: False},
-    amounts.is_missing: {None: True, "  ": True, " n/a ": True, "#N/A": True, "nAn": True, "NA\n": False, "0": False},
+    amounts.is_missing: {
+        **dict.fromkeys([None, "  ", " n/a ", "#N/A", "nAn"], True),
+        **dict.fromkeys(["NA\n", "0"], False),
+    },
     amounts.parsed_amount: {
         " -12.5 ": Decimal("-12.50"),
         "9" * 12: Decimal("9" * 12),
         **dict.fromkeys(["9" * 13, "1,250", "1e3", "1.", ".5", "1.234", "+1", "1\n", "NA", None]),
     },
-    dates.is_month_label: {"oCT-23": True, **dict.fromkeys(["Oct-23 ", "Oct-23\n", "Okt-23", "Oct-2023", None], False)},
+    dates.is_month_label: {
+        "oCT-23": True,
+        **dict.fromkeys(["Oct-23 ", "Oct-23\n", "Okt-23", "Oct-2023", None], False),
+    },
     keys.cleaned_key: {" 007.0 ": "007", "7": "7", **dict.fromkeys(["7.0.0", "7 .0", ".0", "nan", "", None])},
     keys.cleaned_mobile: {
         **dict.fromkeys(["0123456789", "+99 01234-56789", "00123456789", " 0123456789.0"], "0123456789"),
         **dict.fromkeys(["123456789", "+0123456789", "+990000000000", "nan", None]),
     },
     keys.is_identifier: {"001": True, **dict.fromkeys(["000", "1 ", "1.0", "१", "", None], False)},
-    keys.is_usable_mobile: {"0000000001": True, **dict.fromkeys(["0" * 10, "1" * 9, "1" * 10 + "\n", None], False)},
+    keys.is_usable_mobile: {
+        "0000000001": True,
+        **dict.fromkeys(["0" * 10, "1" * 9, "1" * 10 + "\n", None], False),
+    },
 }
 
 
@@ -57,5 +66,6 @@ def test_labels_match_in_any_case_but_untrimmed(spark):
 
 
 def test_literals_come_back_unchanged(spark):
-    values = [None, "it's a \\ 'test' --\n", -3, 2**40, 1e-300, Decimal("-0.50"), date.max, datetime(2023, 3, 26, 2)]
+    numbers = [-3, 2**40, 1e-300, Decimal("-0.50")]
+    values = [None, "it's a \\ 'test' --\n", *numbers, date.max, datetime(2023, 3, 26, 2)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

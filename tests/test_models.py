@@ -58,7 +58,9 @@ def altered(spark, folder: str, table: str, **changes: str) -> Tables:
 
 
 def test_regression_recovers_a_plane_despite_a_repeated_feature(spark):
-    rows = spark.range(50).selectExpr("double(id) AS a", "a AS twin", "double(id % 7) AS b", "3 + 2 * a - b AS y")
+    rows = spark.range(50).selectExpr(
+        "double(id) AS a", "a AS twin", "double(id % 7) AS b", "3 + 2 * a - b AS y"
+    )
     fitted = fit_regression(rows, ["a", "twin", "b"], "y", weight="1 + b")
     assert rows.selectExpr(f"max(abs({fitted} - y))").first()[0] < 1e-8
     assert fit_regression(rows.limit(0), ["a"], "y") is None
@@ -106,7 +108,8 @@ def test_grades_beat_the_commonest_grade_on_held_out_loans(spark, sample_data):
 
 def test_a_prediction_never_depends_on_the_loans_own_grade(spark, awkward_data):
     def predictions(grade: str) -> dict:
-        data = altered(spark, awkward_data, "topup_loans", risk_grade=f"if(loan_id = 50, '{grade}', risk_grade)")
+        regraded = f"if(loan_id = 50, '{grade}', risk_grade)"
+        data = altered(spark, awkward_data, "topup_loans", risk_grade=regraded)
         return {row.loan_id: row.confidence for row in risk_grade_model(spark, data).collect()}
 
     low, high = predictions("Low Risk"), predictions("High Risk")
@@ -117,8 +120,9 @@ def test_a_prediction_never_depends_on_the_loans_own_grade(spark, awkward_data):
 
 def test_forecast_beats_last_month_on_a_held_out_month(spark, sample_data):
     forecasts = gtv_forecast(spark, sample_data)
-    errors = ("count(*)", "avg(abs(actual_gtv - forecast_gtv))", "double(avg(abs(actual_gtv - previous_gtv)))")
-    sellers, error, naive_error = forecasts.where(forecasts.target_month == TEST_MONTH).selectExpr(*errors).first()
+    errors = ("avg(abs(actual_gtv - forecast_gtv))", "double(avg(abs(actual_gtv - previous_gtv)))")
+    held_out = forecasts.where(forecasts.target_month == TEST_MONTH)
+    sellers, error, naive_error = held_out.selectExpr("count(*)", *errors).first()
     assert sellers >= 1000
     assert error <= 0.9 * naive_error
 
@@ -130,9 +134,10 @@ def test_forecast_covers_the_right_sellers_and_ignores_the_target_month(spark, a
 
     boom = "if(month_label IN ('Sep-23', 'Oct-23'), 999999, amount)"
     other = gtv_forecast(spark, altered(spark, awkward_data, "agent_sales", amount=boom))
-    assert_same_rows(
-        *(each.where(each.target_month == TEST_MONTH).drop("actual_gtv").collect() for each in (other, forecasts))
+    before, after = (
+        each.where(each.target_month == TEST_MONTH).drop("actual_gtv") for each in (forecasts, other)
     )
+    assert_same_rows(after.collect(), before.collect())
 
 
 @pytest.mark.parametrize("data_set", ["sample_data", "awkward_data"])
@@ -153,14 +158,15 @@ def test_five_segments_explain_most_of_the_variance(spark, request, data_set):
 def test_limits_recover_a_hidden_rule_for_agents_without_an_approval(spark, sample_data):
     rule = "300 * sqrt(window_gtv / 3)"
     decided = run_sql(f"SELECT user_key, urn, {rule} FROM {ELIGIBLE} WHERE user_key % 2 = 0", sample_data)
-    approvals = spark.createDataFrame(decided.fetchall(), "row_no long, urn string, max_amount_approved double")
-    approvals = approvals.selectExpr("*", "'' AS branch_code", "max_amount_approved / 4 AS min_amount_approved")
+    sheet = spark.createDataFrame(decided.fetchall(), "row_no long, urn string, max_amount_approved double")
+    approvals = sheet.selectExpr("*", "'' AS branch_code", "max_amount_approved / 4 AS min_amount_approved")
 
     limits = credit_limit_model(spark, Tables(spark, sample_data, approvals=approvals)).toPandas()
     held_out = limits[limits.manual_limit.isna()]
     assert len(held_out) >= 50
     assert (held_out.learned_limit / (300 * np.sqrt(held_out.gtv_avg)) - 1).abs().mean() < 0.05
-    assert (held_out.min_amount_approved / held_out.max_amount_approved).astype(float).between(0.23, 0.26).all()
+    minimum_shares = (held_out.min_amount_approved / held_out.max_amount_approved).astype(float)
+    assert minimum_shares.between(0.23, 0.26).all()
 
 
 def test_limits_go_to_cleared_agents_and_respect_the_bounds(spark, awkward_data):
@@ -188,7 +194,14 @@ def test_inferred_bad_rates_follow_the_outcomes_that_were_seen(spark, large_data
 
 @pytest.mark.parametrize(
     "model",
-    [delinquency_risk_score, risk_grade_model, gtv_forecast, agent_segments, credit_limit_model, reject_inference],
+    [
+        delinquency_risk_score,
+        risk_grade_model,
+        gtv_forecast,
+        agent_segments,
+        credit_limit_model,
+        reject_inference,
+    ],
 )
 def test_no_input_gives_no_rows(spark, empty_data, model):
     assert model(spark, empty_data).collect() == []

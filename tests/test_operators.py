@@ -114,7 +114,8 @@ def test_components_need_few_passes_on_long_chains(spark, edges, tmp_path):
     for node in sorted({node for edge in edges for node in edge}):
         if node not in expected:
             expected |= dict.fromkeys(breadth_first(edges, {node: node}), node)
-    found = connected_components(stored(spark, edges, "node int, neighbour int"), Folder(spark, str(tmp_path)))
+    graph = stored(spark, edges, "node int, neighbour int")
+    found = connected_components(graph, Folder(spark, str(tmp_path)))
     assert_same_rows(found.collect(), [(node, root) for node, root in expected.items() if node != root])
     assert len(list(Path(tmp_path).glob("stars-*"))) <= 12
 
@@ -126,5 +127,6 @@ def test_distances_need_few_passes_on_long_chains(spark, edges, tmp_path):
         stored(spark, list(sources.items()), "node int, source int"),
         Folder(spark, str(tmp_path)),
     )
-    assert_same_rows(found.collect(), [(node, *label) for node, label in breadth_first(edges, sources).items()])
+    expected = [(node, *label) for node, label in breadth_first(edges, sources).items()]
+    assert_same_rows(found.collect(), expected)
     assert len(list(Path(tmp_path).glob("labels-*"))) <= 12

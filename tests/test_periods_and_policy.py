@@ -43,7 +43,11 @@ def test_offer_ids_take_the_month_of_the_run():
 
 @pytest.mark.parametrize(
     ("policy", "values"),
-    [(EligibilityPolicy, {"window_months": 0}), (OfferTerms, {"product": ""}), (PricingPolicy, {"tenures": ()})],
+    [
+        (EligibilityPolicy, {"window_months": 0}),
+        (OfferTerms, {"product": ""}),
+        (PricingPolicy, {"tenures": ()}),
+    ],
 )
 def test_senseless_parameters_are_refused(policy, values):
     with pytest.raises(ValueError):

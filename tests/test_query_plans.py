@@ -92,4 +92,5 @@ def test_pricing_shuffles_nothing(spark, sample_data, job):
     ],
 )
 def test_no_all_pairs_join_single_partition_or_python_worker(spark, sample_data, job):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", physical_plan(job(spark, sample_data)))
+    plan = physical_plan(job(spark, sample_data))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import NumberFormatException
 
 from lendgate import Database, EligibilityPolicy, Tables
 from lendgate.errors import InputError, MissingColumnsError, MissingSnapshotError
@@ -89,6 +90,16 @@ def test_keys_that_became_floats_are_read_as_digits(spark):
     assert [row.urn for row in Tables(spark, dls_list=rows)["dls_list"].collect()] == ["9000000001", None]
 
 
+def test_a_missing_amount_in_a_sheet_is_null_but_a_corrupt_one_fails(spark):
+    def approvals(amount: str):
+        sheet = spark.sql(f"SELECT 'nan' AS urn, '' AS branch_code, '{amount}' AS max_amount_approved")
+        return Tables(spark, approvals=sheet.selectExpr("*", "' 5 ' AS min_amount_approved"))["approvals"]
+
+    assert approvals("#N/A").collect() == [("nan", "", None, 5)]
+    with pytest.raises(NumberFormatException):
+        approvals("1,250").collect()
+
+
 def test_unknown_tables_and_absent_paths_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="agnets"):
         Tables(spark, agnets="somewhere")
@@ -116,7 +127,8 @@ def test_the_database_filters_and_prunes_the_cohort(spark, database, awkward_dat
 
 
 def test_query_extract_keeps_rows_whose_split_column_is_null(spark, database):
-    database.append(spark.createDataFrame([(1, "a"), (None, "b "), (90, None)], "id int, name string"), "items")
+    items = spark.createDataFrame([(1, "a"), (None, "b "), (90, None)], "id int, name string")
+    database.append(items, "items")
     result = ingest.extract_query(spark, database, 'SELECT "id", "name" FROM items', split_on="id")
     assert_same_rows(result.collect(), [(1, "a"), (None, "b "), (90, None)])
     assert database.query(spark, 'SELECT * FROM items WHERE "id" < 0', split_on="id").count() == 0
@@ -138,7 +150,8 @@ def test_loading_a_period_again_replaces_that_period_only(spark, database, tmp_p
     dump(spark, OCTOBER, 2).write.parquet(f"{tmp_path}/dumps/01Oct2023to24Oct2023")
     database.append(dump(spark, OCTOBER, 3), "dump_01Oct2023to24Oct2023")
 
-    ingest.consolidate_dumps(spark, FolderDumps(spark, f"{tmp_path}/dumps"), [SEPTEMBER, OCTOBER], str(tmp_path))
+    files = FolderDumps(spark, f"{tmp_path}/dumps")
+    ingest.consolidate_dumps(spark, files, [SEPTEMBER, OCTOBER], str(tmp_path))
     ingest.consolidate_dumps(spark, DatabaseDumps(spark, database, "dump_"), [OCTOBER], str(tmp_path))
     stored = Tables(spark, str(tmp_path)).verified("loan_snapshots").select("snapshot_date", "overdue_days")
     assert sorted(stored.collect()) == [(SEPTEMBER, 1), (SEPTEMBER, 1), (OCTOBER, 3)]

@@ -16,7 +16,18 @@ from lendgate.streaming.decisions import LiveBureauScreen, LiveEligibility, Offe
 from lendgate.streaming.loans import LoanState
 from lendgate.streaming.sales import ActivitySpells, DailyBranchSales, ThresholdAlerts
 from tests.comparison import assert_same_rows
-from tests.made_up import AUGUST, OCTOBER, SEPTEMBER, account, agent, approval, arrow_table, bureau_line, sale, tables
+from tests.made_up import (
+    AUGUST,
+    OCTOBER,
+    SEPTEMBER,
+    account,
+    agent,
+    approval,
+    arrow_table,
+    bureau_line,
+    sale,
+    tables,
+)
 
 
 @pytest.fixture

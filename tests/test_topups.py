@@ -13,7 +13,10 @@ from tests.comparison import assert_same_rows
 from tests.made_up import awkward_tables, tables
 
 OTHER_PRICES = PricingPolicy(
-    grades=(GradeTerms("Low Risk", Decimal("9.125"), Decimal("1.333")), GradeTerms("High Risk", Decimal(120), Decimal(1))),
+    grades=(
+        GradeTerms("Low Risk", Decimal("9.125"), Decimal("1.333")),
+        GradeTerms("High Risk", Decimal(120), Decimal(1)),
+    ),
     base_share=Decimal("0.375"),
     tenures=(1, 7, 36),
 )
@@ -46,7 +49,8 @@ def test_worked_quotes(spark):
 def test_half_cents_go_to_the_even_cent(spark):
     # A twelfth of 12000.06 is 1000.005, and of 12000.18 it is 1000.015.
     data = tables(spark, topup_loans=[loan(1, None, "30000.15"), loan(2, None, "30000.45")])
-    assert sorted(topup_pricing(spark, data).select("loan_id", "emi_12").collect()) == [(1, -1000), (2, -1000.02)]
+    quotes = topup_pricing(spark, data).select("loan_id", "emi_12")
+    assert sorted(quotes.collect()) == [(1, -1000), (2, -1000.02)]
 
 
 def exact_schedule(row: dict, months: int, prices: PricingPolicy) -> list[tuple]:
@@ -67,8 +71,9 @@ def exact_schedule(row: dict, months: int, prices: PricingPolicy) -> list[tuple]
 @pytest.mark.parametrize("prices", [PricingPolicy(), OTHER_PRICES], ids=["default", "other"])
 def test_schedule_is_exact(spark, prices):
     loans = [row for row in awkward_tables(seed=2)["topup_loans"] if row["sanctioned_amount"] is not None]
-    expected = [line for row in loans for months in prices.tenures for line in exact_schedule(row, months, prices)]
-    assert_same_rows(topup_repayment_schedule(spark, tables(spark, topup_loans=loans), prices).collect(), expected)
+    schedules = [exact_schedule(row, months, prices) for row in loans for months in prices.tenures]
+    found = topup_repayment_schedule(spark, tables(spark, topup_loans=loans), prices)
+    assert_same_rows(found.collect(), [line for schedule in schedules for line in schedule])
 
 
 @pytest.mark.parametrize("prices", [PricingPolicy(), OTHER_PRICES], ids=["default", "other"])
