@@ -45,6 +45,11 @@ def ratio(part: str, whole: str) -> str:
     return f"try_divide(double({part}), double({whole}))"
 
 
+def plain_text(number: str) -> str:
+    """A number as digits, without an exponent or zeros after the point."""
+    return f"regexp_replace(string(cast({number} AS decimal(38,6))), '[.]?0+$', '')"
+
+
 def text_or_na(value: str) -> str:
     """A value as report text, ``NA`` if it is unknown."""
     return f"coalesce(string({value}), 'NA')"

@@ -16,7 +16,7 @@ from lendgate.operators.joins import stack
 from lendgate.operators.loans import on_dates
 from lendgate.policy import AS_OF
 from lendgate.session import concurrently
-from lendgate.sources.folders import Folder, output_folder, scratch_folder
+from lendgate.sources.folders import Folder, output_folder, scratch_table
 from lendgate.sources.tables import Data, Tables
 
 # How far ahead an outcome looks, how far back the features look, and the span of the examples.
@@ -59,8 +59,7 @@ def delinquency_risk_score(
     out = output_folder(spark, out_dir)
     dates = sorted({test_date, as_of})
     first_needed = dates[0] - HORIZON - TRAINING_SPAN - MEMORY
-    with scratch_folder(spark) as scratch:
-        panel = scratch.save(borrower_panel(Tables.of(spark, data), first_needed))
+    with scratch_table(borrower_panel(Tables.of(spark, data), first_needed)) as panel:
         scored = concurrently(
             spark, *(partial(_scores, panel, day, out / f"risk_models/{day}") for day in dates)
         )

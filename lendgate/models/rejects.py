@@ -16,7 +16,7 @@ from lendgate.operators.exclusions import EXCLUSION_LISTS, known_by, list_entrie
 from lendgate.operators.features import decision_features
 from lendgate.operators.rules import eligibility_rules, with_verdict
 from lendgate.policy import EligibilityPolicy
-from lendgate.sources.folders import materialize, scratch_folder
+from lendgate.sources.folders import materialize, scratch_table
 from lendgate.sources.tables import Data, Tables
 
 # No observed agent may stand in for more than this many like them.
@@ -44,8 +44,7 @@ def reject_inference(
     accepted agents' rate by no more than ``tolerance``.
     """
     features = _features(policy)
-    with scratch_folder(spark) as scratch:
-        agents = scratch.save(_population(Tables.of(spark, data), policy, features))
+    with scratch_table(_population(Tables.of(spark, data), policy, features)) as agents:
         selection = fit_classifier(agents, list(features), "went_bad IS NOT NULL")
         observed = with_chances(agents.where("went_bad IS NOT NULL"), selection)
         weight = f"1 / greatest(chances[1], 1 / {MAX_WEIGHT})"

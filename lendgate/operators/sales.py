@@ -73,7 +73,9 @@ def gtv_by_month(sales: DataFrame, periods: Sequence[Period]) -> DataFrame:
     totals = {}
     for name, period in zip(gtv_columns(len(periods)), reversed(periods)):
         own = labelled([period])
-        totals[name] = f"coalesce(sum(amount) FILTER (WHERE {own}), max(0) FILTER (WHERE {own} IS NOT TRUE))"
+        # Equal to sum(if(own, amount, 0)), without the cost of adding a decimal zero for most rows.
+        zero_if_other_rows = f"max(0) FILTER (WHERE {own} IS NOT TRUE)"
+        totals[name] = f"coalesce(sum(amount) FILTER (WHERE {own}), {zero_if_other_rows})"
     return sales.where("user_key IS NOT NULL").groupBy("user_key").agg(*named(**totals))
 
 

@@ -1,14 +1,13 @@
-"""Session settings that suit the jobs, and helpers for running a job's actions."""
+"""Session settings that suit the jobs, and a way to run independent actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +19,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and micro-batches repeat their plans, and shouldn't have to compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,16 +38,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block that reads them several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

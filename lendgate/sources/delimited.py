@@ -113,9 +113,7 @@ class _Layout(NamedTuple):
     multi_line: bool
 
 
-def _layouts(
-    spark: SparkSession, path: str, dialect: Dialect, landmark: str
-) -> dict[_Layout, list[str]]:
+def _layouts(spark: SparkSession, path: str, dialect: Dialect, landmark: str) -> dict[_Layout, list[str]]:
     """The files under a path, grouped by their columns and by whether records span lines.
 
     Only lines that mention the ``landmark`` column can be headers, so no others are shuffled,

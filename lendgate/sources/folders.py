@@ -148,3 +148,10 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         folder._file_system.delete(folder._location(folder.path), True)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A stored copy of rows for a block that reads them several times."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield folder.save(rows)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from lendgate.errors import MissingColumnsError
-from lendgate.functions.amounts import MONEY, is_missing
+from lendgate.functions.amounts import MONEY, is_missing, plain_text
 
 Schema = Mapping[str, str]
 
@@ -178,4 +178,4 @@ def _source_value(name: str, found: str | None, wanted: str) -> str:
     # Spreadsheet tools turn a column with gaps into floats. NaN would pass every ">=" test in
     # Spark, and a key cast straight to text would read "9.000000001E9".
     number = f"nanvl({name}, NULL)"
-    return f"cast({number} AS decimal(38,0))" if wanted == "string" else number
+    return plain_text(number) if wanted == "string" else number

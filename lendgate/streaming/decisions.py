@@ -15,14 +15,15 @@ from lendgate.operators.offers import with_offer_columns
 from lendgate.operators.rules import eligibility_rules, passing
 from lendgate.operators.sales import window_totals
 from lendgate.policy import BureauPolicy, EligibilityPolicy, OfferTerms
-from lendgate.session import cached
 from lendgate.sources.delimited import BUREAU, BUREAU_HEADERS, stream_delimited
+from lendgate.sources.folders import scratch_table
 from lendgate.sources.schemas import OFFERS, SCHEMAS, conform
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
 from lendgate.streaming.job import StreamJob
 
-ELIGIBLE_LIST = {"user_key": "bigint", "urn": "string", "branch_code": "string", "window_gtv": MONEY_TOTAL}
+LISTED_AGENT = {"user_key": "bigint", "urn": "string", "branch_code": "string"}
+ELIGIBLE_LIST = {**LISTED_AGENT, "window_gtv": MONEY_TOTAL}
 BUREAU_DECISIONS = {
     "row_no": "bigint",
     "mobile_number": "string",
@@ -34,9 +35,8 @@ BUREAU_DECISIONS = {
 class LiveEligibility(StreamJob):
     """Keeps ``eligible_list`` current as sales arrive. A reversal can take an agent off again.
 
-    The rules that don't depend on sales are decided once, when the job is set up, and the agents
-    who pass them are saved to ``otherwise_eligible``. The other tables must stand still for as
-    long as one output folder is in use.
+    The rules that don't depend on sales are decided once, when the job first starts, and the agents
+    who pass them are saved to ``otherwise_eligible``. Later changes to those tables aren't seen.
     """
 
     source = "agent_sales"
@@ -50,19 +50,20 @@ class LiveEligibility(StreamJob):
         policy: EligibilityPolicy = EligibilityPolicy(),
         out_dir: str | None = None,
     ):
-        super().__init__(spark, inbox, out_dir)
+        super().__init__(spark, inbox, out_dir, settings=policy)
         self.policy = policy
-        self.agents = (self.out / "otherwise_eligible").save(
-            _otherwise_eligible(Tables.of(spark, data), policy)
-        )
+        self.inputs = Tables.of(spark, data)
+        self.agents = BatchTable(self.out / "otherwise_eligible", LISTED_AGENT)
         self.table = KeyedTable(self.out / "eligible_list", ELIGIBLE_LIST, ["user_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self.agents.batches():
+            self.agents.append(_otherwise_eligible(self.inputs, self.policy), str(self.policy.as_of))
         return window_totals(stream, self.policy.periods)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         falls_short = named(deleted=f"window_gtv < {literal(self.policy.min_window_gtv)}")
-        self.table.upsert(self.agents.join(rows, "user_key").select("*", *falls_short), batch)
+        self.table.upsert(self.agents.read().join(rows, "user_key").select("*", *falls_short), batch)
 
 
 class LiveBureauScreen(StreamJob):
@@ -83,7 +84,7 @@ class LiveBureauScreen(StreamJob):
         headers: Sequence[str] = tuple(BUREAU_HEADERS),
         out_dir: str | None = None,
     ):
-        super().__init__(spark, inbox, out_dir)
+        super().__init__(spark, inbox, out_dir, settings=policy)
         self.policy = policy
         self.headers = headers
         self.candidates = Tables.of(spark, data).verified("candidates")
@@ -143,12 +144,12 @@ class OfferPublisher(StreamJob):
             "already_issued": "issued",
             "repeated": "published OR row_no > first_row",
         }
-        decided = lookup(rows, owners, "id").select("*", *named(reason=first_match(reasons)))
-        with cached(decided):
+        decisions = lookup(rows, owners, "id").select("*", *named(reason=first_match(reasons)))
+        with scratch_table(decisions) as decided:
             self.set_aside.append(decided.where("reason IS NOT NULL"), batch)
             self.table.append(decided.where("reason IS NULL"), batch)
 
 
 def _otherwise_eligible(tables: Tables, policy: EligibilityPolicy) -> DataFrame:
     rules = {name: rule for name, rule in eligibility_rules(policy).items() if name != "gtv"}
-    return passing(credit_features(tables, policy), rules).select("user_key", "urn", "branch_code")
+    return passing(credit_features(tables, policy), rules)

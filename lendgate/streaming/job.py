@@ -8,13 +8,21 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendgate.errors import RunConflictError
 from lendgate.sources.folders import output_folder
 from lendgate.sources.schemas import SCHEMAS, ddl
 from lendgate.sources.stored import BatchTable, KeyedTable
 
+SETTINGS_NOTE = "settings.txt"
+
+
+def batch_name(number: int) -> str:
+    """The name under which tables record a micro-batch."""
+    return f"{number:09d}"
+
 
 class StreamJob(ABC):
-    """Follows a folder of Parquet files and applies each micro-batch to a stored table once.
+    """Follows a folder of arriving files and applies each micro-batch to a stored table once.
 
     After a stop, Spark offers the last micro-batch again under the same number. Tables record
     batches by that number, and ``apply`` writes ``table`` last. So a batch that ``table`` holds is
@@ -23,14 +31,16 @@ class StreamJob(ABC):
     Attributes:
         source: The input table whose declared schema the files have.
         output_mode: ``update`` if ``prepare`` aggregates, so that a batch holds the changed keys.
+        settings: The parameters that the stored state depends on. They can't change on a restart.
     """
 
     source: ClassVar[str]
     output_mode: ClassVar[str] = "append"
     table: BatchTable | KeyedTable
 
-    def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None = None, settings: object = None):
         self.spark = spark
+        self.settings = settings
         self.inbox = inbox
         self.out = output_folder(spark, out_dir)
 
@@ -57,11 +67,19 @@ class StreamJob(ABC):
         Args:
             interval: How often to look for new files, like ``5 minutes``. Without it the query
                 ends once it has dealt with the files that are there.
+
+        Raises:
+            RunConflictError: The output folder was built up with other settings.
         """
+        recorded = self.out.read_note(SETTINGS_NOTE)
+        if recorded not in (None, repr(self.settings)):
+            raise RunConflictError(f"{self.out.path} was built up with other settings: {recorded}")
+        stream = self.prepare(self.open())
+        if recorded is None:
+            self.out.write_note(SETTINGS_NOTE, repr(self.settings))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(self.open())
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.out / "checkpoint").path)
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
@@ -73,7 +91,7 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _apply_once(self, rows: DataFrame, number: int) -> None:
-        batch = f"{number:09d}"
+        batch = batch_name(number)
         if self.table.holds(batch):
             # Spark's own state advances only if the batch is computed.
             rows.write.format("noop").save(mode="overwrite")

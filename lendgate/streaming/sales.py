@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY_TOTAL, total
-from lendgate.functions.expressions import all_of, literal, named, one_of
+from lendgate.functions.expressions import literal, named, one_of
 from lendgate.operators.joins import stack
 from lendgate.operators.sales import SALE_COLUMNS, in_window
 from lendgate.policy import EligibilityPolicy
-from lendgate.session import cached, concurrently
+from lendgate.session import concurrently
+from lendgate.sources.folders import scratch_table
 from lendgate.sources.schemas import SCHEMAS
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
-from lendgate.streaming.job import StreamJob
+from lendgate.streaming.job import StreamJob, batch_name
 
 DISTINCT_SALES = {**{name: SCHEMAS["agent_sales"][name] for name in SALE_COLUMNS}, "sale_date": "date"}
 DAILY_SALES = {
@@ -22,6 +25,7 @@ DAILY_SALES = {
     "sales_count": "bigint",
     "reversals": "bigint",
     "gtv": MONEY_TOTAL,
+    "first_batch": "bigint",
 }
 RUNNING_TOTALS = {"user_key": "bigint", "gtv": MONEY_TOTAL, "sale_rows": "bigint", "alerted": "boolean"}
 ALERTS = {
@@ -43,7 +47,8 @@ class DailyBranchSales(StreamJob):
 
     The sales seen so far are the table ``distinct_sales`` rather than streaming state, which
     could never be dropped. Deliveries of one sale share its date, so a batch is compared only
-    with the stored sales of its own dates. Rows without a sale time go to ``undated_sales``.
+    with the stored sales of its own dates, and batches from before those dates first showed up
+    aren't opened. Rows without a sale time go to ``undated_sales``.
     """
 
     source = "agent_sales"
@@ -70,12 +75,22 @@ class DailyBranchSales(StreamJob):
             .drop("user_key")
         )
         sums = named(sales_count="sum(sales_count)", reversals="sum(reversals)", gtv="sum(gtv)")
-        self.table.accumulate(additions.groupBy(*self.table.keys).agg(*sums), sums, batch)
+        per_branch = additions.groupBy(*self.table.keys).agg(*sums, *named(first_batch=literal(int(batch))))
+        self.table.accumulate(per_branch, [*sums, *named(first_batch="min(first_batch)")], batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_batch")
+
+    def _seen_on(self, dates: list[date], batch: str) -> DataFrame:
+        """The sales of some dates that came before a batch."""
+        on_dates = one_of("sale_date", dates)
+        (since,) = self.table.read().where(on_dates).selectExpr("min(first_batch)").first()
+        numbers = range(int(batch) if since is None else since, int(batch))
+        return self.distinct_sales.read([batch_name(number) for number in numbers]).where(on_dates)
 
     def _first_deliveries(self, rows: DataFrame, batch: str) -> DataFrame:
         sales = rows.where("sold_at IS NOT NULL").selectExpr(*SALE_COLUMNS, "date(sold_at) AS sale_date")
-        dates = [day for (day,) in sales.select("sale_date").distinct().collect()]
-        seen = self.distinct_sales.read_except(batch).where(one_of("sale_date", dates))
+        seen = self._seen_on([day for (day,) in sales.select("sale_date").distinct().collect()], batch)
         return (
             stack([seen.selectExpr("*", "true AS seen"), sales])
             .groupBy(*DISTINCT_SALES)
@@ -102,7 +117,7 @@ class ThresholdAlerts(StreamJob):
         policy: EligibilityPolicy = EligibilityPolicy(),
         out_dir: str | None = None,
     ):
-        super().__init__(spark, inbox, out_dir)
+        super().__init__(spark, inbox, out_dir, settings=policy)
         self.policy = policy
         self.alerts = BatchTable(self.out / "alerts", ALERTS)
         self.table = KeyedTable(self.out / "running_totals", RUNNING_TOTALS, ["user_key"])
@@ -118,7 +133,7 @@ class ThresholdAlerts(StreamJob):
             "*", *named(gtv_so_far=f"sum(gtv) {so_far}", rows_so_far=f"sum(sale_rows) {so_far}")
         )
         reached = f"FILTER (WHERE gtv_so_far >= {literal(self.policy.min_window_gtv)})"
-        sellers = running.groupBy("user_key").agg(
+        per_seller = running.groupBy("user_key").agg(
             *named(
                 gtv="sum(gtv)",
                 sale_rows="sum(sale_rows)",
@@ -128,8 +143,8 @@ class ThresholdAlerts(StreamJob):
                 rows_then=f"min_by(rows_so_far, loaded_at) {reached}",
             )
         )
-        with cached(sellers):
-            alerts = sellers.where(all_of(["reached_at IS NOT NULL", "NOT alerted_before"]))
+        with scratch_table(per_seller) as sellers:
+            alerts = sellers.where("reached_at IS NOT NULL AND NOT alerted_before")
             self.alerts.append(alerts.withColumn("sale_rows", alerts.rows_then), batch)
             alerted = named(alerted="alerted_before OR reached_at IS NOT NULL")
             self.table.upsert(sellers.select("*", *alerted), batch)
@@ -148,7 +163,7 @@ class ActivitySpells(StreamJob):
     source = "agent_sales"
 
     def __init__(self, spark: SparkSession, inbox: str, pause_days: int = 30, out_dir: str | None = None):
-        super().__init__(spark, inbox, out_dir)
+        super().__init__(spark, inbox, out_dir, settings={"pause_days": pause_days})
         self.pause_days = pause_days
         # Spells lie at least a pause apart, so the calendar bounds the length of a seller's list.
         spells = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in SPELL.items())}>>"

@@ -85,9 +85,10 @@ def test_candidate_sheet_rows_are_marked_but_never_repaired(spark, tmp_path):
     assert pq.read_table(tmp_path / "to_correct").num_rows == 4
 
 
-def test_keys_that_became_floats_are_read_as_digits(spark):
-    rows = spark.createDataFrame([(9000000001.0,), (float("nan"),)], "URN double")
-    assert [row.urn for row in Tables(spark, dls_list=rows)["dls_list"].collect()] == ["9000000001", None]
+def test_text_that_became_floats_is_read_as_digits(spark):
+    written = {9000000000.0: "9000000000", 0.0: "0", -0.6: "-0.6", float("nan"): None}
+    rows = spark.createDataFrame([(number,) for number in written], "URN double")
+    assert [row.urn for row in Tables(spark, dls_list=rows)["dls_list"].collect()] == list(written.values())
 
 
 def test_a_missing_amount_in_a_sheet_is_null_but_a_corrupt_one_fails(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendgate import EligibilityPolicy
-from lendgate.errors import MissingSnapshotError
+from lendgate.errors import MissingSnapshotError, RunConflictError
 from lendgate.sources.delimited import BUREAU_HEADERS
 from lendgate.sources.stored import KeyedTable
 from lendgate.streaming.decisions import LiveBureauScreen, LiveEligibility, OfferPublisher
@@ -91,7 +91,14 @@ def test_a_reversal_takes_an_agent_off_the_list(spark, feed):
 
 def test_live_eligibility_needs_its_dumps(spark, empty_data, tmp_path):
     with pytest.raises(MissingSnapshotError):
-        LiveEligibility(spark, str(tmp_path), empty_data, EligibilityPolicy(as_of=date(2023, 10, 25)))
+        LiveEligibility(spark, str(tmp_path), empty_data, EligibilityPolicy(as_of=date(2023, 10, 25))).start()
+
+
+def test_a_stream_does_not_go_on_under_other_settings(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    ActivitySpells(spark, f"{tmp_path}/inbox", pause_days=30, out_dir=f"{tmp_path}/out").catch_up()
+    with pytest.raises(RunConflictError, match="pause_days"):
+        ActivitySpells(spark, f"{tmp_path}/inbox", pause_days=7, out_dir=f"{tmp_path}/out").catch_up()
 
 
 def test_a_resent_sale_counts_once_however_late(spark, feed):
