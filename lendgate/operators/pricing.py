@@ -31,9 +31,9 @@ def with_prices(loans: DataFrame, policy: PricingPolicy) -> DataFrame:
         "*",
         *named(
             rate=f"cast({translated('risk_grade', rates, otherwise=0)} AS decimal(7,4))",
-            base_amount=f"cast(if({share} > {cap}, {cap}, {share}) AS {PRINCIPAL})",
-            graded_amount=f"cast(base_amount * {uplift} AS {PRINCIPAL})",
-            final_amount=f"if(graded_amount < {floor}, {floor}, graded_amount)",
+            base_amount=f"if({share} > {cap}, {cap}, {share})",
+            graded_amount=f"base_amount * {uplift}",
+            final_amount=f"cast(if(graded_amount < {floor}, {floor}, graded_amount) AS {PRINCIPAL})",
             fee=f"final_amount * {literal(policy.fee_share)}",
             **payments,
         ),

@@ -18,7 +18,7 @@ from lendgate.operators.rules import eligibility_rules, passing, with_verdict
 from lendgate.periods import trailing_periods
 from lendgate.policy import EligibilityPolicy
 from lendgate.session import concurrently
-from lendgate.sources.folders import output_folder, scratch_folder
+from lendgate.sources.folders import output_folder, scratch_table
 from lendgate.sources.stored import KeyedTable
 from lendgate.sources.tables import Data, Tables
 
@@ -80,38 +80,20 @@ def eligibility_refresh(
         raise ValueError("the previous run date must lie before the as-of date")
     out = output_folder(spark, out_dir)
     stored = KeyedTable(out / "eligible_list", ELIGIBLE_LIST, ["user_key"])
-    then, now = f"as_of = {literal(previous)}", f"as_of = {literal(policy.as_of)}"
+    features = dated_features(Tables.of(spark, data), policy, [previous, policy.as_of])
+    decided = with_verdict(features, eligibility_rules(policy, as_of="as_of"))
+    is_current = named(is_current=f"as_of = {literal(policy.as_of)}")
     batch = str(policy.as_of)
 
-    features = dated_features(Tables.of(spark, data), policy, [previous, policy.as_of])
-    verdicts = with_verdict(features, eligibility_rules(policy, as_of="as_of"))
-    with scratch_folder(spark) as scratch:
-        verdicts = (scratch / "verdicts").save(verdicts.select(*ELIGIBLE_LIST, "as_of", "eligible"))
+    with scratch_table(decided.select(*ELIGIBLE_LIST, "eligible", *is_current)) as verdicts:
         if not stored.applied():
-            stored.upsert(verdicts.where(f"eligible AND {then}"), str(previous))
-
-        listed_before = stored.read(before=batch).selectExpr("user_key", "true AS listed_before")
-        listed_now = stored.read().selectExpr("user_key", "window_gtv AS stored_gtv")
-        compared = (
-            stack([verdicts, listed_before, listed_now])
-            .groupBy("user_key")
-            .agg(
-                *named(
-                    was_listed="count(listed_before) > 0",
-                    is_eligible=f"count_if(eligible AND {now}) > 0",
-                    stored_gtv="max(stored_gtv)",
-                    previous_gtv=grand_total("window_gtv", where=then),
-                    current_gtv=grand_total("window_gtv", where=now),
-                )
+            stored.upsert(verdicts.where("eligible AND NOT is_current"), str(previous))
+        with scratch_table(_compared(verdicts, stored, batch)) as compared:
+            report, _ = concurrently(
+                spark,
+                lambda: (out / "eligibility_changes").save(_movements(compared)),
+                lambda: stored.upsert(_list_edits(compared), batch),
             )
-            .where("was_listed OR is_eligible OR stored_gtv IS NOT NULL")
-        )
-        compared = (scratch / "compared").save(compared)
-        report, _ = concurrently(
-            spark,
-            lambda: (out / "eligibility_changes").save(_movements(compared)),
-            lambda: stored.upsert(_list_edits(compared), batch),
-        )
     return report
 
 
@@ -143,6 +125,26 @@ def policy_backtest(
     )
 
 
+def _compared(verdicts: DataFrame, stored: KeyedTable, batch: str) -> DataFrame:
+    """One row for each agent who is eligible, is on the stored list or was on it before the batch."""
+    listed_before = stored.read(before=batch).selectExpr("user_key", "true AS listed_before")
+    listed_now = stored.read().selectExpr("user_key", "window_gtv AS stored_gtv")
+    return (
+        stack([verdicts, listed_before, listed_now])
+        .groupBy("user_key")
+        .agg(
+            *named(
+                was_listed="count(listed_before) > 0",
+                is_eligible="count_if(eligible AND is_current) > 0",
+                stored_gtv="max(stored_gtv)",
+                previous_gtv=grand_total("window_gtv", where="NOT is_current"),
+                current_gtv=grand_total("window_gtv", where="is_current"),
+            )
+        )
+        .where("was_listed OR is_eligible OR stored_gtv IS NOT NULL")
+    )
+
+
 def _movements(compared: DataFrame) -> DataFrame:
     outcome = first_match({"entered": "NOT was_listed", "left": "NOT is_eligible"}, "stayed")
     return compared.where("was_listed OR is_eligible").select(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY_TOTAL, grand_total, ratio
 from lendgate.functions.dates import calendar_months, labelled
-from lendgate.functions.expressions import array_of, literal, named, rows_of
+from lendgate.functions.expressions import array_of, literal, named, translated
 from lendgate.operators import sales
 from lendgate.operators.cohort import in_cohort
-from lendgate.operators.joins import lookup
+from lendgate.operators.joins import constant_rows, lookup, stack
 from lendgate.operators.ranking import exact_quantiles
 from lendgate.periods import month_end, trailing_periods
 from lendgate.policy import EligibilityPolicy
@@ -139,43 +141,49 @@ def gtv_drift(
     The bins are exact quantiles of the earlier totals. The ``stability_term`` values add up to
     the population stability index. There are no rows if either window has no sellers.
     """
-    windows = {
-        "baseline": trailing_periods(month_end(policy.as_of, -months_back), policy.window_months),
-        "current": policy.periods,
-    }
-    sums = {
-        name: f"sum(coalesce(amount, 0)) FILTER (WHERE {labelled(periods)})"
-        for name, periods in windows.items()
-    }
-    rows = sales.in_window(Tables.of(spark, data)["agent_sales"], sum(windows.values(), []))
-    totals = materialize(rows.groupBy("user_key").agg(*named(**sums)).drop("user_key"))
-
-    shares = [Fraction(index, bins) for index in range(1, bins)]
-    cuts = exact_quantiles(totals.where("baseline IS NOT NULL"), "baseline", shares)
-    # Counting the totals at or below each cut gives every bin, the empty ones too, in one pass.
-    at_most = totals.agg(
-        *named(
-            **{
-                name: array_of(
-                    ["0L", *(f"count_if(`{name}` <= {literal(cut)})" for cut in cuts), f"count(`{name}`)"]
-                )
-                for name in windows
-            }
+    earlier = trailing_periods(month_end(policy.as_of, -months_back), policy.window_months)
+    totals = materialize(
+        sales.in_window(Tables.of(spark, data)["agent_sales"], [*earlier, *policy.periods])
+        .groupBy("user_key")
+        .agg(
+            *named(
+                baseline_gtv=f"sum(coalesce(amount, 0)) FILTER (WHERE {labelled(earlier)})",
+                current_gtv=f"sum(coalesce(amount, 0)) FILTER (WHERE {labelled(policy.periods)})",
+            )
         )
+        .drop("user_key")
     )
-    per_bin = rows_of(
-        {
-            "bin": literal(number),
-            "upper_cut": f"cast({literal(cut)} AS {MONEY_TOTAL})",
-            **{f"{name}_agents": f"`{name}`[{number}] - `{name}`[{number - 1}]" for name in windows},
-        }
-        for number, cut in enumerate([*cuts, None], start=1)
+    sizes = totals.selectExpr("count(baseline_gtv)", "count(current_gtv)").first()
+    shares = [Fraction(index, bins) for index in range(1, bins)]
+    cuts = exact_quantiles(totals.where("baseline_gtv IS NOT NULL"), "baseline_gtv", shares)
+
+    before, after = (
+        f"nullif({ratio(agents, literal(size))}, 0)"
+        for agents, size in zip(("baseline_agents", "current_agents"), sizes)
+    )
+    term = f"({after} - {before}) * ln({after} / {before})"
+    report = _bin_counts(totals, cuts).select("*", *named(stability_term=term))
+    return report if all(sizes) else report.limit(0)
+
+
+def _bin_counts(totals: DataFrame, cuts: Sequence[Decimal]) -> DataFrame:
+    """How many baseline and current totals lie in each bin, the empty bins included."""
+    upper_cuts = dict(enumerate([*cuts, None], start=1))
+    cuts_below = [f"int(gtv > {literal(cut)})" for cut in cuts]
+    binned = (
+        totals.unpivot([], totals.columns, "population", "gtv")
+        .where("gtv IS NOT NULL")
+        .select("population", *named(bin=" + ".join(["1", *cuts_below])))
     )
-    sizes = {name: f"element_at(`{name}`, -1)" for name in windows}
-    before, after = (f"nullif({ratio(f'{name}_agents', size)}, 0)" for name, size in sizes.items())
+    every_bin = constant_rows(totals.sparkSession, ({"bin": number} for number in upper_cuts))
     return (
-        at_most.where(" AND ".join(f"{size} > 0" for size in sizes.values()))
-        .selectExpr("*", per_bin)
-        .select("*", *named(stability_term=f"({after} - {before}) * ln({after} / {before})"))
-        .drop(*windows)
+        stack([binned, every_bin])
+        .groupBy("bin")
+        .agg(
+            *named(
+                upper_cut=f"cast({translated('bin', upper_cuts)} AS {MONEY_TOTAL})",
+                baseline_agents="count_if(population = 'baseline_gtv')",
+                current_agents="count_if(population = 'current_gtv')",
+            )
+        )
     )

@@ -5,7 +5,7 @@ from lendgate.plans.shared_sql import PASSING_NUMBERS
 PRICED_LOANS = """
 SELECT *, CASE risk_grade WHEN 'Low Risk' THEN 24.5 WHEN 'Medium Risk' THEN 26
                           WHEN 'High Risk' THEN 27.5 ELSE 0 END AS rate,
-       if(sanctioned_amount > 50000, 50000, sanctioned_amount) * 0.4 AS base_amount,
+       if(sanctioned_amount > 50000, 50000, sanctioned_amount)::DECIMAL(20, 2) * 0.4 AS base_amount,
        base_amount * CASE risk_grade WHEN 'Low Risk' THEN 1.15 WHEN 'Medium Risk' THEN 1.10 ELSE 1 END
            AS graded_amount,
        if(graded_amount < 10000, 10000, graded_amount) AS final_amount,

@@ -239,7 +239,7 @@ class _Draw:
             "loan_id": loan_id,
             "mobile_number": self.mobile(),
             "risk_grade": self.one("Low Risk", "Medium Risk", "High Risk", "low risk", "High Risk "),
-            "sanctioned_amount": self.usually(sanctioned, "0", "-1", "25000", "50000", "9" * 15),
+            "sanctioned_amount": self.usually(sanctioned, "0", "25000", "50000", "9" * 15, "-" + "9" * 13),
             "maturity_date": self.day(),
         }
 
