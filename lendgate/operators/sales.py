@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from lendgate.functions.amounts import total
 from lendgate.functions.dates import is_month_label, labelled, labelled_month
-from lendgate.functions.expressions import columns, literal, named, yes_no
+from lendgate.functions.expressions import columns, first_match, literal, named, yes_no
 from lendgate.periods import Period
 from lendgate.policy import EligibilityPolicy
 
@@ -70,13 +70,16 @@ def gtv_by_month(sales: DataFrame, periods: Sequence[Period]) -> DataFrame:
     Sales of any other month add 0. That tells an agent who has stopped selling (zeros) from one
     who never sold (no row), and it is why the whole table is read.
     """
+    offset_in_window = first_match({offset: labelled([period]) for offset, period in enumerate(periods)})
+    rows = sales.where("user_key IS NOT NULL").select(
+        "user_key", "amount", *named(months_ago=f"if({labelled(periods)}, {offset_in_window}, -1)")
+    )
     totals = {}
-    for name, period in zip(gtv_columns(len(periods)), reversed(periods)):
-        own = labelled([period])
-        # Equal to sum(if(own, amount, 0)), without the cost of adding a decimal zero for most rows.
-        zero_if_other_rows = f"max(0) FILTER (WHERE {own} IS NOT TRUE)"
-        totals[name] = f"coalesce(sum(amount) FILTER (WHERE {own}), {zero_if_other_rows})"
-    return sales.where("user_key IS NOT NULL").groupBy("user_key").agg(*named(**totals))
+    for name, offset in zip(gtv_columns(len(periods)), reversed(range(len(periods)))):
+        # The same as adding a zero for each row of another month, which is slow in decimals.
+        zero_if_other_rows = f"if(bool_or(months_ago != {offset}), 0, NULL)"
+        totals[name] = f"coalesce(sum(amount) FILTER (WHERE months_ago = {offset}), {zero_if_other_rows})"
+    return rows.groupBy("user_key").agg(*named(**totals))
 
 
 def with_monthly_gtv(agents: DataFrame, sales: DataFrame, policy: EligibilityPolicy) -> DataFrame:

@@ -63,7 +63,8 @@ class LiveEligibility(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         falls_short = named(deleted=f"window_gtv < {literal(self.policy.min_window_gtv)}")
-        self.table.upsert(self.agents.read().join(rows, "user_key").select("*", *falls_short), batch)
+        with scratch_table(rows) as totals:
+            self.table.upsert(self.agents.read().join(totals, "user_key").select("*", *falls_short), batch)
 
 
 class LiveBureauScreen(StreamJob):
@@ -97,8 +98,9 @@ class LiveBureauScreen(StreamJob):
         return bureau.applicant_outcomes(stream, self.policy)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        affected = lookup(self.candidates, rows, "mobile_number", "inner")
-        self.table.upsert(affected.selectExpr("*", "outcome = 'pass' AS passed"), batch)
+        with scratch_table(rows) as outcomes:
+            affected = lookup(self.candidates, outcomes, "mobile_number", "inner")
+            self.table.upsert(affected.selectExpr("*", "outcome = 'pass' AS passed"), batch)
 
 
 class OfferPublisher(StreamJob):

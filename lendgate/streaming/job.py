@@ -55,7 +55,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """Store the effect of one micro-batch of prepared rows."""
+        """Store the effect of one micro-batch of prepared rows.
+
+        If ``prepare`` aggregates, the rows must be computed whole for Spark's state to advance.
+        Save them before a join, which Spark skips when its other side turns out to be empty.
+        """
 
     def read(self) -> DataFrame:
         """The job's result as it stands."""

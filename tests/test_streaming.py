@@ -89,6 +89,17 @@ def test_a_reversal_takes_an_agent_off_the_list(spark, feed):
     assert job.read().collect() == [(4001, "4001", "0007", 75_000)]
 
 
+@pytest.mark.parametrize(
+    ("job_class", "row"), [(LiveEligibility, sale(4000)), (LiveBureauScreen, bureau_line("a"))]
+)
+def test_a_stream_goes_on_when_there_is_nobody_to_decide_about(spark, empty_data, tmp_path, job_class, row):
+    job = job_class(spark, str(tmp_path), empty_data)
+    for name in ("first", "second"):
+        _deliver(job_class.source, [row], tmp_path / name)
+        job.catch_up()
+    assert len(job.table.applied()) == 2 and job.read().collect() == []
+
+
 def test_live_eligibility_needs_its_dumps(spark, empty_data, tmp_path):
     with pytest.raises(MissingSnapshotError):
         LiveEligibility(spark, str(tmp_path), empty_data, EligibilityPolicy(as_of=date(2023, 10, 25))).start()
