@@ -38,25 +38,10 @@ def risk_grade_model(
     """
     if folds < 2:
         raise ValueError("held-out predictions need at least two folds")
-    tables = Tables.of(spark, data)
     grades = [terms.grade for terms in prices.grades]
-    records = (
-        tables["loan_snapshots"]
-        .groupBy("loan_id")
-        .agg(
-            *named(
-                worst="max(max_overdue_days)",
-                peak="max(overdue_days)",
-                late_share="avg(int(overdue_days > 0))",
-                paid="max(emi_paid)",
-            )
-        )
-    )
     grade_no = translated("risk_grade", {grade: index for index, grade in enumerate(grades)})
     loans = materialize(
-        tables["topup_loans"]
-        .join(records, "loan_id", "left")
-        .select(
+        _with_repayment_record(Tables.of(spark, data)).select(
             "loan_id",
             *named(grade_no=grade_no, fold=f"pmod(xxhash64(loan_id), {folds})"),
             *feature_values(FEATURES),
@@ -76,6 +61,17 @@ def risk_grade_model(
     )
 
 
+def _with_repayment_record(tables: Tables) -> DataFrame:
+    record = named(
+        worst="max(max_overdue_days)",
+        peak="max(overdue_days)",
+        late_share="avg(int(overdue_days > 0))",
+        paid="max(emi_paid)",
+    )
+    records = tables["loan_snapshots"].groupBy("loan_id").agg(*record)
+    return tables["topup_loans"].join(records, "loan_id", "left")
+
+
 def _predict_fold(loans: DataFrame, fold: int, classes: int) -> DataFrame:
     others = loans.where(f"fold != {fold} AND grade_no IS NOT NULL")
     model = fit_classifier(others, list(FEATURES), "grade_no", classes)

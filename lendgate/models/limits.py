@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY
 from lendgate.functions.expressions import all_of, first_match, literal, named
@@ -14,12 +15,18 @@ from lendgate.operators import bureau
 from lendgate.operators.customers import Facts
 from lendgate.operators.features import decision_features
 from lendgate.operators.rules import bureau_rules, eligibility_rules
+from lendgate.operators.sales import in_window, monthly_totals
+from lendgate.periods import trailing_periods
 from lendgate.policy import BureauPolicy, EligibilityPolicy
 from lendgate.sources.folders import materialize
 from lendgate.sources.tables import Data, Tables
 
+# How many months show how often an agent sells.
+HABIT_MONTHS = 12
+
 FEATURES = {
     "sales_size": log_size("gtv_avg"),
+    "sales_frequency": log_size("sales_per_month"),
     "instalment_size": log_size("installment"),
     "debt_size": log_size("outstanding"),
     "has_borrowed": "min_emi_paid IS NOT NULL",
@@ -65,11 +72,13 @@ def credit_limit_model(
     """
     tables = Tables.of(spark, data)
     agents = decision_features(tables, policy, _approval_facts(tables["approvals"]))
+    habits = _selling_habits(tables["agent_sales"], policy.as_of)
     cleared = all_of([*eligibility_rules(policy).values(), *bureau_rules(bureau_policy).values()])
     shown = ["user_key", "urn", "branch_code", "gtv_avg", "installment", "manual_limit"]
     known = materialize(
         bureau.matched(agents, bureau.applicant_totals(tables["bureau_extract"]))
         .where("gtv_ok = 'Yes'")
+        .join(habits, "user_key", "left")
         .select(*shown, "minimum_share", *named(cleared=cleared), *feature_values(FEATURES))
     )
 
@@ -79,7 +88,10 @@ def credit_limit_model(
         learned, minimum_share = literal(float(limits.smallest)), 1.0
     else:
         learned = f"exp({fit_regression(examples, list(FEATURES), 'ln(manual_limit)')})"
+    return known.where("cleared").select(*shown, *_limit_columns(learned, minimum_share, limits))
+
 
+def _limit_columns(learned: str, minimum_share: float, limits: LimitPolicy) -> list[Column]:
     def bounded(amount: str) -> str:
         stepped = f"floor(least({amount}, {limits.largest}) / {limits.step}) * {limits.step}"
         return f"cast(greatest({stepped}, {limits.smallest}) AS {MONEY})"
@@ -89,19 +101,22 @@ def credit_limit_model(
         "ceiling": f"least(learned_limit, affordable_limit) > {limits.largest}",
         "affordability": "affordable_limit < learned_limit",
     }
-    return known.where("cleared").select(
-        *shown,
-        *named(
-            learned_limit=learned,
-            affordable_limit=f"greatest({headroom}, 0) * {limits.tenure_months}",
-            max_amount_approved=bounded("least(learned_limit, affordable_limit)"),
-            min_amount_approved=bounded(f"max_amount_approved * {literal(minimum_share)}"),
-            limited_by=first_match(binding, otherwise="model"),
-            needs_review=f"affordable_limit < {limits.smallest}",
-        ),
+    return named(
+        learned_limit=learned,
+        affordable_limit=f"greatest({headroom}, 0) * {limits.tenure_months}",
+        max_amount_approved=bounded("least(learned_limit, affordable_limit)"),
+        min_amount_approved=bounded(f"max_amount_approved * {literal(minimum_share)}"),
+        limited_by=first_match(binding, otherwise="model"),
+        needs_review=f"affordable_limit < {limits.smallest}",
     )
 
 
+def _selling_habits(sales: DataFrame, as_of: date) -> DataFrame:
+    """``sales_per_month``: a seller's average number of sales in the months in which they sold."""
+    months = monthly_totals(in_window(sales, trailing_periods(as_of, HABIT_MONTHS)))
+    return months.groupBy("user_key").agg(*named(sales_per_month="avg(sale_rows)"))
+
+
 def _approval_facts(approvals: DataFrame) -> Facts:
     """Each customer's last sound approval: its maximum, and its minimum as a share of that."""
     sound = approvals.where("min_amount_approved > 0 AND max_amount_approved >= min_amount_approved")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.accounts import BAD_DPD
@@ -22,6 +23,9 @@ from lendgate.sources.tables import Data, Tables
 # No observed agent may stand in for more than this many like them.
 MAX_WEIGHT = 20
 
+# Against a segment's own defaults, the model's prediction weighs as much as this many.
+PRIOR_DEFAULTS = 5
+
 # The normal quantile of a one-sided bound at 95% confidence.
 CONFIDENCE_Z = 1.645
 
@@ -37,7 +41,8 @@ def reject_inference(
     An outcome is seen only for agents who held a loan after the as-of date, and they aren't
     typical. One model therefore learns who is seen, and weights them to resemble the whole cohort.
     A second learns from them who goes bad, and is asked about every agent as if they had been
-    made an offer. This assumes that nothing beyond the features decides who borrows.
+    made an offer. Where a segment has outcomes of its own, they correct that answer. All this
+    assumes that nothing beyond the features decides who borrows.
 
     There is one row per ``segment``: ``accepted``, a rule's name, or ``several_rules``. A rule is
     ``relaxable`` if ``bad_rate_bound``, which widens where few outcomes were seen, exceeds the
@@ -49,17 +54,7 @@ def reject_inference(
         observed = with_chances(agents.where("went_bad IS NOT NULL"), selection)
         weight = f"1 / greatest(chances[1], 1 / {MAX_WEIGHT})"
         outcome = fit_classifier(observed, list(features), "went_bad", weight=weight)
-        as_if_offered = with_chances(agents.withColumns(columns(was_offered="1D")), outcome)
-        segments = materialize(
-            as_if_offered.groupBy("segment").agg(
-                *named(
-                    agents="count(*)",
-                    observed="count(went_bad)",
-                    observed_bad_rate="avg(int(went_bad))",
-                    inferred_bad_rate="avg(chances[1])",
-                )
-            )
-        )
+        segments = materialize(_segment_rates(agents, outcome))
     (accepted_rate,) = segments.where("segment = 'accepted'").selectExpr("max(inferred_bad_rate)").first()
     baseline = f"double({literal(accepted_rate)})"
     is_one_rule = "segment NOT IN ('accepted', 'several_rules')"
@@ -106,6 +101,22 @@ def _population(tables: Tables, policy: EligibilityPolicy, features: dict[str, s
     )
 
 
+def _segment_rates(agents: DataFrame, outcome: PipelineModel) -> DataFrame:
+    """Each segment's predicted rate under an offer, scaled by how the model did on its seen outcomes."""
+    as_they_were = with_chances(agents, outcome).withColumnRenamed("chances", "actual_chances")
+    as_if_offered = with_chances(as_they_were.withColumns(columns(was_offered="1D")), outcome)
+    expected = "coalesce(sum(actual_chances[1]) FILTER (WHERE went_bad IS NOT NULL), 0)"
+    correction = f"(count_if(went_bad) + {PRIOR_DEFAULTS}) / ({expected} + {PRIOR_DEFAULTS})"
+    return as_if_offered.groupBy("segment").agg(
+        *named(
+            agents="count(*)",
+            observed="count(went_bad)",
+            observed_bad_rate="avg(int(went_bad))",
+            inferred_bad_rate=f"least(avg(chances[1]) * {correction}, 1)",
+        )
+    )
+
+
 def _wilson_bound(rate: str, seen: str) -> str:
     """The upper end of Wilson's interval for a rate that rests on ``seen`` outcomes; 1 for none."""
     z = literal(CONFIDENCE_Z)

@@ -27,6 +27,9 @@ def lookup(
     shuffle of its own and so makes the split possible. A table that proves small is broadcast
     by Spark as usual.
 
+    Two lookups in a row on the same key share one shuffle, which Spark is then reluctant to split.
+    Combine their tables and look up once instead, as ``customers.with_facts`` does.
+
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         nulls_match: Whether null is a key like any other. By default it matches nothing.

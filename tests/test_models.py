@@ -17,6 +17,7 @@ from lendgate.models.limits import LimitPolicy, credit_limit_model
 from lendgate.models.rejects import reject_inference
 from lendgate.models.segments import agent_segments
 from lendgate.plans.eligibility_history_sql import POLICY_BACKTEST
+from lendgate.plans.publication import preapproved_offers
 from lendgate.plans.shared_sql import ELIGIBLE, MONTHLY_SALES, PASSING_NUMBERS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -169,6 +170,17 @@ def test_limits_recover_a_hidden_rule_for_agents_without_an_approval(spark, samp
     assert minimum_shares.between(0.23, 0.26).all()
 
 
+def test_limits_beat_a_flat_limit_on_held_out_approvals_and_can_be_published(spark, large_data):
+    approvals = Tables(spark, large_data)["approvals"]
+    limits = credit_limit_model(spark, Tables(spark, large_data, approvals=approvals.where("hash(urn) < 0")))
+    hidden = approvals.where("hash(urn) >= 0 AND max_amount_approved >= min_amount_approved")
+    pairs = limits.select("urn", "learned_limit").join(hidden, "urn").toPandas()
+    actual = pairs.max_amount_approved.astype(float)
+    assert len(pairs) >= 300
+    assert (pairs.learned_limit - actual).abs().mean() < (actual.median() - actual).abs().mean()
+    assert preapproved_offers(spark, Tables(spark, approvals=limits)).count() == limits.count()
+
+
 def test_limits_go_to_cleared_agents_and_respect_the_bounds(spark, awkward_data):
     bounds = LimitPolicy(largest=20_000, max_burden=Decimal("0.02"))
     limits = credit_limit_model(spark, awkward_data, limits=bounds)
@@ -192,6 +204,20 @@ def test_inferred_bad_rates_follow_the_outcomes_that_were_seen(spark, large_data
     assert segments["gtv"].relaxable and not segments["zero_dpd"].relaxable
 
 
+def test_inference_recovers_a_bad_rate_when_risky_outcomes_are_mostly_hidden(spark, large_data):
+    def several_rules(data):
+        return reject_inference(spark, data).where("segment = 'several_rules'").first()
+
+    snapshots = Tables(spark, large_data)["loan_snapshots"]
+    overdue = snapshots.where(f"snapshot_date = '{TEST_DATE}' AND overdue_days > 0")
+    unseen = overdue.where("pmod(hash(urn), 5) > 0").selectExpr("urn", "true AS unseen").distinct()
+    kept = snapshots.join(unseen, "urn", "left").where(f"unseen IS NULL OR snapshot_date <= '{TEST_DATE}'")
+
+    full, partial = several_rules(large_data), several_rules(Tables(spark, large_data, loan_snapshots=kept))
+    assert partial.observed_bad_rate < 0.5 * full.observed_bad_rate
+    assert partial.inferred_bad_rate == pytest.approx(full.inferred_bad_rate, rel=0.1)
+
+
 @pytest.mark.parametrize(
     "model",
     [

@@ -7,6 +7,7 @@ import pytest
 from lendgate import EligibilityPolicy, Tables
 from lendgate.operators import bureau
 from lendgate.operators.features import dated_features, decision_features, full_features
+from lendgate.operators.offers import with_audit_flags
 from lendgate.operators.ranking import with_repeat_flag
 from lendgate.plans import data_quality, offer_book, policy_analysis, portfolio, sales_reports, topups
 from tests.comparison import physical_plan
@@ -16,6 +17,7 @@ from tests.made_up import DUMP_DATES
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
@@ -45,7 +47,7 @@ def test_months_and_dumps_are_chosen_in_the_scan(spark, sample_data):
 
 
 @pytest.mark.parametrize("hot_key", ["'0000000000'", "NULL"])
-@pytest.mark.parametrize("step", ["features", "repeats"])
+@pytest.mark.parametrize("step", ["features", "repeats", "audit"])
 def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, sample_data, step, hot_key):
     settings(AS_IF_LARGE)
     agents = spark.range(4000, 64_000, numPartitions=8).selectExpr(
@@ -56,8 +58,11 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, sample_data, s
     )
     if step == "features":
         result = full_features(Tables(spark, sample_data, agents=agents), EligibilityPolicy())
-    else:
+    elif step == "repeats":
         result = with_repeat_flag(agents, "urn", "user_key")
+    else:
+        limits = ("1 AS max_amount_approved", "1 AS min_amount_approved")
+        result = with_audit_flags(agents.selectExpr("*", "user_key AS row_no", *limits), agents)
     assert result.toArrow().num_rows == 60_000
     assert "skew=true" in physical_plan(result)
 
