@@ -95,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"lendgate: {error}", file=sys.stderr)
         return 1
     if isinstance(result, StreamJob):
-        result.start(options.interval).awaitTermination()
+        result.start(options.interval, options.max_files).awaitTermination()
     else:
         _export(result, spark, options)
     return 0
@@ -125,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--out-dir", required=True, help="the folder for all outputs")
         if name in STREAMS:
             command.add_argument("--interval", help="keep running, and look for new files this often")
+            command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
         else:
             command.add_argument("--csv", action="store_true", help="also write the result as text files")
         _add_options(command, job)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lendgate.errors import InputError
 from lendgate.functions.expressions import literal, named
@@ -91,12 +92,14 @@ def read_delimited(
     return reduce(DataFrame.unionByName, scans)
 
 
-def stream_delimited(spark: SparkSession, path: str, dialect: Dialect, headers: Sequence[str]) -> DataFrame:
+def stream_delimited(
+    reader: DataStreamReader, path: str, dialect: Dialect, headers: Sequence[str]
+) -> DataFrame:
     """The files that arrive under a path, as a stream of text columns under their working names.
 
     A stream has one schema, so a file with other headers stops it instead of being misread.
     """
-    reader = spark.readStream.schema(ddl(dict.fromkeys(headers, "string")))
+    reader = reader.schema(ddl(dict.fromkeys(headers, "string")))
     reader = reader.options(**QUOTING, sep=dialect.separator, multiLine=True, enforceSchema=False)
     return reader.csv(path, recursiveFileLookup=True).toDF(*map(dialect.working_name, headers))
 

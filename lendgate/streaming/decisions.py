@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lendgate.functions.amounts import MONEY_TOTAL
 from lendgate.functions.expressions import first_match, literal, named
@@ -91,8 +92,8 @@ class LiveBureauScreen(StreamJob):
         self.candidates = Tables.of(spark, data).verified("candidates")
         self.table = KeyedTable(self.out / "bureau_decisions", BUREAU_DECISIONS, ["row_no"])
 
-    def open(self) -> DataFrame:
-        return conform(stream_delimited(self.spark, self.inbox, BUREAU, self.headers), self.source)
+    def open(self, reader: DataStreamReader) -> DataFrame:
+        return conform(stream_delimited(reader, self.inbox, BUREAU, self.headers), self.source)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bureau.applicant_outcomes(stream, self.policy)

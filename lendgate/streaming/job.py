@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lendgate.errors import RunConflictError
 from lendgate.sources.folders import output_folder
@@ -44,10 +44,9 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.out = output_folder(spark, out_dir)
 
-    def open(self) -> DataFrame:
+    def open(self, reader: DataStreamReader) -> DataFrame:
         """The rows of the files that arrive anywhere under the inbox."""
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[self.source]))
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        return reader.schema(ddl(SCHEMAS[self.source])).parquet(self.inbox, recursiveFileLookup=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
@@ -65,12 +64,14 @@ class StreamJob(ABC):
         """The job's result as it stands."""
         return self.table.read()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Go on from where the job last stopped.
 
         Args:
             interval: How often to look for new files, like ``5 minutes``. Without it the query
                 ends once it has dealt with the files that are there.
+            max_files: Work off a backlog in micro-batches of this many files, oldest first. For a
+                job that needs its input in order, the files' times must then follow that order.
 
         Raises:
             RunConflictError: The output folder was built up with other settings.
@@ -78,7 +79,8 @@ class StreamJob(ABC):
         recorded = self.out.read_note(SETTINGS_NOTE)
         if recorded not in (None, repr(self.settings)):
             raise RunConflictError(f"{self.out.path} was built up with other settings: {recorded}")
-        stream = self.prepare(self.open())
+        limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+        stream = self.prepare(self.open(self.spark.readStream.options(**limits)))
         if recorded is None:
             self.out.write_note(SETTINGS_NOTE, repr(self.settings))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

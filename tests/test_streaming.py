@@ -184,6 +184,19 @@ def test_an_older_dump_never_replaces_a_newer_one(feed):
     assert job.read().collect() == [(1, OCTOBER, None, "Open", None, 12, None, AUGUST, 40)]
 
 
+def test_a_running_stream_works_off_a_backlog_in_small_batches(spark, tmp_path):
+    for day in (OCTOBER, AUGUST):
+        _deliver(LoanState.source, [account(7, day)], tmp_path / str(day))
+    job = LoanState(spark, str(tmp_path))
+    query = job.start(interval="100 milliseconds", max_files=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(job.table.applied()) == 2
+    assert job.read().select("first_seen", "snapshot_date").collect() == [(AUGUST, OCTOBER)]
+
+
 def test_every_approval_is_published_or_set_aside_once(spark, feed):
     job = feed(
         OfferPublisher,
