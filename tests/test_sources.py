@@ -44,6 +44,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert sorted(rows.collect()) == [("001", " a "), ("002", 'b,"c"'), ("003", "key,\nvalue")]
 
 
+def test_a_short_line_reads_as_if_its_last_fields_were_empty(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text("key,value\n1,2\n3")
+    rows = read_delimited(spark, str(tmp_path), SHEET, ["key", "value"])
+    assert rows.collect() == [("1", "2"), ("3", None)]
+
+
 @pytest.mark.parametrize("content", ["key\n1\n", "value\n1\n", "1,2\nkey,value\n"])
 def test_one_file_without_a_needed_header_fails_the_read(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("key,value\n1,2\n")
