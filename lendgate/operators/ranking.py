@@ -42,7 +42,7 @@ def with_descending_rank(rows: DataFrame, group: str, value: str, name: str) ->
     Equal values are merged before they are sorted, so even a huge tie is one row to a task.
     """
     ties = _sliced_values(rows.groupBy(group, value).agg(*named(copies="count(*)")), value)
-    ranks = _with_positions(ties, group, order=f"{value} DESC", slice_order="slice DESC")
+    ranks = with_positions(ties, group, order=f"{value} DESC", slice_order="slice DESC")
     ranks = ranks.selectExpr(group, value, f"rows_before + 1 AS {name}")
     return lookup(rows, ranks, [group, value], nulls_match=True)
 
@@ -61,7 +61,7 @@ def stratified_sample(
         f"shiftright(draw, {64 - SAMPLE_SLICE_BITS}) AS slice",
         "1L AS copies",
     )
-    placed = _with_positions(draws, *strata, order=f"draw, {key}", slice_order="slice")
+    placed = with_positions(draws, *strata, order=f"draw, {key}", slice_order="slice")
     drawn = placed.where(f"rows_before * {one_in} < group_size")
     return drawn.selectExpr(*rows.columns, "group_size AS stratum_size")
 
@@ -90,18 +90,7 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Sequence[Fraction]) ->
     return list(placed.selectExpr(*cuts).first())
 
 
-def _sliced_values(ties: DataFrame, value: str) -> DataFrame:
-    """Add ``slice``, which never falls as the value rises and divides the rows about evenly."""
-    slices = int(ties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    measured = ties.selectExpr("*", f"double({value}) AS measure")
-    shares = [index / slices for index in range(slices)]
-    cuts = measured.approxQuantile("measure", shares, 0.1 / slices) or [0.0]
-    splits = sorted({-math.inf, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol="measure", outputCol="slice").transform(measured)
-    return sliced.drop("measure")
-
-
-def _with_positions(rows: DataFrame, *group: str, order: str, slice_order: str) -> DataFrame:
+def with_positions(rows: DataFrame, *group: str, order: str, slice_order: str) -> DataFrame:
     """Add ``rows_before`` and ``group_size`` to rows that have a ``slice`` and ``copies``."""
     by_group = f"PARTITION BY {', '.join(group)}"
     slices = (
@@ -120,3 +109,14 @@ def _with_positions(rows: DataFrame, *group: str, order: str, slice_order: str)
     local = rows.selectExpr("*", f"{in_slice} - copies AS local_offset")
     placed = lookup(local, slices, [*group, "slice"], nulls_match=True)
     return placed.selectExpr("*", "slice_offset + local_offset AS rows_before")
+
+
+def _sliced_values(ties: DataFrame, value: str) -> DataFrame:
+    """Add ``slice``, which never falls as the value rises and divides the rows about evenly."""
+    slices = int(ties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    measured = ties.selectExpr("*", f"double({value}) AS measure")
+    shares = [index / slices for index in range(slices)]
+    cuts = measured.approxQuantile("measure", shares, 0.1 / slices) or [0.0]
+    splits = sorted({-math.inf, *cuts, math.inf})
+    sliced = Bucketizer(splits=splits, inputCol="measure", outputCol="slice").transform(measured)
+    return sliced.drop("measure")
