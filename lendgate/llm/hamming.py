@@ -28,7 +28,7 @@ def signed_votes(hashes: np.ndarray, weights: np.ndarray | None = None) -> np.nd
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
     if weights is None:
         return 2 * bits.sum(axis=0, dtype=np.int32) - len(hashes)
-    return 2 * (weights.astype(np.float64) @ bits).astype(np.int64) - weights.sum()
+    return 2 * np.einsum("t,tb->b", weights.astype(np.int32), bits) - weights.sum()
 
 
 def elected(votes: np.ndarray) -> int:

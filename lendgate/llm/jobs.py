@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgate.llm.bpe import Tokenizer, encode_and_decode
 from lendgate.llm.exact_dedup import exact_duplicates
 from lendgate.llm.hamming import hex_digits
+from lendgate.llm.html_extraction import extract_main_text, train_extractor
 from lendgate.llm.language import identify_languages, train_language_filters
+from lendgate.llm.licenses import scan_licenses
 from lendgate.llm.mixing import plan_mix
 from lendgate.llm.near_dedup import near_duplicates
+from lendgate.llm.page_labels import labelled_pages
+from lendgate.llm.pii import find_personal_data
+from lendgate.llm.pii_kinds import KINDS
 from lendgate.llm.repeats import remove_repeats
 from lendgate.llm.texts import ascii_lower
 from lendgate.sources.folders import Folder
@@ -38,6 +43,13 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, by a model that is trained on a sample of the pages."""
+    pages = (Folder(spark, folder) / "pages.parquet").read().select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_extractor(labelled_pages(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the smallest id that it reaches in steps of 4 bits or fewer."""
     return near_duplicates(read_documents(spark, folder)).selectExpr(
@@ -45,6 +57,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, the labels of those names, and those of all findings."""
+    return scan_licenses(read_documents(spark, folder).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.start) AS first_word",
+        "array_max(mentions.start) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the ``held_out`` ones."""
     documents = read_documents(spark, folder).selectExpr("doc_id", "text", "lang", f"{HELD_OUT} AS held_out")
@@ -80,3 +106,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's certain personal data, and a list of all its spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    kinds = [kind.name for kind in KINDS if kind.certain]
+    found = find_personal_data(read_documents(spark, folder))
+    return found.selectExpr("*", "filter(spans, span -> span.certain) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
