@@ -67,9 +67,10 @@ class LicenseScanner:
         self._sizes, self._first_notice = list(map(len, templates)), len(names)
         self._needed = [max(min(size, SHORT_NOTICE), min_coverage * size) for size in self._sizes]
         self._automaton = SuffixAutomaton(templates)
+        name_states = self._automaton.finals[: len(names)]
         self._names_ending = [
-            [number for number, stop in ends if number < len(names) and stop == self._sizes[number]]
-            for ends in self._automaton.ends
+            [number for number, final in enumerate(name_states) if final in self._automaton.suffixes(state)]
+            for state in range(len(self._automaton.ends))
         ]
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:

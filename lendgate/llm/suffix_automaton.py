@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import reduce
 
 ROOT = 0
 
@@ -11,23 +12,26 @@ class SuffixAutomaton:
     """A generalised suffix automaton (Blumer et al., 1985), linear in the size of the templates.
 
     Attributes:
+        finals: Per template, the state that all its words lead to.
         ends: Per state, where its runs of words end: the template's number and a count of words.
     """
 
     def __init__(self, templates: Sequence[Sequence[Hashable]]):
         self._moves: list[dict] = [{}]
         self._link, self._longest = [-1], [0]
-        for words in templates:
-            state = ROOT
-            for word in words:
-                state = self._extend(state, word)
+        self.finals = [reduce(self._extend, words, ROOT) for words in templates]
 
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self._moves]
         for number, words in enumerate(templates):
             for state, length in self.matching_statistics(words):
-                while state != ROOT:
-                    self.ends[state].append((number, length))
-                    state = self._link[state]
+                for suffix in self.suffixes(state):
+                    self.ends[suffix].append((number, length))
+
+    def suffixes(self, state: int) -> Iterator[int]:
+        """A state and those that stand for the shorter endings of its runs."""
+        while state != ROOT:
+            yield state
+            state = self._link[state]
 
     def matching_statistics(self, words: Iterable[Hashable]) -> Iterator[tuple[int, int]]:
         """After each word, the state and length of the longest run ending there that a template has."""
