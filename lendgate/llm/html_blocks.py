@@ -85,8 +85,8 @@ def read_blocks(html: str) -> tuple[str, list[Block]]:
     text. One line break is a blank and two in a row end the block.
     """
     reader = _BlockReader()
-    reader.feed(LONG_REFERENCE.sub(r"&#0\1", html))
-    reader.close()
+    # The blank flushes the last text. Closing the parser would turn a cut-off tag into text too.
+    reader.feed(LONG_REFERENCE.sub(r"&#0\1", html) + " ")
     reader.end_block()
     return " ".join(reader.title.split()), reader.blocks
 
@@ -128,6 +128,10 @@ class _BlockReader(HTMLParser):
             if element.is_link:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, where the base class raises on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):

@@ -85,6 +85,7 @@ class _Layout:
     def __init__(self, words: list[str], draws: Random):
         self._words, self._draws = words, draws
         self._style = draws.choice(("landmarks", "classes", "classes", "opaque"))
+        self._paragraph_tag = draws.choice(("p", "p", "p", "p", "div"))
 
     def page(self) -> tuple[str, str]:
         """The page and its main text."""
@@ -119,12 +120,13 @@ class _Layout:
             case 4:
                 return self._tagged(self._draws.choice(("blockquote", "pre", "div")), self._phrase(5, 50))
             case 5:
-                return self._tagged(self._draws.choice(("section", "div")), self._paragraph() + self._paragraph())
+                return self._tagged(self._draws.choice(("section", "div")), self._paragraph() * 2)
         return self._paragraph()
 
     def _paragraph(self) -> str:
         link = self._maybe(0.25, f' <a href="/">{self._phrase(1, 3)}</a> {self._phrase(3, 20)}')
-        return f"<p>{self._phrase(2, self._draws.choice((10, 60, 120)))}{link}{self._maybe(0.9, '.')}</p>"
+        text = self._phrase(1, self._draws.choice((10, 60, 120))) + link + self._maybe(0.9, ".")
+        return self._tagged(self._paragraph_tag, text)
 
     def _insert(self) -> str:
         """What interrupts an article. Without markup, only links or a form give it away."""
