@@ -7,10 +7,12 @@ therefore stays one pass deep, and a lost executor costs at most that pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lendgate.functions.expressions import named, rows_of
 from lendgate.operators.joins import lookup, stack
@@ -37,31 +39,35 @@ def connected_components(edges: DataFrame, work: Folder) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame, work: Folder) -> DataFrame:
     """``node``, its ``distance`` from the nearest source, and that ``source``, for reachable nodes.
 
-    Each pass lets a node learn from its neighbours, which alone would take as many passes as the
-    longest path has links. So a node also learns from the far end of a walk down each of its
-    chains, and those walks double in length with every pass. The number of passes is then the
-    logarithm of the longest chain plus the number of forks along a path.
+    In each pass the labels that have just improved are offered to their neighbours, and only
+    improvements are stored. That alone would take as many passes as the longest path has links. So
+    labels also travel over walks along the chains, which double in length with every pass. The
+    number of passes is then logarithmic in the length of chains and trees, plus one for each fork
+    that lies on a cycle.
 
     Args:
         sources: One row per starting ``node`` with its ``source``. At equal distance the
             smallest source wins.
     """
     spark = edges.sparkSession
-    walks, open_walks = _save_counting(_first_steps(edges), work / "walks", "onward IS NOT NULL")
-    longest_chain = open_walks
-    labels = sources.selectExpr("node", "0L AS distance", "source")
+    arcs = (work / "arcs").save(_both_ways(edges.where("node != neighbour")).distinct())
+    shortcuts = {"arcs": arcs.selectExpr("node", "neighbour AS far", "1L AS links")}
+    stored, longer_walks, newest = [work / "sources"], _ever_longer_walks(arcs, work), {}
+    frontier = stored[0].save(sources.selectExpr("node", "0L AS distance", "source"))
     for step in count():
-        relax = partial(_save_counting, _relaxed(labels, walks), work / f"labels-{step}", "improved")
-        # Walks on a ring never end, but they are of no use once they could span any chain.
-        if open_walks and 2**step <= longest_chain:
-            extend = partial(
-                _save_counting, _doubled(walks), work / f"walks-{step}", "onward IS NOT NULL"
-            )
-            (labels, improved), (walks, open_walks) = concurrently(spark, relax, extend)
-        else:
-            labels, improved = relax()
+        labels = spark.read.schema(frontier.schema).parquet(*(folder.path for folder in stored))
+        # A new walk hasn't carried any label yet, so it starts from the older ones too.
+        offers = [_offers(walks, labels) for walks in newest.values()]
+        offers.append(_offers(stack(shortcuts.values()), frontier))
+        shortcuts |= newest
+        stored.append(work / f"labels-{step}")
+        (frontier, improved), newest = concurrently(
+            spark,
+            partial(_save_counting, _improvements(stack(offers), labels), stored[-1], "true"),
+            partial(next, longer_walks, {}),
+        )
         if not improved:
-            return labels.select("node", "distance", "source")
+            return _best(labels)
 
 
 def _save_counting(rows: DataFrame, folder: Folder, condition: str) -> tuple[DataFrame, int]:
@@ -90,43 +96,77 @@ def _small_star(links: DataFrame) -> DataFrame:
     return relinked.groupBy("child", "parent").agg(*named(moved="bool_or(moved)"))
 
 
-def _first_steps(edges: DataFrame) -> DataFrame:
-    """A walk of one link in each direction of each edge.
+def _both_ways(edges: DataFrame) -> DataFrame:
+    directions = [{"node": "node", "neighbour": "neighbour"}, {"node": "neighbour", "neighbour": "node"}]
+    return edges.selectExpr(rows_of(directions))
+
+
+def _ever_longer_walks(arcs: DataFrame, work: Folder) -> Iterator[dict[int, DataFrame]]:
+    """The walks after each doubling, keyed by how often dead ends had been peeled off before.
+
+    Once all walks have reached the ends of their chains, the chains that lead nowhere are removed.
+    The forks that they hung on become parts of longer chains, and the doubling starts again.
+    """
+    is_open = "onward IS NOT NULL"
+    for peelings in count():
+        folder = work / f"walks-{peelings}"
+        walks, still_open = _save_counting(_first_steps(arcs), folder / "length-1", is_open)
+        longest_chain, length = still_open, 1
+        # Walks on a ring never end, but they are of no use once they could span any chain.
+        while still_open and length <= longest_chain:
+            length *= 2
+            walks, still_open = _save_counting(_doubled(walks), folder / f"length-{length}", is_open)
+            yield {peelings: walks.where("links > 1").select("node", "far", "links")}
+        ends = named(node="least(node, neighbour)", neighbour="greatest(node, neighbour)")
+        judged = walks.groupBy(*ends).agg(*named(dead_end="bool_or(dead_end)"))
+        edges, dead_ends = _save_counting(judged, folder / "edges", "dead_end")
+        if not dead_ends:
+            return
+        arcs = _both_ways(edges.where("NOT dead_end"))
+
+
+def _first_steps(arcs: DataFrame) -> DataFrame:
+    """A walk of one link along each arc.
 
     A walk leaves ``node`` by way of ``neighbour`` and stands on ``far`` after ``links`` links.
-    ``onward`` is where it can go next: null unless ``far`` has exactly one other neighbour.
+    ``onward`` is where it can go next: null unless ``far`` has exactly one other neighbour. With
+    none, it is at a ``dead_end``.
     """
-    directions = [{"node": "node", "neighbour": "neighbour"}, {"node": "neighbour", "neighbour": "node"}]
-    arcs = edges.where("node != neighbour").selectExpr(rows_of(directions)).distinct()
     chain_nodes = (
         arcs.groupBy("node")
         .agg(*named(degree="count(*)", one="min(neighbour)", other="max(neighbour)"))
-        .where("degree = 2")
+        .where("degree <= 2")
         .withColumnRenamed("node", "neighbour")
     )
     return lookup(arcs, chain_nodes, "neighbour").selectExpr(
-        "node", "neighbour", "neighbour AS far", "if(one = node, other, one) AS onward", "1L AS links"
+        *("node", "neighbour", "neighbour AS far", "1L AS links"),
+        "nullif(if(one = node, other, one), node) AS onward",
+        "degree <=> 1 AS dead_end",
     )
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
     """Continue each open walk with the walk that starts where it stands."""
     continuations = walks.selectExpr(
-        "node AS far", "neighbour AS onward", "struct(far, onward, links) AS rest"
+        "node AS far", "neighbour AS onward", "struct(far, links, onward, dead_end) AS rest"
     )
     extended = lookup(walks, continuations, ["far", "onward"], "inner").selectExpr(
-        "node", "neighbour", "rest.far", "rest.onward", "links + rest.links AS links"
+        "node", "neighbour", "rest.far", "links + rest.links AS links", "rest.onward", "rest.dead_end"
     )
     return extended.unionByName(walks.where("onward IS NULL"))
 
 
-def _relaxed(labels: DataFrame, walks: DataFrame) -> DataFrame:
-    """Each node's best label among its own and those at both ends of its walks."""
-    ends = [{"via": "neighbour", "cost": "1L"}, {"via": "far", "cost": "links"}]
-    known = labels.selectExpr("node AS via", "distance", "source")
-    offered = lookup(walks.selectExpr("node", rows_of(ends)), known, "via", "inner").selectExpr(
-        "node", "distance + cost AS distance", "source", "true AS improved"
-    )
-    held = labels.selectExpr("node", "distance", "source", "false AS improved")
-    best = stack([held, offered]).groupBy("node").agg(*named(best="min((distance, source, improved))"))
-    return best.select("node", "best.*")
+def _offers(walks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels at the far ends of walks, as seen from their starts."""
+    reached = walks.join(labels.withColumnRenamed("node", "far"), "far")
+    return reached.selectExpr("node", "distance + links AS distance", "source")
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(*named(best="min((distance, source))")).select("node", "best.*")
+
+
+def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node's best offer, unless it already has a label that is as good."""
+    held = labels.selectExpr("node AS holder", "(distance, source) AS held")
+    return _best(offers).join(held, F.expr("node = holder AND held <= (distance, source)"), "left_anti")

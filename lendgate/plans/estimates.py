@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendgate.functions.expressions import array_of, literal, named, translated
 from lendgate.operators.joins import stack
 from lendgate.operators.sales import monthly_totals
-from lendgate.sources.folders import output_folder
+from lendgate.sources.folders import materialize, output_folder
 from lendgate.sources.tables import Data, Tables
 
 # A quantile's rank is off by at most one part in this many.
@@ -105,8 +104,9 @@ def approx_dominant_keys(
         .count()
         .where(f"2 * count >= least({dominant_rows}, {EXPECTED_SIGHTINGS})")
     )
+    # Once they are stored Spark knows their size, and broadcasts them if it is small.
     return (
-        keys.join(F.broadcast(suspects.drop("count")), keys.columns)
+        keys.join(materialize(suspects.drop("count")), keys.columns)
         .groupBy(*keys.columns)
         .agg(*named(estimated_rows="count(*)", keyed_rows=keyed_rows))
         .where(f"estimated_rows >= {dominant_rows}")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lendgate import Database, build_session
+from lendgate.sources.folders import Folder
+from tests.comparison import physical_plan
 from tests.made_up import awkward_tables, nearly_empty_tables, write_tables
 
 
@@ -48,6 +50,20 @@ def database(spark) -> Database:
     return Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[tuple[str, str]]:
+    """The folder and the final physical plan of every table that is stored during a test."""
+    plans, write = [], Folder.write
+
+    def recording_write(folder: Folder, rows, **options) -> None:
+        write(folder, rows, **options)
+        rows.toArrow()
+        plans.append((folder.path, physical_plan(rows)))
+
+    monkeypatch.setattr(Folder, "write", recording_write)
+    return plans
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

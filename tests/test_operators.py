@@ -130,3 +130,19 @@ def test_distances_need_few_passes_on_long_chains(spark, edges, tmp_path):
     expected = [(node, *label) for node, label in breadth_first(edges, sources).items()]
     assert_same_rows(found.collect(), expected)
     assert len(list(Path(tmp_path).glob("labels-*"))) <= 12
+
+
+@pytest.mark.parametrize("spur_links", [1, 3])
+def test_distances_need_few_passes_on_a_chain_with_a_spur_on_every_node(spark, tmp_path, spur_links):
+    edges = [(node, node + 1) for node in range(1000)]
+    edges += [(node + 2000 * n, node + 2000 * (n + 1)) for node in range(1001) for n in range(spur_links)]
+    sources = {2000: 2, 2900: 1}
+    found = nearest_sources(
+        stored(spark, edges, "node int, neighbour int"),
+        stored(spark, list(sources.items()), "node int, source int"),
+        Folder(spark, str(tmp_path)),
+    )
+    expected = [(node, *label) for node, label in breadth_first(edges, sources).items()]
+    assert_same_rows(found.collect(), expected)
+    assert len(list(tmp_path.glob("labels-*"))) <= 16
+    assert spark.read.parquet(*map(str, tmp_path.glob("labels-*"))).count() < 1.5 * len(expected)

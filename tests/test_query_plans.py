@@ -9,7 +9,16 @@ from lendgate.operators import bureau
 from lendgate.operators.features import dated_features, decision_features, full_features
 from lendgate.operators.offers import with_audit_flags
 from lendgate.operators.ranking import with_repeat_flag
-from lendgate.plans import data_quality, offer_book, policy_analysis, portfolio, sales_reports, topups
+from lendgate.plans import (
+    data_quality,
+    estimates,
+    exclusions,
+    offer_book,
+    policy_analysis,
+    portfolio,
+    sales_reports,
+    topups,
+)
 from tests.comparison import physical_plan
 from tests.made_up import DUMP_DATES
 
@@ -67,6 +76,34 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, sample_data, s
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize(
+    ("job", "steps"),
+    [
+        (exclusions.linked_agent_groups, {"edges", "stars-0"}),
+        (exclusions.exclusion_link_distance, {"holders", "labels-0", "length-1"}),
+    ],
+)
+def test_a_hub_with_a_third_of_the_agents_is_split(spark, settings, written_plans, sample_data, job, steps):
+    # A partition is split along the tasks that wrote it, so stored steps must stay in several files.
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    agents = spark.range(4000, 34_000, numPartitions=8).selectExpr(
+        "id AS user_key",
+        *(f"'' AS {name}" for name in ("branch_name", "branch_code")),
+        "if(id % 3 = 0, '9000000000', NULL) AS user_mob",
+        "TIMESTAMP_NTZ '2022-01-01' AS approved_on",
+        "string(id DIV 3) AS urn",
+    )
+    listed = spark.sql("SELECT '2000' AS urn")
+    assert job(spark, Tables(spark, sample_data, agents=agents, dls_list=listed)).count() > 29_990
+    assert steps <= {path.rpartition("/")[2] for path, plan in written_plans if "skew=true" in plan}
+
+
+def test_suspected_keys_are_broadcast_only_if_spark_finds_them_small(spark, settings, sample_data):
+    assert "Broadcast" in physical_plan(estimates.approx_dominant_keys(spark, sample_data))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10"})
+    assert "Broadcast" not in physical_plan(estimates.approx_dominant_keys(spark, sample_data))
+
+
 def test_hot_applicants_are_summed_before_the_shuffle(spark, sample_data):
     plan = physical_plan(bureau.applicant_totals(Tables(spark, sample_data)["bureau_extract"]))
     assert "partial_sum" in plan and "remarks" not in plan
