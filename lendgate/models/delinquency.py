@@ -19,10 +19,9 @@ from lendgate.session import concurrently
 from lendgate.sources.folders import Folder, output_folder, scratch_table
 from lendgate.sources.tables import Data, Tables
 
-# How far ahead an outcome looks, how far back the features look, and the span of the examples.
+# How far ahead an outcome looks, and how far back the features look.
 HORIZON = timedelta(days=92)
 MEMORY = timedelta(days=62)
-TRAINING_SPAN = timedelta(days=92)
 
 RECENTLY = f"OVER (PARTITION BY urn ORDER BY unix_date(snapshot_date) RANGE {MEMORY.days} PRECEDING)"
 SOON = f"""OVER (PARTITION BY urn ORDER BY unix_date(snapshot_date)
@@ -52,14 +51,13 @@ def delinquency_risk_score(
 ) -> DataFrame:
     """Score the borrowers who have a live loan and aren't yet bad, today and on a past test date.
 
-    Each date gets its own model, trained only on outcomes that were complete by then, so the test
+    Each date gets its own model, trained on all outcomes that were complete by then, so the test
     rows and their ``went_bad`` show what to expect of today's scores. Writes the models to
     ``risk_models/<date>``, scores with those saved copies and writes ``risk_scores``.
     """
     out = output_folder(spark, out_dir)
     dates = sorted({test_date, as_of})
-    first_needed = dates[0] - HORIZON - TRAINING_SPAN - MEMORY
-    with scratch_table(borrower_panel(Tables.of(spark, data), first_needed)) as panel:
+    with scratch_table(borrower_panel(Tables.of(spark, data))) as panel:
         scored = concurrently(
             spark, *(partial(_scores, panel, day, out / f"risk_models/{day}") for day in dates)
         )
@@ -72,14 +70,10 @@ def delinquency_risk_score(
         return (out / "risk_scores").save(scores)
 
 
-def borrower_panel(tables: Tables, since: date) -> DataFrame:
+def borrower_panel(tables: Tables) -> DataFrame:
     """The features, and ``went_bad``, of each borrower in good standing on each dump date."""
     sanctions = tables["loan_history"].select("loan_id", "disbursed_date", "sanctioned_amount")
-    accounts = (
-        tables["loan_snapshots"]
-        .where(f"urn IS NOT NULL AND snapshot_date >= {literal(since)}")
-        .join(sanctions, "loan_id", "left")
-    )
+    accounts = tables["loan_snapshots"].where("urn IS NOT NULL").join(sanctions, "loan_id", "left")
     unpaid = ratio("outstanding", "sanctioned_amount")
     customers = accounts.groupBy("urn", "snapshot_date").agg(
         *named(
@@ -106,8 +100,7 @@ def borrower_panel(tables: Tables, since: date) -> DataFrame:
 
 
 def _scores(panel: DataFrame, day: date, model_folder: Folder) -> DataFrame:
-    newest = day - HORIZON
-    known = f"snapshot_date BETWEEN {literal(newest - TRAINING_SPAN)} AND {literal(newest)}"
-    model = fit_classifier(panel.where(known), list(FEATURES), "went_bad")
+    complete = panel.where(f"snapshot_date <= {literal(day - HORIZON)}")
+    model = fit_classifier(complete, list(FEATURES), "went_bad")
     model.write().overwrite().save(model_folder.path)
     return with_chances(on_dates(panel, [day]), PipelineModel.load(model_folder.path))

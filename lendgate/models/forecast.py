@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.dates import calendar_months
-from lendgate.functions.expressions import literal, named, rows_of
+from lendgate.functions.expressions import literal, named
 from lendgate.models.fitting import feature_values, fit_regression
-from lendgate.operators.sales import gtv_column, period_totals
-from lendgate.periods import Period, trailing_periods
+from lendgate.operators.sales import monthly_totals
+from lendgate.periods import trailing_periods
 from lendgate.policy import AS_OF
 from lendgate.session import concurrently
 from lendgate.sources.folders import materialize
 from lendgate.sources.tables import Data, Tables
 
-TRAINING_MONTHS = 3
 REWEIGHTINGS = 2
 
 
@@ -43,11 +40,10 @@ SCALE = "(abs(half_year_average) + 1000)"
 def gtv_forecast(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Forecast each seller's total for the as-of month and, as a test, for the month before.
 
-    Each month gets its own model, which like its inputs sees only rows labelled before that month.
+    Each month gets its own model, which learns from all earlier months and sees no later row.
     """
-    months = trailing_periods(as_of, 2 + TRAINING_MONTHS)
-    targets = [period.start for period in months[:2]]
-    panel = materialize(seller_panel(Tables.of(spark, data)["agent_sales"], months))
+    targets = [period.start for period in trailing_periods(as_of, 2)]
+    panel = materialize(seller_panel(Tables.of(spark, data)["agent_sales"], max(targets)))
     forecasts = concurrently(spark, *(partial(_fit_forecast, panel, month) for month in targets))
     by_month = " ".join(
         f"WHEN {literal(month)} THEN {forecast}" for month, forecast in zip(targets, forecasts)
@@ -58,21 +54,21 @@ def gtv_forecast(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFr
     )
 
 
-def seller_panel(sales: DataFrame, targets: Sequence[Period]) -> DataFrame:
-    """Features and outcome for each ``target_month`` and each seller who sold before it."""
-    histories = [trailing_periods(target.end, LONGEST_LAG + 1) for target in targets]
-    per_target = rows_of(
-        {
-            "target_month": literal(history[0].start),
-            **{f"ago_{back}": gtv_column(period) for back, period in enumerate(history)},
-        }
-        for history in histories
-    )
+def seller_panel(sales: DataFrame, last_month: date) -> DataFrame:
+    """Features and outcome for each seller and each ``target_month`` after their first, up to the last."""
+    totals = named(first_month="min(sales_month)", totals="map_from_entries(collect_list((sales_month, gtv)))")
+    ages = f"explode(sequence(1, {calendar_months('first_month', literal(last_month))})) AS age"
+    history = {
+        f"ago_{back}": f"coalesce(totals[add_months(first_month, age - {back})], 0)"
+        for back in range(LONGEST_LAG + 1)
+    }
     return (
-        period_totals(sales, chain(*histories))
-        .selectExpr("user_key", "first_month", per_target)
-        .select("*", *named(age=calendar_months("first_month", "target_month")))
-        .where("age > 0")
+        monthly_totals(sales)
+        .groupBy("user_key")
+        .agg(*totals)
+        .where(f"first_month < {literal(last_month)}")
+        .selectExpr("*", ages)
+        .select("user_key", "age", *named(target_month="add_months(first_month, age)", **history))
         .select(
             *("target_month", "user_key"),
             *named(previous_gtv="ago_1", actual_gtv="ago_0"),
@@ -87,10 +83,7 @@ def _fit_forecast(panel: DataFrame, month: date) -> str:
     Sales have a heavy tail, so the fit aims at the least absolute error: least squares, repeated
     with each example weighted by the inverse of its last error.
     """
-    target = literal(month)
-    examples = panel.where(
-        f"target_month < {target} AND target_month >= add_months({target}, {-TRAINING_MONTHS})"
-    )
+    examples = panel.where(f"target_month < {literal(month)}")
     fit = partial(fit_regression, examples, list(FEATURES), "actual_gtv", intercept=False)
     forecast = fit(weight=f"1 / {SCALE}")
     if forecast is None:

@@ -5,28 +5,38 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY
-from lendgate.functions.expressions import all_of, first_match, literal, named
+from lendgate.functions.expressions import all_of, array_of, literal, named
 from lendgate.models.fitting import feature_values, fit_regression, log_size
-from lendgate.operators import bureau
-from lendgate.operators.customers import Facts
-from lendgate.operators.features import decision_features
+from lendgate.operators import bureau, loans
+from lendgate.operators.cohort import is_in_cohort
+from lendgate.operators.customers import Facts, with_facts
+from lendgate.operators.exclusions import list_entries, list_facts
+from lendgate.operators.features import DECISION_TABLES, require_inputs
+from lendgate.operators.joins import lookup
+from lendgate.operators.offers import STANDARD_MINIMUM
 from lendgate.operators.rules import bureau_rules, eligibility_rules
-from lendgate.operators.sales import in_window, monthly_totals
+from lendgate.operators.sales import in_window, monthly_totals, with_window_gtv
 from lendgate.periods import trailing_periods
 from lendgate.policy import BureauPolicy, EligibilityPolicy
-from lendgate.sources.folders import materialize
+from lendgate.session import concurrently
+from lendgate.sources.folders import materialize, output_folder
+from lendgate.sources.schemas import SCHEMAS
 from lendgate.sources.tables import Data, Tables
 
-# How many months show how often an agent sells.
+# How many months show how much and how often an agent usually sells.
 HABIT_MONTHS = 12
 
 FEATURES = {
     "sales_size": log_size("gtv_avg"),
+    "is_selling": "gtv_avg > 0",
+    "usual_sales_size": log_size("gtv_per_month"),
     "sales_frequency": log_size("sales_per_month"),
+    "has_sold": "gtv_per_month > 0",
     "instalment_size": log_size("installment"),
     "debt_size": log_size("outstanding"),
     "has_borrowed": "min_emi_paid IS NOT NULL",
@@ -34,25 +44,34 @@ FEATURES = {
     "worst_days": log_size("max_overdue_days"),
 }
 
+IS_SOUND = f"""urn RLIKE {literal(r"^[0-9]+\z")}
+    AND min_amount_approved > 0 AND max_amount_approved >= min_amount_approved"""
+
+# Any limit up to this fits the money type once it is rounded.
+LARGEST_LIMIT = 1e15
+
 
 @dataclass(frozen=True)
 class LimitPolicy:
-    """The bounds within which a learned limit must stay.
+    """How predictions become limits.
 
     Attributes:
-        smallest: The least credit that is offered.
-        largest: The most credit that is offered.
-        step: Limits are multiples of this.
-        max_burden: The share of monthly sales that all instalments together may take.
-        tenure_months: The months over which the new credit is taken to be repaid.
+        minimum: The least that can be drawn, unless the limit is smaller. It is also the limit
+            when there is no approval to learn from.
+        folds: The customers are divided into this many parts, each predicted from the others.
+        max_burden: If given, the share of monthly sales that all instalments together may take.
+        tenure_months: The months over which the new credit is then taken to be repaid.
     """
 
-    smallest: int = 5_000
-    largest: int = 100_000
-    step: int = 500
-    max_burden: Decimal = Decimal("0.5")
+    minimum: int = STANDARD_MINIMUM
+    folds: int = 5
+    max_burden: Decimal | None = None
     tenure_months: int = 6
 
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("held-out predictions need at least two folds")
+
 
 def credit_limit_model(
     spark: SparkSession,
@@ -60,70 +79,84 @@ def credit_limit_model(
     policy: EligibilityPolicy = EligibilityPolicy(),
     bureau_policy: BureauPolicy = BureauPolicy(),
     limits: LimitPolicy = LimitPolicy(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Set a maximum and a minimum amount for each agent who is eligible and passes the bureau.
 
-    ``learned_limit`` is what the credit team has approved for agents with like sales, debts and
-    repayment. ``affordable_limit`` is what fits beside the agent's present instalments. The
-    maximum is the lesser of the two within the policy's bounds, and ``limited_by`` says which
-    applied. The minimum is the share of it that the team usually sets. An agent who can't afford
-    the smallest credit is left at that size and marked ``needs_review``. ``manual_limit`` shows
-    the team's own figure where there is one.
+    ``predicted_max`` is what the credit team has approved for agents with like sales, debts and
+    repayment. Every agent with a sound approval, ``given_max``, is an example, ``cleared`` or not,
+    and has a row. No prediction has seen an approval of its own urn, so the two can be compared.
+
+    Writes the cleared agents' limits to ``approval_sheet``, ready to be published. A limit that an
+    agent can't afford under ``max_burden`` goes to ``limits_for_review`` instead.
     """
-    tables = Tables.of(spark, data)
-    agents = decision_features(tables, policy, _approval_facts(tables["approvals"]))
-    habits = _selling_habits(tables["agent_sales"], policy.as_of)
-    cleared = all_of([*eligibility_rules(policy).values(), *bureau_rules(bureau_policy).values()])
-    shown = ["user_key", "urn", "branch_code", "gtv_avg", "installment", "manual_limit"]
-    known = materialize(
-        bureau.matched(agents, bureau.applicant_totals(tables["bureau_extract"]))
-        .where("gtv_ok = 'Yes'")
-        .join(habits, "user_key", "left")
-        .select(*shown, "minimum_share", *named(cleared=cleared), *feature_values(FEATURES))
+    agents = materialize(_cleared_or_approved(Tables.of(spark, data), policy, bureau_policy))
+    fold = f"int(pmod(xxhash64(urn), {limits.folds}))"
+    others = (agents.where(f"given_max IS NOT NULL AND {fold} != {n}") for n in range(limits.folds))
+    predictions = concurrently(spark, *(partial(_fit_limit, examples, limits) for examples in others))
+    decided = agents.select(
+        "*",
+        *named(
+            row_no="user_key",
+            predicted_max=f"{array_of(predictions)}[{fold}]",
+            max_amount_approved=f"if(cleared, cast(bround(predicted_max) AS {MONEY}), NULL)",
+            min_amount_approved=f"if(cleared, least(max_amount_approved, {limits.minimum}), NULL)",
+        ),
+    )
+    out, affordable, sheet = output_folder(spark, out_dir), _is_affordable(limits), SCHEMAS["approvals"]
+    concurrently(
+        spark,
+        lambda: (out / "approval_sheet").write(decided.where(f"cleared AND {affordable}").select(*sheet)),
+        lambda: (out / "limits_for_review").write(decided.where(f"NOT {affordable}").select(*sheet)),
+    )
+    return decided.select(
+        *("user_key", "urn", "branch_code", "cleared", "given_max", "predicted_max"),
+        *("max_amount_approved", "min_amount_approved"),
     )
 
-    examples = known.where("manual_limit IS NOT NULL")
-    (minimum_share,) = examples.selectExpr("percentile_approx(minimum_share, 0.5)").first()
-    if minimum_share is None:
-        learned, minimum_share = literal(float(limits.smallest)), 1.0
-    else:
-        learned = f"exp({fit_regression(examples, list(FEATURES), 'ln(manual_limit)')})"
-    return known.where("cleared").select(*shown, *_limit_columns(learned, minimum_share, limits))
-
-
-def _limit_columns(learned: str, minimum_share: float, limits: LimitPolicy) -> list[Column]:
-    def bounded(amount: str) -> str:
-        stepped = f"floor(least({amount}, {limits.largest}) / {limits.step}) * {limits.step}"
-        return f"cast(greatest({stepped}, {limits.smallest}) AS {MONEY})"
-
-    headroom = f"gtv_avg * {literal(limits.max_burden)} - greatest(installment, 0)"
-    binding = {
-        "ceiling": f"least(learned_limit, affordable_limit) > {limits.largest}",
-        "affordability": "affordable_limit < learned_limit",
-    }
-    return named(
-        learned_limit=learned,
-        affordable_limit=f"greatest({headroom}, 0) * {limits.tenure_months}",
-        max_amount_approved=bounded("least(learned_limit, affordable_limit)"),
-        min_amount_approved=bounded(f"max_amount_approved * {literal(minimum_share)}"),
-        limited_by=first_match(binding, otherwise="model"),
-        needs_review=f"affordable_limit < {limits.smallest}",
+
+def _cleared_or_approved(tables: Tables, policy: EligibilityPolicy, bureau_policy: BureauPolicy) -> DataFrame:
+    require_inputs(tables, (*DECISION_TABLES, "bureau_extract", "approvals"), policy.periods)
+    debts = bureau.truncated(bureau.applicant_totals(tables["bureau_extract"]))
+    rules = [is_in_cohort(policy), *eligibility_rules(policy).values(), *bureau_rules(bureau_policy).values()]
+    return (
+        tables["agents"]
+        .selectExpr("*", "date(approved_on) AS onboard_date", "user_mob AS applicant_id")
+        .transform(with_window_gtv, tables["agent_sales"], policy)
+        .join(_selling_habits(tables["agent_sales"], policy.as_of), "user_key", "left")
+        .transform(
+            with_facts,
+            loans.snapshot_facts(tables["loan_snapshots"], policy.periods),
+            list_facts(list_entries(tables)),
+            Facts(tables["approvals"].where(IS_SOUND), {"given_max": "max_by(max_amount_approved, row_no)"}),
+        )
+        .transform(lookup, debts, "applicant_id")
+        .select(
+            *("user_key", "urn", "branch_code", "gtv_avg", "installment", "given_max"),
+            *named(cleared=f"{all_of(rules)} IS TRUE"),
+            *feature_values(FEATURES),
+        )
+        .where("cleared OR given_max IS NOT NULL")
     )
 
 
 def _selling_habits(sales: DataFrame, as_of: date) -> DataFrame:
-    """``sales_per_month``: a seller's average number of sales in the months in which they sold."""
+    """A seller's average number and value of sales in the months in which they sold."""
     months = monthly_totals(in_window(sales, trailing_periods(as_of, HABIT_MONTHS)))
-    return months.groupBy("user_key").agg(*named(sales_per_month="avg(sale_rows)"))
-
-
-def _approval_facts(approvals: DataFrame) -> Facts:
-    """Each customer's last sound approval: its maximum, and its minimum as a share of that."""
-    sound = approvals.where("min_amount_approved > 0 AND max_amount_approved >= min_amount_approved")
-    return Facts(
-        sound.select("urn", "row_no", "max_amount_approved", "min_amount_approved"),
-        measures={
-            "manual_limit": "max_by(max_amount_approved, row_no)",
-            "minimum_share": "max_by(double(min_amount_approved / max_amount_approved), row_no)",
-        },
-    )
+    return months.groupBy("user_key").agg(*named(sales_per_month="avg(sale_rows)", gtv_per_month="avg(gtv)"))
+
+
+def _fit_limit(examples: DataFrame, limits: LimitPolicy) -> str:
+    """An expression for the limit, which never leaves the range of the examples."""
+    lowest, highest = examples.selectExpr("double(min(given_max))", "double(max(given_max))").first()
+    if lowest is None:
+        return literal(float(limits.minimum))
+    fitted = f"exp({fit_regression(examples, list(FEATURES), 'ln(given_max)')})"
+    return f"greatest(least(greatest({fitted}, {literal(lowest)}), {literal(min(highest, LARGEST_LIMIT))}), 1)"
+
+
+def _is_affordable(limits: LimitPolicy) -> str:
+    if limits.max_burden is None:
+        return "true"
+    instalments = f"greatest(installment, 0) + max_amount_approved / {limits.tenure_months}"
+    return f"({instalments} <= gtv_avg * {literal(limits.max_burden)})"

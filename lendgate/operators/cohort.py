@@ -11,17 +11,23 @@ from lendgate.functions.expressions import all_of, columns, literal, yes_no
 from lendgate.policy import EligibilityPolicy, tenure_days
 
 
-def in_cohort(agents: DataFrame, policy: EligibilityPolicy) -> DataFrame:
-    """The master rows of real agents who joined between the programme's start and the as-of date.
+def is_in_cohort(policy: EligibilityPolicy) -> str:
+    """Whether a master row is a real agent who joined between the programme's start and the as-of date.
 
     The conditions compare bare columns, so a database can evaluate them at the source.
     """
-    conditions = [
-        f"user_key >= {literal(policy.min_user_key)}",
-        from_day("approved_on", policy.onboarded_from),
-        through_day("approved_on", policy.as_of),
-    ]
-    return agents.where(all_of(conditions))
+    return all_of(
+        [
+            f"user_key >= {literal(policy.min_user_key)}",
+            from_day("approved_on", policy.onboarded_from),
+            through_day("approved_on", policy.as_of),
+        ]
+    )
+
+
+def in_cohort(agents: DataFrame, policy: EligibilityPolicy) -> DataFrame:
+    """The master rows of the cohort."""
+    return agents.where(is_in_cohort(policy))
 
 
 def profiles(agents: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from lendgate.plans.eligibility_history_sql import POLICY_BACKTEST
 from lendgate.plans.publication import preapproved_offers
 from lendgate.plans.shared_sql import ELIGIBLE, MONTHLY_SALES, PASSING_NUMBERS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.made_up import agent, bureau_line, sale, tables
 
 TEST_DATE, TEST_MONTH = date(2023, 6, 30), date(2023, 9, 1)
 
@@ -41,6 +42,16 @@ FROM (SELECT *, unnest([DATE '2023-09-01', DATE '2023-10-01']) AS target_month F
 GROUP BY target_month, user_key HAVING min(sales_month) < target_month
 """
 
+CLEARED_OR_APPROVED = f"""
+SELECT user_key, urn, branch_code,
+       user_key IN (SELECT user_key FROM {ELIGIBLE} WHERE user_mob IN {PASSING_NUMBERS}) AS cleared, given_max
+FROM agents LEFT JOIN (
+    SELECT urn, arg_max(max_amount_approved, row_no) AS given_max FROM approvals
+    WHERE regexp_full_match(urn, '[0-9]+') AND min_amount_approved BETWEEN 0.01 AND max_amount_approved
+    GROUP BY urn) USING (urn)
+WHERE cleared OR given_max IS NOT NULL
+"""
+
 SEGMENTED_SELLERS = """
 SELECT user_key, count(*) AS sale_rows, sum(amount) AS gtv,
        (DATE '2023-10-24' - max(sold_at)::DATE)::INT AS idle_days
@@ -157,39 +168,70 @@ def test_five_segments_explain_most_of_the_variance(spark, request, data_set):
 
 
 def test_limits_recover_a_hidden_rule_for_agents_without_an_approval(spark, sample_data):
-    rule = "300 * sqrt(window_gtv / 3)"
-    decided = run_sql(f"SELECT user_key, urn, {rule} FROM {ELIGIBLE} WHERE user_key % 2 = 0", sample_data)
-    sheet = spark.createDataFrame(decided.fetchall(), "row_no long, urn string, max_amount_approved double")
-    approvals = sheet.selectExpr("*", "'' AS branch_code", "max_amount_approved / 4 AS min_amount_approved")
+    ruled = run_sql(f"SELECT user_key, urn, 300 * sqrt(window_gtv / 3) FROM {ELIGIBLE}", sample_data).fetchall()
+    sheet = spark.createDataFrame(ruled, "row_no long, urn string, max_amount_approved double")
+    approvals = sheet.where("row_no % 2 = 0").selectExpr("*", "'' AS branch_code", "1 AS min_amount_approved")
 
-    limits = credit_limit_model(spark, Tables(spark, sample_data, approvals=approvals)).toPandas()
-    held_out = limits[limits.manual_limit.isna()]
+    rule = {user_key: limit for user_key, _, limit in ruled}
+    limits = credit_limit_model(spark, Tables(spark, sample_data, approvals=approvals))
+    held_out = limits.where("given_max IS NULL").collect()
     assert len(held_out) >= 50
-    assert (held_out.learned_limit / (300 * np.sqrt(held_out.gtv_avg)) - 1).abs().mean() < 0.05
-    minimum_shares = (held_out.min_amount_approved / held_out.max_amount_approved).astype(float)
-    assert minimum_shares.between(0.23, 0.26).all()
-
-
-def test_limits_beat_a_flat_limit_on_held_out_approvals_and_can_be_published(spark, large_data):
-    approvals = Tables(spark, large_data)["approvals"]
-    limits = credit_limit_model(spark, Tables(spark, large_data, approvals=approvals.where("hash(urn) < 0")))
-    hidden = approvals.where("hash(urn) >= 0 AND max_amount_approved >= min_amount_approved")
-    pairs = limits.select("urn", "learned_limit").join(hidden, "urn").toPandas()
-    actual = pairs.max_amount_approved.astype(float)
-    assert len(pairs) >= 300
-    assert (pairs.learned_limit - actual).abs().mean() < (actual.median() - actual).abs().mean()
-    assert preapproved_offers(spark, Tables(spark, approvals=limits)).count() == limits.count()
-
-
-def test_limits_go_to_cleared_agents_and_respect_the_bounds(spark, awkward_data):
-    bounds = LimitPolicy(largest=20_000, max_burden=Decimal("0.02"))
-    limits = credit_limit_model(spark, awkward_data, limits=bounds)
-    cleared = f"SELECT user_key FROM {ELIGIBLE} WHERE user_mob IN {PASSING_NUMBERS}"
-    assert_matches_sql(limits.select("user_key"), cleared, awkward_data)
-    for row in limits.collect():
-        assert bounds.smallest <= row.min_amount_approved <= row.max_amount_approved <= bounds.largest
-        assert row.max_amount_approved % bounds.step == 0
-        assert row.needs_review == (row.max_amount_approved > row.affordable_limit)
+    assert np.mean([abs(row.predicted_max / rule[row.user_key] - 1) for row in held_out]) < 0.05
+
+
+@pytest.mark.parametrize(("data_set", "bar"), [("sample_data", 0.97), ("large_data", 0.92)])
+def test_held_out_limits_beat_a_flat_limit_and_can_be_published(spark, request, tmp_path, data_set, bar):
+    limits = credit_limit_model(spark, request.getfixturevalue(data_set), out_dir=str(tmp_path))
+    unexplained = "avg(pow(ln(predicted_max / given_max), 2)) / var_pop(ln(given_max))"
+    assert limits.selectExpr(unexplained).first()[0] <= bar
+    published = preapproved_offers(spark, Tables(spark, approvals=f"{tmp_path}/approval_sheet"))
+    shown = ("urn", "branch_code", "max_amount_approved", "min_amount_approved")
+    assert_same_rows(published.select(*shown).collect(), limits.where("cleared").select(*shown).collect())
+
+
+def test_limits_go_to_cleared_agents_and_never_draw_on_their_own_approval(spark, awkward_data):
+    limits = credit_limit_model(spark, awkward_data)
+    assert_matches_sql(limits.select(limits.columns[:5]), CLEARED_OR_APPROVED, awkward_data)
+    for row in (rows := limits.collect()):
+        amounts = (round(row.predicted_max), min(round(row.predicted_max), 15_000))
+        assert row.predicted_max >= 1 and row[-2:] == (amounts if row.cleared else (None, None))
+
+    rejected = next(row for row in rows if row.given_max and not row.cleared)
+    raised = f"if(urn = '{rejected.urn}', 3 * max_amount_approved, max_amount_approved)"
+    other = credit_limit_model(spark, altered(spark, awkward_data, "approvals", max_amount_approved=raised))
+    before, after = (dict(each.select("user_key", "predicted_max").collect()) for each in (limits, other))
+    assert after[rejected.user_key] == pytest.approx(before[rejected.user_key])
+    assert after != pytest.approx(before)
+
+
+def test_a_limit_that_an_agent_cannot_afford_is_held_back(spark, tmp_path):
+    data = tables(
+        spark,
+        agents=[agent(4000), agent(4001)],
+        agent_sales=[sale(4000), sale(4001)],
+        bureau_extract=[bureau_line(f"000000400{n}", installment=f"1000{n}") for n in (0, 1)],
+    )
+    credit_limit_model(spark, data, limits=LimitPolicy(max_burden=Decimal("0.5")), out_dir=str(tmp_path))
+    for sheet, urn in (("approval_sheet", "4000"), ("limits_for_review", "4001")):
+        assert [row.urn for row in spark.read.parquet(f"{tmp_path}/{sheet}").collect()] == [urn]
+
+
+def test_the_oldest_dumps_shape_todays_risk_scores(spark, sample_data):
+    ruin = "if(snapshot_date = '2022-12-31' AND loan_id % 2 = 0, 99, overdue_days)"
+    before, after = (
+        delinquency_risk_score(spark, data).where("went_bad IS NULL").selectExpr("avg(risk_score)").first()[0]
+        for data in (sample_data, altered(spark, sample_data, "loan_snapshots", overdue_days=ruin))
+    )
+    assert after > 1.2 * before
+
+
+def test_the_oldest_sales_shape_the_forecast(spark, sample_data):
+    boom = "if(month_label = 'Sep-22', 50 * least(amount, 99999), amount)"
+    before, after = (
+        gtv_forecast(spark, data).selectExpr("avg(forecast_gtv)").first()[0]
+        for data in (sample_data, altered(spark, sample_data, "agent_sales", amount=boom))
+    )
+    assert after != pytest.approx(before, rel=0.01)
 
 
 def test_inferred_bad_rates_follow_the_outcomes_that_were_seen(spark, large_data):
