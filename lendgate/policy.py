@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -102,8 +103,9 @@ class OfferTerms:
 
     @property
     def batch_name(self) -> str:
-        """The run time in a form that is safe in folder names."""
-        return f"{self.run_time:%Y%m%dT%H%M%S}"
+        """The run time and a digest of all terms, in a form that is safe in folder names."""
+        terms = [str(self.offer_date), self.product, self.yearly_rate, self.risk_score]
+        return f"{self.run_time:%Y%m%dT%H%M%S}-{hashlib.sha256(repr(terms).encode()).hexdigest()[:16]}"
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,18 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendgate.operators.joins import stack
 
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
+# What a query holds in place of its share's number, from 0, and of the number of shares.
+PART, PARTS = "{part}", "{parts}"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -26,21 +33,36 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def table(self, spark: SparkSession, name: str, split_on: str | None = None) -> DataFrame:
+    def table(
+        self, spark: SparkSession, name: str, split_on: str | None = None, uneven: bool = False
+    ) -> DataFrame:
         """A table. Later filters and column choices are sent to the database.
 
         Args:
             split_on: A numeric or date column whose range is divided among the connections.
                 Without it one task reads the table, which only suits small ones.
+            uneven: The column is a number whose values crowd together, such as an amount. The
+                database then counts them first, and each range gets about as many rows.
         """
         options = self._options(name)
+        if split_on is not None and uneven:
+            ranges = self._equal_ranges(spark, name, split_on)
+            return spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
         if split_on is not None:
             options |= self._split_options(spark, name, split_on)
         return spark.read.format("jdbc").options(**options).load()
 
     def query(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
-        """The result of a query in the database's own dialect, read like a table."""
-        return self.table(spark, f"({sql}) query_result", split_on)
+        """The result of a query in the database's own dialect.
+
+        ``split_on`` has every connection run the query and keep a range of its result, which suits
+        only queries that filter. One that groups should pick its share of the groups itself, as in
+        ``WHERE MOD(customer_no, {parts}) = {part}``. Then no row is aggregated twice.
+        """
+        if PART not in sql:
+            return self.table(spark, f"({sql}) query_result", split_on)
+        divided = sql.replace(PARTS, str(self.max_connections))
+        return stack(self.query(spark, divided.replace(PART, str(n))) for n in range(self.max_connections))
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add rows to a table, creating it if it is absent.
@@ -59,9 +81,29 @@ class Database:
             "numPartitions": str(self.max_connections),
         }
 
-    def _split_options(self, spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    def _quoted(self, spark: SparkSession, column: str) -> str:
         dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        quoted = dialect.quoteIdentifier(column)
+        return dialect.quoteIdentifier(column)
+
+    def _equal_ranges(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Conditions that divide the rows evenly. Three significant digits bound what is collected."""
+        quoted = self._quoted(spark, column)
+        counting = f"SELECT {quoted}, COUNT(*) AS copies FROM {table} GROUP BY {quoted}"
+        counts = self.query(spark, counting).toDF("amount", "copies")
+        rounded = F.expr("try_cast(format_string('%.2e', double(amount)) AS double) AS amount")
+        histogram = counts.groupBy(rounded).sum("copies").orderBy("amount").collect()
+        total, below, cuts = sum(copies for _, copies in histogram), 0, []
+        for amount, copies in histogram:
+            if below and (below + copies / 2) * self.max_connections >= total * (len(cuts) + 1):
+                cuts.append(amount)
+            below += copies
+        if not cuts:
+            return ["1 = 1"]
+        between = (f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(cuts))
+        return [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", *between, f"{quoted} >= {cuts[-1]}"]
+
+    def _split_options(self, spark: SparkSession, table: str, column: str) -> dict[str, str]:
+        quoted = self._quoted(spark, column)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = self.query(spark, bounds).first()
         if lowest is None:
@@ -69,3 +111,32 @@ class Database:
         if not isinstance(lowest, date):
             lowest, highest = math.floor(lowest), math.ceil(highest)
         return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """An input table that lies in a database, under the names that it has there.
+
+    Attributes:
+        columns: The working name of each column that the database names differently.
+        split_on: The column, by its name in the database, by which to divide the read.
+    """
+
+    database: Database = field(repr=False)
+    name: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    split_on: str | None = field(default=None, repr=False)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows under their working names.
+
+        Filters on numbers and dates reach the database. Those on text don't, since a database may
+        ignore case and trailing spaces, and Spark wouldn't check its answer.
+        """
+        rows = self.database.table(spark, self.name, self.split_on)
+        working = {theirs.lower(): ours for theirs, ours in self.columns.items()}
+        shadowed = {ours.lower() for ours in working.values()} - working.keys()
+        kept = rows.drop(*shadowed)
+        renamed = kept.toDF(*(working.get(name.lower(), name) for name in kept.columns))
+        texts = [name for name, kind in renamed.dtypes if kind == "string"]
+        return renamed.withColumns({name: F.expr(f"concat(`{name}`, '')") for name in texts})
