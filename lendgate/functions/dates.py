@@ -7,9 +7,11 @@ from datetime import date, datetime, time, timedelta
 from itertools import product
 
 from lendgate.functions.expressions import literal, one_of
-from lendgate.periods import MONTH_NAMES, Period
+from lendgate.periods import FULL_MONTH_NAMES, MONTH_NAMES, Period
 
 MONTH_LABEL_PATTERN = rf"(?i)^({'|'.join(MONTH_NAMES)})-[0-9]{{2}}\z"
+FULL_MONTH_PATTERN = rf"(?i)^({'|'.join(FULL_MONTH_NAMES)}) 20[0-9]{{2}}\z"
+ISO_MONTH_PATTERN = r"^20[0-9]{2}-(0[1-9]|1[0-2])\z"
 
 
 def labelled(periods: Iterable[Period], label: str = "month_label") -> str:
@@ -38,6 +40,15 @@ def labelled_month(label: str = "month_label") -> str:
     return f"make_date(2000 + try_cast(substr({label}, 5, 2) AS int), {month}, 1)"
 
 
+def readable_month(label: str = "month_label") -> str:
+    """The month of a label like ``Oct-23``, ``October 2023`` or ``2023-10``, padded or not; else null."""
+    bare = f"trim({label})"
+    shortened = f"concat(left({bare}, 3), '-', right({bare}, 2))"
+    return f"""CASE WHEN {is_month_label(bare)} THEN {labelled_month(bare)}
+                    WHEN {bare} RLIKE {literal(FULL_MONTH_PATTERN)} THEN {labelled_month(shortened)}
+                    WHEN {bare} RLIKE {literal(ISO_MONTH_PATTERN)} THEN try_cast({bare} AS date) END"""
+
+
 def from_day(timestamp: str, first: date) -> str:
     """Whether a time is on or after a day. The column stays bare, so a source can evaluate it."""
     return f"({timestamp} >= {literal(datetime.combine(first, time()))})"

@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 # Labels use English month names whatever the machine's locale is.
-MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+FULL_MONTH_NAMES = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+MONTH_NAMES = tuple(name[:3] for name in FULL_MONTH_NAMES)
 
 
 @dataclass(frozen=True, order=True)

@@ -1,15 +1,18 @@
-"""A stored table of monthly sales per seller that is kept current one load at a time."""
+"""Stored sales: a clean ledger of distinct sales, and monthly totals that are kept current by load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY_TOTAL
-from lendgate.functions.expressions import named
-from lendgate.operators.sales import IS_ATTRIBUTABLE, monthly_totals
-from lendgate.sources.folders import Folder, output_folder
+from lendgate.functions.dates import is_month_label, readable_month
+from lendgate.functions.expressions import first_match, named
+from lendgate.operators.joins import lookup
+from lendgate.operators.sales import IS_ATTRIBUTABLE, SALE_COLUMNS, monthly_totals
+from lendgate.session import concurrently
+from lendgate.sources.folders import Folder, output_folder, scratch_table
 from lendgate.sources.schemas import SCHEMAS
-from lendgate.sources.stored import BatchTable, KeyedTable
+from lendgate.sources.stored import BatchTable, DatedTotals
 from lendgate.sources.tables import Data, Tables
 
 MONTHLY_SALES = {
@@ -25,13 +28,14 @@ class SalesLedger:
     """The tables ``monthly_sales`` and, for rows without a seller or a valid label, ``set_aside``."""
 
     def __init__(self, folder: Folder):
-        self.months = KeyedTable(folder / "monthly_sales", MONTHLY_SALES, ["user_key", "sales_month"])
+        keys = ["user_key", "sales_month"]
+        self.months = DatedTotals(folder / "monthly_sales", MONTHLY_SALES, keys, day="sales_month")
         self.set_aside = BatchTable(folder / "set_aside", SCHEMAS["agent_sales"])
 
     def merge(self, sales: DataFrame, batch: str) -> bool:
         """Add a batch of sales to the stored months, past ones included, unless it was added.
 
-        Earlier batches aren't read again, and only the months that this one touches are written.
+        Earlier batches aren't read again, and only the months that this one touches are opened.
         Returns whether the batch was new.
         """
         if self.months.holds(batch):
@@ -47,5 +51,41 @@ def merge_sales_load(
 ) -> DataFrame:
     """Merge the sales in ``data``, as one named load, into the stored monthly table and return it."""
     ledger = SalesLedger(output_folder(spark, out_dir))
-    ledger.merge(Tables.of(spark, data).verified("agent_sales"), batch)
+    ledger.merge(Tables.of(spark, data)["agent_sales"], batch)
     return ledger.months.read()
+
+
+def sales_ledger_build(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw feed into one row per sale, under its month, and return all with their ``status``.
+
+    A month is ``recovered`` from an unusual label or, failing that, from the time of the sale.
+    Sound sales replace ``sales_ledger``, which is partitioned by month. ``sales_quarantine`` gets
+    those that share an id with another sale or lack a known seller, an amount or a month.
+    """
+    tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
+    deliveries = named(deliveries="count(*)", first_loaded_at="min(loaded_at)")
+    sales = tables["agent_sales"].groupBy(*SALE_COLUMNS).agg(*deliveries)
+    sellers = tables["agents"].selectExpr("user_key", "true AS is_agent")
+    faults = {
+        "conflict": "claims > 1",
+        "unknown_seller": "is_agent IS NULL",
+        "no_amount": "amount IS NULL",
+        "no_month": "sales_month IS NULL",
+    }
+    verdict = named(
+        sales_month=f"coalesce({readable_month()}, trunc(date(sold_at), 'month'))",
+        recovered=f"sales_month IS NOT NULL AND NOT {is_month_label()}",
+        status=first_match(faults, otherwise="ok"),
+    )
+    ledger, quarantine = out / "sales_ledger", out / "sales_quarantine"
+    with scratch_table(sales) as sales:
+        contested = sales.groupBy("sale_id").agg(*named(claims="count(*)")).where("claims > 1")
+        checked = lookup(lookup(sales, contested, "sale_id"), sellers, "user_key")
+        with scratch_table(checked.select(*sales.columns, *verdict)) as judged:
+            sound = judged.where("status = 'ok'").hint("rebalance", "sales_month")
+            concurrently(
+                spark,
+                lambda: ledger.write(sound, partition_by="sales_month"),
+                lambda: quarantine.write(judged.where("status != 'ok'")),
+            )
+    return quarantine.read(judged.schema).unionByName(ledger.read(judged.schema))

@@ -28,10 +28,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store rows here, replacing earlier output."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.path, mode="overwrite")
+        writer.parquet(self.path, mode="overwrite", partitionBy=partition_by)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The stored table. Giving its schema saves the job that would look it up."""

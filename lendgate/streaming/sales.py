@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.amounts import MONEY_TOTAL, total
@@ -46,9 +44,10 @@ class DailyBranchSales(StreamJob):
     """Keeps ``daily_sales`` per day and branch, counting a re-sent sale once however late it comes.
 
     The sales seen so far are the table ``distinct_sales`` rather than streaming state, which
-    could never be dropped. Deliveries of one sale share its date, so a batch is compared only
-    with the stored sales of its own dates, and batches from before those dates first showed up
-    aren't opened. Rows without a sale time go to ``undated_sales``.
+    could never be dropped. Deliveries of one sale share its date and its id. So batches from before
+    a batch's dates first showed up aren't opened, the others are stored in an order that lets the
+    scan skip other dates and ids, and only stored sales with one of the batch's ids are shuffled.
+    Rows without a sale time go to ``undated_sales``.
     """
 
     source = "agent_sales"
@@ -81,22 +80,25 @@ class DailyBranchSales(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("first_batch")
 
-    def _seen_on(self, dates: list[date], batch: str) -> DataFrame:
-        """The sales of some dates that came before a batch."""
+    def _seen_before(self, sales: DataFrame, batch: str) -> DataFrame:
+        """The stored sales that a batch's ``sales`` could be deliveries of."""
+        extent = sales.selectExpr("collect_set(sale_date)", "min(sale_id)", "max(sale_id)")
+        dates, lowest, highest = extent.first()
         on_dates = one_of("sale_date", dates)
         (since,) = self.table.read().where(on_dates).selectExpr("min(first_batch)").first()
         numbers = range(int(batch) if since is None else since, int(batch))
-        return self.distinct_sales.read([batch_name(number) for number in numbers]).where(on_dates)
+        stored = self.distinct_sales.read([batch_name(number) for number in numbers])
+        nearby = stored.where(f"{on_dates} AND sale_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+        return nearby.join(sales.select("sale_id"), "sale_id", "left_semi")
 
     def _first_deliveries(self, rows: DataFrame, batch: str) -> DataFrame:
         sales = rows.where("sold_at IS NOT NULL").selectExpr(*SALE_COLUMNS, "date(sold_at) AS sale_date")
-        seen = self._seen_on([day for (day,) in sales.select("sale_date").distinct().collect()], batch)
         return (
-            stack([seen.selectExpr("*", "true AS seen"), sales])
+            stack([self._seen_before(sales, batch).selectExpr("*", "true AS seen"), sales])
             .groupBy(*DISTINCT_SALES)
             .agg(*named(sightings="count(seen)"))
             .where("sightings = 0")
-            .sortWithinPartitions("sale_date")
+            .sortWithinPartitions("sale_date", "sale_id")
         )
 
 

@@ -1,16 +1,19 @@
 """Tables that change batch by batch, and the shared working space."""
 
 import random
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from lendgate import Tables
+from lendgate.functions.expressions import named
 from lendgate.operators.sales import IS_ATTRIBUTABLE
 from lendgate.plans.sales_ledger import SalesLedger
 from lendgate.plans.shared_sql import MONTHLY_SALES
 from lendgate.sources.folders import Folder, new_folder, scratch_folder, shared_folder
-from lendgate.sources.stored import BatchTable, KeyedTable
+from lendgate.sources.stored import BatchTable, DatedTotals, KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 SCHEMA = {"key": "int", "value": "int"}
@@ -71,6 +74,23 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, folder):
     assert table.read().collect() == [(1, 2)]
 
 
+def test_dated_totals_open_and_compact_only_the_dates_that_a_batch_touches(spark, folder):
+    schema, old, new = {"key": "int", "day": "date", "total": "bigint"}, date(2023, 1, 1), date(2023, 2, 1)
+    table, expected = DatedTotals(folder, schema, ["key", "day"], "day", compact_every=2), Counter()
+    for batch, keys in enumerate([[(1, old), (1, new)], [(2, new)], [(2, new)], [], [(1, new)], [(3, new)]]):
+        additions = spark.createDataFrame([(*key, 1) for key in keys], "key int, day date, total long")
+        table.accumulate(additions, named(total="sum(total)"), f"load-{batch}")
+        expected.update(keys)
+        assert_same_rows(table.read().collect(), [(*key, total) for key, total in expected.items()])
+        assert len(table.read([new]).inputFiles()) <= 2
+    assert len(list(Path(folder.path).glob(f"*/part={old}*"))) == 1
+
+    # Made-up damage, which a batch would run into if it opened that date.
+    next(Path(folder.path).glob(f"*/part={old}*/*.parquet")).write_text("not Parquet")
+    table.accumulate(additions, named(total="sum(total)"), "last")
+    assert table.holds("last") and not table.holds("load")
+
+
 def test_the_sales_ledger_equals_one_computation_however_it_is_fed(spark, folder, awkward_data):
     sales, ledger = Tables(spark, awkward_data)["agent_sales"], SalesLedger(folder)
     was_new = [ledger.merge(sales.where(f"pmod(sale_id, 3) = {n}"), f"load-{n}") for n in (2, 0, 2, 1, 0)]
