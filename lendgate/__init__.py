@@ -2,12 +2,13 @@
 
 from lendgate.policy import BureauPolicy, EligibilityPolicy, OfferTerms, PricingPolicy
 from lendgate.session import build_session
-from lendgate.sources.database import Database
+from lendgate.sources.database import Database, DatabaseTable
 from lendgate.sources.tables import Tables
 
 __all__ = [
     "BureauPolicy",
     "Database",
+    "DatabaseTable",
     "EligibilityPolicy",
     "OfferTerms",
     "PricingPolicy",

@@ -22,6 +22,7 @@ from lendgate.models import delinquency, forecast, grades, limits, rejects, segm
 from lendgate.plans import (
     campaign_audit,
     data_quality,
+    database_campaign,
     eligibility,
     eligibility_history,
     estimates,
@@ -38,7 +39,7 @@ from lendgate.plans import (
     topups,
 )
 from lendgate.session import build_session
-from lendgate.sources.database import Database
+from lendgate.sources.database import Database, DatabaseTable
 from lendgate.sources.delimited import save_delimited
 from lendgate.sources.dumps import DatabaseDumps, FolderDumps
 from lendgate.sources.folders import Folder
@@ -52,7 +53,7 @@ from lendgate.streaming.sales import ActivitySpells, DailyBranchSales, Threshold
 
 # Every public function of these modules that takes a session first is a command.
 JOB_MODULES = (
-    *(preapproval, eligibility, screening, publication, topups, ingest, sales_ledger),
+    *(preapproval, database_campaign, eligibility, screening, publication, topups, ingest, sales_ledger),
     *(policy_analysis, eligibility_history, campaign_audit, data_quality, exclusions),
     *(sales_reports, estimates, portfolio, offer_book),
     *(delinquency, grades, forecast, segments, limits, rejects),
@@ -145,6 +146,9 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         if name == "data":
             command.add_argument("--data", help="the folder that holds <table>.parquet")
             command.add_argument("--source", nargs=2, action="append", default=[], metavar=("TABLE", "PATH"))
+            command.add_argument("--database-sources", help="a JSON file that names tables in databases")
+        elif name == "columns":
+            command.add_argument("--column", nargs=2, action="append", default=[], metavar=("THEIRS", "OURS"))
         elif name == "database":
             command.add_argument("--database", required=True, help=settings_help)
         elif name == "offer_table":
@@ -155,7 +159,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             command.add_argument("--database", help=settings_help)
         elif is_dataclass(kind):
             _add_options(command, kind)
-        elif name not in ("spark", "out_dir"):
+        elif name not in ("spark", "sources", "out_dir"):
             _add_value_option(command, name, kind, default)
 
 
@@ -186,8 +190,14 @@ def _argument(name: str, kind: Any, spark: SparkSession, options: argparse.Names
     match name:
         case "spark":
             return spark
-        case "data":
+        case "data" if "sources" in inspect.signature(options.job).parameters:
             return Tables(spark, options.data, **dict(options.source))
+        case "data":
+            return Tables(spark, options.data, **dict(options.source), **_database_sources(options))
+        case "sources":
+            return _database_sources(options)
+        case "columns":
+            return dict(options.column)
         case "database":
             return _database(options)
         case "offer_table" if options.database:
@@ -195,7 +205,7 @@ def _argument(name: str, kind: Any, spark: SparkSession, options: argparse.Names
         case "offer_table":
             return FolderOfferTable(spark, options.offer_table)
         case "dumps" if options.database:
-            return DatabaseDumps(spark, _database(options), options.dumps)
+            return DatabaseDumps(spark, DatabaseTable(_database(options), options.dumps, split_on="loan_id"))
         case "dumps":
             return FolderDumps(spark, options.dumps)
     return _call(kind, spark, options) if is_dataclass(kind) else getattr(options, name)
@@ -206,6 +216,17 @@ def _database(options: argparse.Namespace) -> Database:
     return Database(**json.loads(Path(options.database).read_text()))
 
 
+def _database_sources(options: argparse.Namespace) -> dict[str, DatabaseTable]:
+    """The file's ``tables``, each of which names one of its ``databases``."""
+    if not options.database_sources:
+        return {}
+    given = json.loads(Path(options.database_sources).read_text())
+    return {
+        name: DatabaseTable(**{**table, "database": Database(**given["databases"][table["database"]])})
+        for name, table in given["tables"].items()
+    }
+
+
 def _export(result: DataFrame, spark: SparkSession, options: argparse.Namespace) -> None:
     """Store a report under its command's name. A job with an ``out_dir`` has stored its own."""
     out = Folder(spark, options.out_dir)

@@ -9,6 +9,10 @@ class MissingColumnsError(InputError):
     """A table or file lacks a column that the job needs."""
 
 
+class MalformedFileError(InputError):
+    """A delimited file has a quote that is never closed, or a record with too few or many fields."""
+
+
 class MissingSnapshotError(InputError):
     """A loan dump is absent.
 

@@ -33,13 +33,13 @@ def unusable_lines(extract: DataFrame) -> DataFrame:
     return _parsed(extract).where("status != 'ok'").select(*extract.columns, "status")
 
 
-def applicant_records(extract: DataFrame) -> DataFrame:
+def applicant_records(extract: DataFrame, *also_by: str) -> DataFrame:
     """Per applicant: the five sums, ``bureau_lines`` and whether any amount is ``unreadable``.
 
     A missing amount adds 0 and a repeated line counts again. This also works on a stream.
     """
     lines = _parsed(extract.where(f"NOT {is_missing('applicant_id')}"))
-    return lines.groupBy("applicant_id").agg(
+    return lines.groupBy("applicant_id", *also_by).agg(
         *named(
             **{name: total(f"{name}_value") for name in BUREAU_AMOUNTS},
             bureau_lines="count(*)",
@@ -79,12 +79,12 @@ def screened(people: DataFrame, totals: DataFrame, policy: BureauPolicy) -> Data
     return passing(matched(people, totals), bureau_rules(policy))
 
 
-def applicant_outcomes(extract: DataFrame, policy: BureauPolicy) -> DataFrame:
+def applicant_outcomes(extract: DataFrame, policy: BureauPolicy, *also_by: str) -> DataFrame:
     """``mobile_number``, ``bureau_lines`` and ``outcome``: the first objection, or ``pass``."""
     objections = {"unreadable": "unreadable", **failures(bureau_rules(policy))}
     outcome = first_match(objections, otherwise="pass")
-    return truncated(applicant_records(extract)).selectExpr(
-        "applicant_id AS mobile_number", "bureau_lines", f"{outcome} AS outcome"
+    return truncated(applicant_records(extract, *also_by)).selectExpr(
+        "applicant_id AS mobile_number", "bureau_lines", f"{outcome} AS outcome", *also_by
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame
 
@@ -40,13 +41,18 @@ def require_inputs(tables: Tables, names: Sequence[str], periods: Sequence[Perio
     """Raise if a table lacks a column or a period lacks its loan dump."""
     concurrently(
         tables.spark,
-        *(partial(tables.verified, name) for name in names),
+        *(partial(getitem, tables, name) for name in names),
         lambda: loans.require_snapshots(tables["loan_snapshots"], (each.end for each in periods)),
     )
 
 
-def full_features(tables: Tables, policy: EligibilityPolicy) -> DataFrame:
-    """The whole feature table. Each source is scanned once, and the agents are joined twice."""
+def full_features(
+    tables: Tables, policy: EligibilityPolicy, *more: Facts, entries: DataFrame | None = None
+) -> DataFrame:
+    """The whole feature table. Each source is scanned once, and the agents are joined twice.
+
+    ``more`` and ``entries`` are as for ``decision_features``.
+    """
     require_inputs(tables, (*DECISION_TABLES, "loan_history"), policy.periods)
     return (
         select_cohort(tables["agents"], policy)
@@ -55,10 +61,11 @@ def full_features(tables: Tables, policy: EligibilityPolicy) -> DataFrame:
             with_facts,
             loans.snapshot_facts(tables["loan_snapshots"], policy.periods),
             loans.history_facts(tables["loan_history"], policy.as_of),
-            list_facts(list_entries(tables)),
+            list_facts(list_entries(tables) if entries is None else entries),
+            *more,
         )
         .transform(loans.with_activity_status)
-        .selectExpr(*feature_columns(policy.window_months))
+        .selectExpr(*feature_columns(policy.window_months), *(name for f in more for name in f.measures))
     )
 
 

@@ -24,7 +24,7 @@ def topup_pricing(
 
     Writes ``topup_quotes``.
     """
-    quotes = pricing.quotes(Tables.of(spark, data).verified("topup_loans"), prices).select(
+    quotes = pricing.quotes(Tables.of(spark, data)["topup_loans"], prices).select(
         *("loan_id", "rate", "base_amount", "final_amount", "fee", *pricing.instalment_columns(prices)),
         *("remaining_tenure", "max_tenure"),
     )
@@ -43,7 +43,7 @@ def screened_topup_quotes(
     Writes ``screened_loans`` and ``screened_quotes`` beside the outputs of ``bureau_totals``.
     """
     tables, out = Tables.of(spark, data), output_folder(spark, out_dir)
-    loans = tables.verified("topup_loans")
+    loans = tables["topup_loans"]
     totals = bureau_totals(spark, tables, out_dir=out.path)
     screened = (out / "screened_loans").save(bureau.screened(loans, totals, bureau_policy))
     quotes = pricing.quotes(screened, prices).select(

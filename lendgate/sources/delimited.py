@@ -2,6 +2,9 @@
 
 Spark binds a CSV schema by position and trusts one file's header for all. Deliveries don't keep
 their column order, so files are first sorted into layouts, and each layout gets its own scan.
+
+A file that can't be read whole is refused. A record that is cut short, shifted or swallowed by a
+stray quote may be someone's debt, and nothing in it says whose.
 """
 
 from __future__ import annotations
@@ -11,16 +14,17 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lendgate.errors import InputError
+from lendgate.errors import InputError, MalformedFileError
 from lendgate.functions.expressions import literal, named
-from lendgate.sources.folders import Folder
+from lendgate.operators.joins import stack
+from lendgate.sources.folders import Folder, materialize
 from lendgate.sources.schemas import ddl, require_columns
 
 # Quoting as in RFC 4180, with every space kept: padding is part of a key.
@@ -32,6 +36,13 @@ QUOTING = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark counts a record's fields only if it parses all of them.
+STRICT = {**QUOTING, "mode": "FAILFAST", "columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+
+# How Spark names the file in which its parser gave up, and the causes that blame the content.
+FAILED_FILE = re.compile(r"while reading file (\S+)\.\s")
+MALFORMED = re.compile("MALFORMED_RECORD_IN_PARSING|TextParsingException")
+
 # A spreadsheet opens a file of this many rows, and one task reads it back in seconds.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -77,10 +88,13 @@ def read_delimited(
 ) -> DataFrame:
     """The named columns of all files under a path, as text. Empty text reads as null.
 
-    An ``optional`` column is returned if every file has it.
+    An ``optional`` column is returned if every file has it. The files are parsed once, into a table
+    in the shared working space, however often the result is used.
 
     Raises:
         MissingColumnsError: A file lacks a needed header. Nothing has been parsed by then.
+        MalformedFileError: A file has a stray or unclosed quote or a record of the wrong length.
+            A quote inside an unquoted field is harmless.
     """
     layouts = _layouts(spark, path, dialect, landmark=needed[0])
     if not layouts:
@@ -89,7 +103,12 @@ def read_delimited(
         require_columns(layout.names, needed, files[0])
     wanted = [*needed, *(name for name in optional if all(name in layout.names for layout in layouts))]
     scans = (_scan(spark, layout, files, dialect, wanted) for layout, files in layouts.items())
-    return reduce(DataFrame.unionByName, scans)
+    try:
+        return materialize(stack(scans))
+    except Py4JJavaError as error:
+        if not (MALFORMED.search(trace := str(error)) and (file := FAILED_FILE.search(trace))):
+            raise
+        raise MalformedFileError(f"{file[1]} has a stray quote or a record of the wrong length") from error
 
 
 def stream_delimited(
@@ -97,11 +116,20 @@ def stream_delimited(
 ) -> DataFrame:
     """The files that arrive under a path, as a stream of text columns under their working names.
 
-    A stream has one schema, so a file with other headers stops it instead of being misread.
+    A stream has one schema, so a file with other headers stops it instead of being misread, as does
+    a malformed record. Only a quote left open in a record's last field gets past the parser: give
+    the values of the added column ``source_file`` to ``require_closed_quotes`` before using a batch.
     """
     reader = reader.schema(ddl(dict.fromkeys(headers, "string")))
-    reader = reader.options(**QUOTING, sep=dialect.separator, multiLine=True, enforceSchema=False)
-    return reader.csv(path, recursiveFileLookup=True).toDF(*map(dialect.working_name, headers))
+    reader = reader.options(**STRICT, sep=dialect.separator, multiLine=True, enforceSchema=False)
+    lines = reader.csv(path, recursiveFileLookup=True).select("*", "_metadata.file_path")
+    return lines.toDF(*map(dialect.working_name, headers), "source_file")
+
+
+def require_closed_quotes(spark: SparkSession, files: Sequence[str], dialect: Dialect) -> None:
+    """Raise ``MalformedFileError`` if one of some files, given as URIs, ends inside a quoted field."""
+    if files:
+        _inspect(spark.read.text([_exact_path(uri) for uri in files]), dialect, is_header="false")
 
 
 def save_delimited(rows: DataFrame, folder: Folder, dialect: Dialect = SHEET) -> DataFrame:
@@ -119,33 +147,58 @@ class _Layout(NamedTuple):
 def _layouts(spark: SparkSession, path: str, dialect: Dialect, landmark: str) -> dict[_Layout, list[str]]:
     """The files under a path, grouped by their columns and by whether records span lines.
 
-    Only lines that mention the ``landmark`` column can be headers, so no others are shuffled,
-    and one row per file is collected. A line with an odd number of quotes opens or closes a field
-    with a line break. A file with such a line must be parsed by one task; others are split.
+    Only lines that mention the ``landmark`` column can be headers.
     """
     mentions = literal("(?i)" + "|".join(map(re.escape, dialect.spellings(landmark))))
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    layouts = defaultdict(list)
+    for file, header, multi_line in _inspect(lines, dialect, is_header=f"value RLIKE {mentions}"):
+        headers = next(csv.reader([header or ""], delimiter=dialect.separator))
+        names = tuple(map(dialect.working_name, headers))
+        require_columns(names, [landmark], file)
+        layouts[_Layout(names, multi_line)].append(file)
+    return layouts
+
+
+def _inspect(lines: DataFrame, dialect: Dialect, is_header: str) -> list[tuple[str, str | None, bool]]:
+    """Each file, its first line if that ``is_header``, and whether a field of it spans lines.
+
+    Doubled quotes change nothing. Any other quote in the middle or at the end of a field leaves
+    that field closed, whereas one at the start of a field opens it or closes an earlier one. So a
+    file ends inside a field if an odd number of the latter follow the last of the former. Only
+    headers and lines that leave a quote open are shuffled, and one row per file is collected.
+    """
+    after_last_closing = literal(rf'(?s)^.*[^\Q{dialect.separator}\E]"')
+    described = lines.select(
         *named(
             file="_metadata.file_path",
             block="_metadata.file_block_start",
-            header=f"if(value RLIKE {mentions}, value, NULL)",
             position="monotonically_increasing_id()",
-            unbalanced="""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""",
+            header=f"if({is_header}, value, NULL)",
+            quoted="""if(contains(value, '"'), replace(value, '""'), '')""",
+            rest=f"regexp_replace(quoted, {after_last_closing}, '')",
+            closes="rest != quoted",
+            toggles="""(octet_length(rest) - octet_length(replace(rest, '"'))) % 2 = 1""",
         )
     )
+    last_closing = "max(if(closing IS NULL, NULL, (block, closing))) OVER (PARTITION BY file)"
     files = (
-        lines.groupBy("file", "block", "header")
-        .agg(*named(position="min(position)", unbalanced="bool_or(unbalanced)"))
+        described.groupBy("file", "block", "header", *named(toggling="if(toggles, position, NULL)"))
+        .agg(*named(position="min(position)", closing="max(if(closes, position, NULL))"))
+        .select("*", *named(is_settled=f"coalesce((block, toggling) < {last_closing}, false)"))
         .groupBy("file")
-        .agg(*named(header="min_by(header, (block, position))", multi_line="bool_or(unbalanced)"))
+        .agg(
+            *named(
+                header="min_by(header, (block, position))",
+                multi_line="count(toggling) > 0",
+                left_open="count(toggling) FILTER (WHERE NOT is_settled) % 2 = 1",
+            )
+        )
+        .collect()
     )
-    layouts = defaultdict(list)
-    for file, header, multi_line in sorted(files.collect()):
-        headers = next(csv.reader([header or ""], delimiter=dialect.separator))
-        names = tuple(map(dialect.working_name, headers))
-        require_columns(names, [landmark], file)
-        layouts[_Layout(names, multi_line)].append(file)
-    return layouts
+    if unclosed := [row.file for row in files if row.left_open]:
+        raise MalformedFileError(f"{min(unclosed)} has a quote that is never closed")
+    return sorted(row[:3] for row in files)
 
 
 def _scan(
@@ -156,7 +209,7 @@ def _scan(
         raise InputError(f"{files[0]} repeats the columns: {', '.join(repeated)}")
 
     reader = spark.read.schema(", ".join(f"field_{index} string" for index in range(len(names))))
-    reader = reader.options(**QUOTING, sep=dialect.separator, multiLine=layout.multi_line)
+    reader = reader.options(**STRICT, sep=dialect.separator, multiLine=layout.multi_line)
     fields = {name: f"field_{names.index(name)}" for name in wanted}
     return reader.csv([_exact_path(uri) for uri in files]).select(*named(**fields))
 

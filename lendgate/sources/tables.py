@@ -5,24 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.errors import InputError
+from lendgate.sources.database import DatabaseTable
 from lendgate.sources.delimited import BUREAU, SHEET, read_delimited
 from lendgate.sources.folders import Folder
 from lendgate.sources.schemas import NEEDED_COLUMNS, SCHEMAS, available_columns, conform, ddl
 
 DIALECTS = {"bureau_extract": BUREAU}
 
+Source = str | DatabaseTable | DataFrame
+
 
 class Tables:
     """Input tables by name, each with its declared columns and types.
 
     By default ``tables["agents"]`` is the Parquet table ``<root>/agents.parquet``. A keyword
     names another source for one table: the path of a Parquet table, the path of delimited files
-    with headers, or a DataFrame such as ``Database.table`` returns::
+    with headers, a ``DatabaseTable`` or a DataFrame::
+
+        Tables(spark, "/lake", agents=DatabaseTable(master, "agents"), bureau_extract="/inbox/nov")
 
-        Tables(spark, "/lake", agents=master.table(spark, "agents"), bureau_extract="/inbox/nov")
+    Opening a table checks that its source has the needed columns. Otherwise an absent column would
+    read as nulls, which in an exclusion list or a bureau extract clears everyone.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **sources: str | DataFrame):
+    def __init__(self, spark: SparkSession, root: str | None = None, **sources: Source):
         if unknown := sorted(set(sources) - set(SCHEMAS)):
             raise InputError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
@@ -40,23 +46,11 @@ class Tables:
             self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
-    def with_sources(self, **sources: str | DataFrame | None) -> Tables:
+    def with_sources(self, **sources: Source | None) -> Tables:
         """The same tables with some taken from elsewhere. None leaves a table where it is."""
         given = {name: source for name, source in sources.items() if source is not None}
         return Tables(self.spark, self._root, **{**self._sources, **given}) if given else self
 
-    def verified(self, name: str) -> DataFrame:
-        """A table, after checking that its files have the needed columns.
-
-        Under a declared schema an absent column reads as nulls, which in an exclusion list would
-        clear everyone. Jobs that decide about credit therefore open their inputs this way.
-        """
-        if name not in self._sources:
-            folder = self._default_folder(name)
-            offered = available_columns(folder.read().columns, name, folder.path)
-            self._opened[name] = folder.read(ddl({column: SCHEMAS[name][column] for column in offered}))
-        return self[name]
-
     def location(self, name: str) -> str | None:
         """Where a table comes from, for a run's records. None if no source is known yet."""
         source = self._sources.get(name)
@@ -65,10 +59,17 @@ class Tables:
         return "a DataFrame" if isinstance(source, DataFrame) else str(source)
 
     def _open(self, name: str) -> DataFrame:
-        source = self._sources.get(name)
-        if source is None:
-            return self._default_folder(name).read(ddl(SCHEMAS[name]))
-        rows = source if isinstance(source, DataFrame) else self._read_files(name, str(source))
+        match source := self._sources.get(name):
+            case None:
+                folder = self._default_folder(name)
+                offered = available_columns(folder.read().columns, name, folder.path)
+                return folder.read(ddl({column: SCHEMAS[name][column] for column in offered}))
+            case DataFrame():
+                rows = source
+            case DatabaseTable():
+                rows = source.read(self.spark)
+            case _:
+                rows = self._read_files(name, str(source))
         if name in DIALECTS:
             rows = rows.withColumnsRenamed(dict(DIALECTS[name].headers))
         return conform(rows, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.functions.expressions import named, translated
@@ -52,12 +54,12 @@ def trailing_periods(spark: SparkSession, data: Data, policy: Policy = Policy())
 
 def live_account_filter(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The accounts of the as-of dump that count as live."""
-    return loans.live_accounts(Tables.of(spark, data)["loan_snapshots"], policy.as_of)
+    return loans.live_accounts(_as_of_dump(spark, data, policy), policy.as_of)
 
 
 def live_account_count(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """The number of live accounts under each urn."""
-    return loans.live_account_counts(Tables.of(spark, data)["loan_snapshots"], policy.as_of)
+    return loans.live_account_counts(_as_of_dump(spark, data, policy), policy.as_of)
 
 
 def export_live_accounts(
@@ -80,13 +82,13 @@ def closed_loan_count(spark: SparkSession, data: Data, policy: Policy = Policy()
 
 def monthly_max_dpd(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """Each customer's most days past due in each period."""
-    facts = loans.snapshot_facts(Tables.of(spark, data)["loan_snapshots"], policy.periods)
+    facts = loans.snapshot_facts(snapshot_scan(spark, data, policy), policy.periods)
     return per_customer(facts).select("urn", *loans.dpd_columns(policy.window_months))
 
 
 def repayment_extremes(spark: SparkSession, data: Data, policy: Policy = Policy()) -> DataFrame:
     """Each customer's fewest instalments paid and worst arrears in the as-of dump."""
-    facts = loans.snapshot_facts(Tables.of(spark, data)["loan_snapshots"], policy.periods[:1])
+    facts = loans.snapshot_facts(_as_of_dump(spark, data, policy), policy.periods[:1])
     return per_customer(facts).select("urn", "min_emi_paid", "max_overdue_days")
 
 
@@ -174,3 +176,7 @@ def _dump_record(tables: Tables, policy: Policy, *measures: str) -> DataFrame:
 
 def _listed_customers(tables: Tables, name: str) -> DataFrame:
     return per_customer(list_facts(list_entries(tables, name))).select("urn", name)
+
+
+def _as_of_dump(spark: SparkSession, data: Data, policy: Policy) -> DataFrame:
+    return snapshot_scan(spark, data, replace(policy, window_months=1))

@@ -29,7 +29,7 @@ def run_stamp(spark: SparkSession, data: Data, terms: OfferTerms = OfferTerms())
 
 def offer_projection(spark: SparkSession, data: Data, terms: OfferTerms = OfferTerms()) -> DataFrame:
     """The batch exactly as it would be published. Fails if the sheet lacks a column."""
-    return offers.shape_offers(Tables.of(spark, data).verified("approvals"), terms)
+    return offers.shape_offers(Tables.of(spark, data)["approvals"], terms)
 
 
 def topup_rate(spark: SparkSession, data: Data, prices: Prices = Prices()) -> DataFrame:

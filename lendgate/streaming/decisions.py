@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lendgate.functions.amounts import MONEY_TOTAL
-from lendgate.functions.expressions import first_match, literal, named
+from lendgate.functions.expressions import columns, first_match, literal, named
 from lendgate.operators import bureau
 from lendgate.operators.features import credit_features
 from lendgate.operators.joins import lookup, stack
@@ -16,9 +16,9 @@ from lendgate.operators.offers import with_offer_columns
 from lendgate.operators.rules import eligibility_rules, passing
 from lendgate.operators.sales import window_totals
 from lendgate.policy import BureauPolicy, EligibilityPolicy, OfferTerms
-from lendgate.sources.delimited import BUREAU, BUREAU_HEADERS, stream_delimited
+from lendgate.sources.delimited import BUREAU, BUREAU_HEADERS, require_closed_quotes, stream_delimited
 from lendgate.sources.folders import scratch_table
-from lendgate.sources.schemas import OFFERS, SCHEMAS, conform
+from lendgate.sources.schemas import NEEDED_COLUMNS, OFFERS, SCHEMAS, require_columns
 from lendgate.sources.stored import BatchTable, KeyedTable
 from lendgate.sources.tables import Data, Tables
 from lendgate.streaming.job import StreamJob
@@ -71,7 +71,8 @@ class LiveEligibility(StreamJob):
 class LiveBureauScreen(StreamJob):
     """Keeps ``bureau_decisions`` current as the bureau's files arrive. New debt revises a pass.
 
-    The files are pipe-delimited, and ``headers`` declares their header line.
+    The files are pipe-delimited, and ``headers`` declares their header line. A file that can't be
+    read whole stops the stream before anything in its micro-batch is decided.
     """
 
     source = "bureau_extract"
@@ -89,18 +90,25 @@ class LiveBureauScreen(StreamJob):
         super().__init__(spark, inbox, out_dir, settings=policy)
         self.policy = policy
         self.headers = headers
-        self.candidates = Tables.of(spark, data).verified("candidates")
+        self.candidates = Tables.of(spark, data)["candidates"]
         self.table = KeyedTable(self.out / "bureau_decisions", BUREAU_DECISIONS, ["row_no"])
 
     def open(self, reader: DataStreamReader) -> DataFrame:
-        return conform(stream_delimited(reader, self.inbox, BUREAU, self.headers), self.source)
+        lines = stream_delimited(reader, self.inbox, BUREAU, self.headers)
+        require_columns(lines.columns, NEEDED_COLUMNS[self.source], self.inbox)
+        return lines
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bureau.applicant_outcomes(stream, self.policy)
+        # Each line also counts towards a receipt for its file, so that a batch names its files.
+        lines = stream.selectExpr("*", "explode(array(NULL, source_file)) AS receipt")
+        keyed = lines.withColumns(columns(applicant_id="coalesce(receipt, applicant_id)"))
+        return bureau.applicant_outcomes(keyed, self.policy, "receipt")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         with scratch_table(rows) as outcomes:
-            affected = lookup(self.candidates, outcomes, "mobile_number", "inner")
+            files = [file for (file,) in outcomes.select("receipt").dropna().collect()]
+            require_closed_quotes(self.spark, files, BUREAU)
+            affected = lookup(self.candidates, outcomes.where("receipt IS NULL"), "mobile_number", "inner")
             self.table.upsert(affected.selectExpr("*", "outcome = 'pass' AS passed"), batch)
 
 
@@ -123,7 +131,7 @@ class OfferPublisher(StreamJob):
     ):
         super().__init__(spark, inbox, out_dir)
         self.terms = terms
-        history = Tables.of(spark, data).verified("offer_history")
+        history = Tables.of(spark, data)["offer_history"]
         self.issued = history.where(f"endswith(id, {literal('_' + terms.run_month)})").select("id")
         self.set_aside = BatchTable(self.out / "set_aside", {**SCHEMAS[self.source], "reason": "string"})
         self.table = BatchTable(self.out / "offers", {**OFFERS, "row_no": "bigint"})
@@ -132,13 +140,14 @@ class OfferPublisher(StreamJob):
         return with_offer_columns(stream, self.terms)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        claims = stack(
+        taken = stack(
             [
-                rows.select("id", "row_no"),
                 self.issued.selectExpr("id", "true AS issued"),
                 self.table.read().selectExpr("id", "true AS published"),
             ]
         )
+        # Ids that the batch doesn't claim are dropped as they are read, and never shuffled.
+        claims = stack([rows.select("id", "row_no"), taken.join(rows.select("id"), "id", "left_semi")])
         owners = claims.groupBy("id").agg(
             *named(first_row="min(row_no)", issued="bool_or(issued)", published="bool_or(published)")
         )

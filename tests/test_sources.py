@@ -1,5 +1,6 @@
 """Delimited files, databases and per-period dumps. All malformed content is made up for the tests."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -10,8 +11,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import NumberFormatException
 
-from lendgate import Database, EligibilityPolicy, Tables
-from lendgate.errors import InputError, MissingColumnsError, MissingSnapshotError
+from lendgate import Database, DatabaseTable, EligibilityPolicy, Tables
+from lendgate.errors import InputError, MalformedFileError, MissingColumnsError, MissingSnapshotError
 from lendgate.operators.cohort import select_cohort
 from lendgate.periods import Period
 from lendgate.plans import ingest
@@ -44,10 +45,33 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert sorted(rows.collect()) == [("001", " a "), ("002", 'b,"c"'), ("003", "key,\nvalue")]
 
 
-def test_a_short_line_reads_as_if_its_last_fields_were_empty(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text("key,value\n1,2\n3")
+@pytest.mark.parametrize(
+    "records",
+    [
+        '1,a,"called twice\n2,b,\n3,c,\n',
+        '1,a,"x\ny"\n2,b,"left ""open""\n3,c,',
+        '1,a,"called twice\n2,b,\n3,c,"and again\n4,d,\n',
+        '1,a,"called twice\n2,b,"fine"\n',
+        '"0001,a,\n2,b,\n',
+        "1,a,\n2,b\n",
+        "1,a,\n2,,b,\n",
+        '1,a,"x\ny"\n2',
+    ],
+)
+def test_a_stray_quote_or_a_record_of_the_wrong_length_fails_the_read(spark, tmp_path, records):
+    (tmp_path / "good.csv").write_text("key,value,note\n1,2,3\n")
+    (tmp_path / "bad.csv").write_text(f"key,value,note\n{records}")
+    with pytest.raises(MalformedFileError, match="bad.csv"):
+        read_delimited(spark, str(tmp_path), SHEET, ["key", "value"])
+
+
+@pytest.mark.parametrize("spanning", [[], ["a\nb", 'c,\n"d",', "\n"]])
+def test_a_quote_inside_an_unquoted_field_is_harmless(spark, settings, tmp_path, spanning):
+    settings({"spark.sql.files.maxPartitionBytes": "16"})
+    quoted = "".join('2,"' + value.replace('"', '""') + '"\n' for value in spanning)
+    (tmp_path / "in.csv").write_text(f'key,value\n1,a 5" nail\n{quoted}3,6"\n')
     rows = read_delimited(spark, str(tmp_path), SHEET, ["key", "value"])
-    assert rows.collect() == [("1", "2"), ("3", None)]
+    assert_same_rows(rows.collect(), [("1", 'a 5" nail'), *(("2", value) for value in spanning), ("3", '6"')])
 
 
 @pytest.mark.parametrize("content", ["key\n1\n", "value\n1\n", "1,2\nkey,value\n"])
@@ -118,15 +142,17 @@ def test_unknown_tables_and_absent_paths_are_refused(spark, tmp_path):
 
 def test_cohort_extract_does_not_depend_on_how_the_read_is_divided(spark, database, awkward_data):
     agents = Tables(spark, awkward_data)["agents"]
-    database.append(agents, "master")
+    theirs = {"Id": "user_key", "Joined": "approved_on"}
+    database.append(agents.withColumnsRenamed({ours: name for name, ours in theirs.items()}), "master")
     for connections in (1, 5):
-        cohort = ingest.extract_cohort(spark, replace(database, max_connections=connections), "master")
+        divided = replace(database, max_connections=connections)
+        cohort = ingest.extract_cohort(spark, divided, "master", columns=theirs)
         assert_same_rows(cohort.collect(), select_cohort(agents, EligibilityPolicy()).collect())
 
 
 def test_the_database_filters_and_prunes_the_cohort(spark, database, awkward_data):
     database.append(Tables(spark, awkward_data)["agents"].selectExpr("*", "1 AS unrelated"), "master")
-    agents = Tables(spark, agents=database.table(spark, "master", split_on="user_key"))["agents"]
+    agents = Tables(spark, agents=DatabaseTable(database, "master", split_on="user_key"))["agents"]
     plan = physical_plan(select_cohort(agents, EligibilityPolicy()))
     assert "numPartitions=8" in plan
     assert "*GreaterThanOrEqual(user_key,3036)" in plan and "*LessThan(approved_on" in plan
@@ -141,6 +167,29 @@ def test_query_extract_keeps_rows_whose_split_column_is_null(spark, database):
     assert database.query(spark, 'SELECT * FROM items WHERE "id" < 0', split_on="id").count() == 0
 
 
+def test_a_grouping_query_aggregates_each_row_once(spark, database):
+    database.append(spark.range(100).selectExpr("id % 10 AS key"), "items")
+    query = 'SELECT "key", COUNT(*) AS n FROM items WHERE MOD("key", {parts}) = {part} GROUP BY "key"'
+    counts = database.query(spark, query)
+    assert sorted(counts.collect()) == [(key, 10) for key in range(10)]
+    assert counts.selectExpr("spark_partition_id()").distinct().count() == database.max_connections
+
+
+def test_crowded_amounts_are_divided_evenly_among_the_connections(spark, database):
+    amount = "CASE id WHEN 0 THEN NULL WHEN 1 THEN 9e9 WHEN 2 THEN -5 ELSE 15000 + pow(id % 80, 2) END"
+    database.append(spark.range(800).selectExpr(f"cast({amount} AS decimal(18,2)) AS amount"), "items")
+    rows = database.table(spark, "items", split_on="amount", uneven=True)
+    sizes = Counter(rows.selectExpr("spark_partition_id()").collect()).values()
+    assert sum(sizes) == 800 and len(sizes) == 8 and max(sizes) <= 120
+
+
+def test_text_is_compared_by_spark_and_not_by_the_database(spark, database):
+    items = spark.createDataFrame([("Oct-23",), ("Oct-23 ",)], "label string")
+    replace(database, options={"createTableColumnTypes": "label VARCHAR(9)"}).append(items, "items")
+    assert database.table(spark, "items").where("label = 'Oct-23'").count() == 2
+    assert DatabaseTable(database, "items").read(spark).where("label = 'Oct-23'").count() == 1
+
+
 def test_connection_settings_are_not_printed():
     # The address and the password are made up for the test.
     assert "hush" not in repr(Database("jdbc:example://host?password=hush", {"password": "hush"}))
@@ -158,9 +207,10 @@ def test_loading_a_period_again_replaces_that_period_only(spark, database, tmp_p
     database.append(dump(spark, OCTOBER, 3), "dump_01Oct2023to24Oct2023")
 
     files = FolderDumps(spark, f"{tmp_path}/dumps")
+    tables = DatabaseDumps(spark, DatabaseTable(database, "dump_", split_on="loan_id"))
     ingest.consolidate_dumps(spark, files, [SEPTEMBER, OCTOBER], str(tmp_path))
-    ingest.consolidate_dumps(spark, DatabaseDumps(spark, database, "dump_"), [OCTOBER], str(tmp_path))
-    stored = Tables(spark, str(tmp_path)).verified("loan_snapshots").select("snapshot_date", "overdue_days")
+    ingest.consolidate_dumps(spark, tables, [OCTOBER], str(tmp_path))
+    stored = Tables(spark, str(tmp_path))["loan_snapshots"].select("snapshot_date", "overdue_days")
     assert sorted(stored.collect()) == [(SEPTEMBER, 1), (SEPTEMBER, 1), (OCTOBER, 3)]
 
 

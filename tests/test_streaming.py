@@ -178,6 +178,18 @@ def test_a_bureau_file_in_another_column_order_stops_the_stream(spark, empty_dat
         LiveBureauScreen(spark, str(tmp_path), empty_data).catch_up()
 
 
+@pytest.mark.parametrize("damaged", ['a|0|0|0|0|0|"called twice', "a|0|0", "a|0|0||5000|0|0|"])
+def test_a_damaged_bureau_file_stops_the_stream_before_anyone_passes(spark, tmp_path, damaged):
+    # The damage is made up for the test.
+    headers = [*BUREAU_HEADERS, "remarks"]
+    (tmp_path / "damaged.csv").write_text(f"{'|'.join(headers)}\n{damaged}\na|0|0|5000|0|0|\n")
+    data = tables(spark, candidates=[{"row_no": 1, "mobile_number": "a"}])
+    job = LiveBureauScreen(spark, str(tmp_path), data, headers=headers)
+    with pytest.raises(StreamingQueryException, match="damaged.csv"):
+        job.catch_up()
+    assert job.read().collect() == []
+
+
 def test_an_older_dump_never_replaces_a_newer_one(feed):
     newest = account(None, OCTOBER, overdue_days=None)
     job = feed(LoanState, [account(7, SEPTEMBER)], [newest, newest], [account(7, AUGUST, overdue_days=40)])
