@@ -47,6 +47,11 @@ def with_descending_rank(rows: DataFrame, group: str, value: str, name: str) ->
     return lookup(rows, ranks, [group, value], nulls_match=True)
 
 
+def with_rows_below(ties: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``rows_before`` and ``group_size`` to a group's distinct values, each with its ``copies``."""
+    return with_positions(_sliced_values(ties, value), group, order=value, slice_order="slice")
+
+
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], key: str, one_in: int, seed: int
 ) -> DataFrame:

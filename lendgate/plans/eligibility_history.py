@@ -7,18 +7,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgate.errors import InputError
 from lendgate.functions.accounts import BAD_DPD
 from lendgate.functions.amounts import MONEY_TOTAL, grand_total, ratio
-from lendgate.functions.expressions import first_match, literal, named, one_of, translated
-from lendgate.operators.exclusions import known_by, list_entries
-from lendgate.operators.features import dated_features, decision_features
+from lendgate.functions.expressions import first_match, literal, named, one_of, rows_of, translated
+from lendgate.operators.exclusions import EXCLUSION_LISTS, known_by, list_entries
+from lendgate.operators.features import dated_features, decision_features, full_features
 from lendgate.operators.joins import stack
-from lendgate.operators.loans import outcome_facts
+from lendgate.operators.loans import dpd_columns, outcome_facts
+from lendgate.operators.ranking import with_rows_below
 from lendgate.operators.rules import eligibility_rules, passing, with_verdict
 from lendgate.periods import trailing_periods
 from lendgate.policy import EligibilityPolicy
 from lendgate.session import concurrently
-from lendgate.sources.folders import output_folder, scratch_table
+from lendgate.sources.folders import materialize, output_folder, scratch_table
 from lendgate.sources.stored import KeyedTable
 from lendgate.sources.tables import Data, Tables
 
@@ -73,13 +75,15 @@ def eligibility_refresh(
     """Bring the stored list of eligible agents up to the as-of date; report who entered or left.
 
     The list, ``eligible_list``, is first built for the ``previous`` run date if it doesn't exist.
-    Only rows that differ from it are written. The report goes to ``eligibility_changes`` and
-    compares with the list before this date's first refresh, so repeating a refresh repeats it.
+    Otherwise the previous date is that of its own last refresh. Only rows that differ from it are
+    written. The report goes to ``eligibility_changes`` and compares with the list before this
+    date's first refresh, so repeating a refresh repeats it.
     """
-    if previous >= policy.as_of:
-        raise ValueError("the previous run date must lie before the as-of date")
     out = output_folder(spark, out_dir)
     stored = KeyedTable(out / "eligible_list", ELIGIBLE_LIST, ["user_key"])
+    previous = max(set(map(date.fromisoformat, stored.applied())) - {policy.as_of}, default=previous)
+    if previous >= policy.as_of:
+        raise InputError(f"the previous run date, {previous}, must lie before the as-of date")
     features = dated_features(Tables.of(spark, data), policy, [previous, policy.as_of])
     decided = with_verdict(features, eligibility_rules(policy, as_of="as_of"))
     is_current = named(is_current=f"as_of = {literal(policy.as_of)}")
@@ -125,6 +129,62 @@ def policy_backtest(
     )
 
 
+def feature_information_value(
+    spark: SparkSession,
+    data: Data,
+    policy: EligibilityPolicy = EligibilityPolicy(as_of=date(2023, 6, 30)),
+    bins: int = 10,
+) -> DataFrame:
+    """Measure how well each feature, as it stood on a past date, told later delinquents from payers.
+
+    A feature's values are ranked exactly and cut into ``bins`` of about equal size, with equal
+    values together and unknown ones in bin 0. A positive ``evidence_weight`` speaks for the agents
+    of a bin. Half an agent is added to each count, so that an empty side has a finite weight.
+    """
+    tables = Tables.of(spark, data)
+    agents = full_features(
+        tables,
+        policy,
+        outcome_facts(tables["loan_snapshots"], after=policy.as_of),
+        entries=known_by(list_entries(tables), policy.as_of),
+    )
+    numbers = ["gtv_avg", "live_accounts", "closed_loans", *dpd_columns(policy.window_months)]
+    features = {
+        "tenure_days": f"datediff({literal(policy.as_of)}, onboard_date)",
+        **{name: name for name in (*numbers, "min_emi_paid", "max_overdue_days")},
+        **{name: f"{name} = 'Yes'" for name in EXCLUSION_LISTS},
+    }
+    values = ({"feature": literal(name), "value": f"double({value})"} for name, value in features.items())
+    ties = materialize(
+        agents.where("later_dpd IS NOT NULL")
+        .selectExpr("later_dpd", rows_of(values))
+        .groupBy("feature", "value")
+        .agg(*named(copies="count(*)", bad=f"count_if(later_dpd > {BAD_DPD})"))
+    )
+    known = with_rows_below(ties.where("value IS NOT NULL"), "feature", "value")
+    per_bin = (
+        stack([known, ties.where("value IS NULL")])
+        .groupBy("feature", *named(bin=f"coalesce(int(1 + {bins} * rows_before div group_size), 0)"))
+        .agg(
+            *named(
+                low_value="min(value)",
+                high_value="max(value)",
+                good_agents="sum(copies - bad)",
+                bad_agents="sum(bad)",
+            )
+        )
+    )
+    shares = {
+        side: f"({side}_agents + 0.5D) / sum({side}_agents + 0.5D) OVER (PARTITION BY feature)"
+        for side in ("good", "bad")
+    }
+    return per_bin.select("*", *named(**shares)).selectExpr(
+        *per_bin.columns,
+        "ln(good / bad) AS evidence_weight",
+        "sum((good - bad) * ln(good / bad)) OVER (PARTITION BY feature) AS information_value",
+    )
+
+
 def _compared(verdicts: DataFrame, stored: KeyedTable, batch: str) -> DataFrame:
     """One row for each agent who is eligible, is on the stored list or was on it before the batch."""
     listed_before = stored.read(before=batch).selectExpr("user_key", "true AS listed_before")

@@ -10,13 +10,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgate.functions.amounts import grand_total, total
+from lendgate.functions.accounts import BAD_DPD
+from lendgate.functions.amounts import grand_total, ratio, total
 from lendgate.functions.expressions import first_match, literal, named, rows_of
 from lendgate.operators import loans
 from lendgate.operators.customers import with_facts
 from lendgate.operators.exclusions import EXCLUSION_LISTS, list_entries, list_facts
 from lendgate.operators.features import require_inputs
-from lendgate.operators.joins import as_of_join, constant_rows, stack
+from lendgate.operators.joins import as_of_join, constant_rows, lookup, stack
 from lendgate.periods import Period
 from lendgate.policy import AS_OF
 from lendgate.sources.folders import output_folder
@@ -119,6 +120,47 @@ def offer_takeup(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def preapproved_loan_performance(spark: SparkSession, data: Data) -> DataFrame:
+    """Compare how the loans taken under a valid offer and the other loans of a month were repaid.
+
+    A loan's limit is the greatest among the offers that were valid on its day. A customer's loans
+    meet their offers as one list of days, which the calendar bounds however many loans they have.
+    """
+    tables = Tables.of(spark, data)
+    taken = tables["loan_history"].where("disbursed_date IS NOT NULL")
+    days = taken.groupBy("urn").agg(*named(days="collect_set(disbursed_date)"))
+    offers = tables["offer_history"].groupBy("urn", "start_date", "end_date")
+    valid_days = "filter(days, day -> day >= start_date AND day <= end_date)"
+    limits = (
+        lookup(offers.agg(*named(offered="max(max_amount_approved)")), days, "urn", "inner")
+        .selectExpr("*", f"explode({valid_days}) AS disbursed_date")
+        .groupBy("urn", "disbursed_date")
+        .agg(*named(offers="count(*)", credit_limit="max(offered)"))
+    )
+    standing = tables["writeoffs"].where("written_back_status = 0").selectExpr("loan_id", "true AS lost")
+    fates = (
+        stack([tables["loan_snapshots"].select("loan_id", "overdue_days"), standing])
+        .groupBy("loan_id")
+        .agg(*named(worst_dpd="max(overdue_days)", lost="bool_or(lost)"))
+    )
+    return (
+        lookup(taken, limits, ["urn", "disbursed_date"])
+        .join(fates, "loan_id", "left")
+        .groupBy(*named(disbursal_month="trunc(disbursed_date, 'month')", pre_approved="offers IS NOT NULL"))
+        .agg(
+            *named(
+                loans="count(*)",
+                sanctioned_total=total("sanctioned_amount"),
+                above_limit="count_if(sanctioned_amount > credit_limit)",
+                observed="count(worst_dpd)",
+                went_bad=f"count_if(worst_dpd > {BAD_DPD})",
+                bad_rate=ratio("went_bad", "observed"),
+                written_off="count_if(lost)",
+            )
+        )
+    )
+
+
 def offer_asof_dpd(spark: SparkSession, data: Data) -> DataFrame:
     """Check past offers against what was known when they began: the customer's latest dump."""
     tables = Tables.of(spark, data)

@@ -72,3 +72,21 @@ SELECT d.day AS exposure_date, count(a.urn) AS customers, coalesce(sum(a.amount)
 FROM days d LEFT JOIN limits a ON a.day = d.day LEFT JOIN limits b ON b.urn = a.urn AND b.day = a.day - 1
 WHERE d.day >= '2023-01-01' GROUP BY d.day
 """
+
+PREAPPROVED_LOAN_PERFORMANCE = """
+WITH loans AS (
+    SELECT loan_id, disbursed_date, sanctioned_amount, count(o.urn) > 0 AS pre_approved,
+           max(max_amount_approved) AS credit_limit
+    FROM loan_history h
+    LEFT JOIN offer_history o ON o.urn = h.urn AND disbursed_date BETWEEN start_date AND end_date
+    WHERE disbursed_date IS NOT NULL GROUP BY ALL
+)
+SELECT date_trunc('month', disbursed_date)::DATE AS disbursal_month, pre_approved, count(*) AS loans,
+       coalesce(sum(sanctioned_amount), 0) AS sanctioned_total,
+       count(*) FILTER (sanctioned_amount > credit_limit) AS above_limit, count(worst) AS observed,
+       count(*) FILTER (worst > 30) AS went_bad, went_bad / nullif(observed, 0) AS bad_rate,
+       count(*) FILTER (loan_id IN (SELECT loan_id FROM writeoffs WHERE written_back_status = 0))
+           AS written_off
+FROM loans LEFT JOIN (SELECT loan_id, max(overdue_days) AS worst FROM loan_snapshots GROUP BY loan_id)
+USING (loan_id) GROUP BY 1, 2
+"""

@@ -6,6 +6,8 @@ from datetime import date
 
 import pytest
 
+from lendgate import EligibilityPolicy
+from lendgate.errors import InputError
 from lendgate.plans.eligibility_history import ELIGIBLE_LIST, eligibility_backfill, eligibility_refresh
 from lendgate.plans.policy_analysis import decision_audit_sample
 from lendgate.plans.shared_sql import VERDICTS
@@ -56,6 +58,14 @@ def test_refresh_inserts_updates_deletes_and_can_be_repeated(spark, tmp_path):
     assert stored.read().collect() == [(4003, 75_000)]
 
 
+def test_refresh_compares_with_the_date_of_the_stored_list(spark, tmp_path):
+    data = sellers(spark, key_4000="Jun-23")
+    eligibility_refresh(spark, data, EligibilityPolicy(as_of=AUGUST), date(2023, 7, 31), str(tmp_path))
+    assert eligibility_refresh(spark, data, out_dir=str(tmp_path)).collect() == [(4000, "left", 75_000, 0)]
+    with pytest.raises(InputError, match=str(OCTOBER)):
+        eligibility_refresh(spark, data, EligibilityPolicy(as_of=SEPTEMBER), AUGUST, str(tmp_path))
+
+
 @pytest.mark.parametrize("data_set", ["sample_data", "awkward_data", "empty_data"])
 def test_audit_sample_takes_a_twentieth_of_every_stratum(spark, request, data_set):
     folder = request.getfixturevalue(data_set)
