@@ -56,7 +56,7 @@ def gtv_forecast(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFr
 
 def seller_panel(sales: DataFrame, last_month: date) -> DataFrame:
     """Features and outcome for each seller and each ``target_month`` after their first, up to the last."""
-    totals = named(first_month="min(sales_month)", totals="map_from_entries(collect_list((sales_month, gtv)))")
+    totals = "map_from_entries(collect_list((sales_month, gtv)))"
     ages = f"explode(sequence(1, {calendar_months('first_month', literal(last_month))})) AS age"
     history = {
         f"ago_{back}": f"coalesce(totals[add_months(first_month, age - {back})], 0)"
@@ -65,7 +65,7 @@ def seller_panel(sales: DataFrame, last_month: date) -> DataFrame:
     return (
         monthly_totals(sales)
         .groupBy("user_key")
-        .agg(*totals)
+        .agg(*named(first_month="min(sales_month)", totals=totals))
         .where(f"first_month < {literal(last_month)}")
         .selectExpr("*", ages)
         .select("user_key", "age", *named(target_month="add_months(first_month, age)", **history))

@@ -152,7 +152,8 @@ def _fit_limit(examples: DataFrame, limits: LimitPolicy) -> str:
     if lowest is None:
         return literal(float(limits.minimum))
     fitted = f"exp({fit_regression(examples, list(FEATURES), 'ln(given_max)')})"
-    return f"greatest(least(greatest({fitted}, {literal(lowest)}), {literal(min(highest, LARGEST_LIMIT))}), 1)"
+    lowest, highest = (literal(min(max(bound, 1.0), LARGEST_LIMIT)) for bound in (lowest, highest))
+    return f"least(greatest({fitted}, {lowest}), {highest})"
 
 
 def _is_affordable(limits: LimitPolicy) -> str:

@@ -23,7 +23,8 @@ def under_their_names(rows):
 
 
 def test_a_campaign_reads_mapped_tables_and_dumps_and_publishes_once(spark, database, awkward_data, tmp_path):
-    given, sources = Tables(spark, awkward_data), {"loan_dumps": DatabaseTable(database, "dump_", THEIR_NAMES)}
+    given = Tables(spark, awkward_data)
+    sources = {"loan_dumps": DatabaseTable(database, "dump_", THEIR_NAMES)}
     for name in ("agents", "agent_sales", "loan_history", "writeoffs", "otr_list", "dls_list"):
         database.append(under_their_names(given[name]), f"their_{name}")
         sources[name] = DatabaseTable(database, f"their_{name}", THEIR_NAMES)

@@ -63,7 +63,8 @@ def test_a_debt_that_a_damaged_line_hides_does_not_pass_the_screen(spark, tmp_pa
 
 
 def test_a_stray_quote_in_a_candidate_sheet_swallows_no_row(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('row_no,user_key,urn,mobile_number,branch_code\n1,1,1,1,"0001\n2,2,2,2,2\n')
+    header = "row_no,user_key,urn,mobile_number,branch_code"
+    (tmp_path / "in.csv").write_text(f'{header}\n1,1,1,1,"0001\n2,2,2,2,2\n')
     with pytest.raises(MalformedFileError, match="never closed"):
         load_candidate_sheet(spark, f"{tmp_path}/in.csv")
 

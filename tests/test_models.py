@@ -168,7 +168,8 @@ def test_five_segments_explain_most_of_the_variance(spark, request, data_set):
 
 
 def test_limits_recover_a_hidden_rule_for_agents_without_an_approval(spark, sample_data):
-    ruled = run_sql(f"SELECT user_key, urn, 300 * sqrt(window_gtv / 3) FROM {ELIGIBLE}", sample_data).fetchall()
+    hidden = "300 * sqrt(window_gtv / 3)"
+    ruled = run_sql(f"SELECT user_key, urn, {hidden} FROM {ELIGIBLE}", sample_data).fetchall()
     sheet = spark.createDataFrame(ruled, "row_no long, urn string, max_amount_approved double")
     approvals = sheet.where("row_no % 2 = 0").selectExpr("*", "'' AS branch_code", "1 AS min_amount_approved")
 
