@@ -3,6 +3,11 @@
 Every stage is a function of the session, the documents that the stage before kept, and the folder
 of input tables. Its result is stored as Parquet and read back, so a lost executor costs at most
 the stage that is running.
+
+All stages take texts of any length whole, and give no rows for no rows. The first four hand on
+whole rows unchanged, whatever further columns they have; the last leaves such columns out. Null is
+a source like any other, a row whose ``lang`` is null is judged but not learned from, and a null
+``doc_id`` loses against every other id.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the largest id of each set of equal texts. Null equals the empty text."""
+    """Keep the row with the largest id of equal texts, and one of a tie. Null equals empty."""
     return drop_exact_duplicates(docs)
 
 
@@ -39,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed token ids, with digests of the ids and of their decoding."""
+    """Replace each text by its packed token ids, with digests. A null text has no tokens."""
     encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), default_tokenizer())
     return encoded.selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS, "lang", "source", "token_ids")
 
