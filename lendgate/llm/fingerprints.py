@@ -123,8 +123,8 @@ def _fronts(radius: int, leading: int) -> np.ndarray:
 
 def _table_tiles(distinct: DataFrame, fronts: np.ndarray, side: int) -> DataFrame:
     keys = array_of(f"fingerprint & {front}L" for front in fronts)
-    entries = distinct.selectExpr(f"posexplode({keys}) AS (table_no, front)", "fingerprint", "true AS is_host")
-    return tiles(entries, "table_no", "front", side=side)
+    entries = distinct.selectExpr(f"posexplode({keys}) AS (table_no, front)", "fingerprint")
+    return tiles(entries.withColumn("is_host", F.lit(True)), "table_no", "front", side=side)
 
 
 def _pairs(

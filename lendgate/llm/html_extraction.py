@@ -15,6 +15,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendgate.llm.chain_crf import ChainModel, Item, fit_chain_model
 from lendgate.llm.html_blocks import FURNITURE, Block, Element, read_blocks
@@ -35,7 +36,11 @@ STOCK_PHRASE = re.compile(
 SHORT_BLOCK_CHARS = 400
 
 EXAMPLES = pa.schema(
-    {"features": pa.list_(pa.list_(pa.string())), "ties": pa.list_(pa.bool_()), "labels": pa.list_(pa.bool_())}
+    {
+        "features": pa.list_(pa.list_(pa.string())),
+        "ties": pa.list_(pa.bool_()),
+        "labels": pa.list_(pa.bool_()),
+    }
 )
 
 
@@ -47,7 +52,7 @@ def train_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -
     """
     usable = labelled.where(f"main_text IS NOT NULL AND octet_length(html) <= {SAMPLE_PAGE_BYTES}")
     examples = usable.select(utf8("html").alias("html"), "main_text").mapInArrow(
-        _examples, "features array<array<string>>, ties array<boolean>, labels array<boolean>"
+        _examples, from_arrow_schema(EXAMPLES)
     )
     drawn = examples.selectExpr("*", "xxhash64(*) AS draw").orderBy("draw").limit(training_pages).collect()
     return fit_chain_model([(list(map(Item, row.features, row.ties)), row.labels) for row in drawn])
@@ -59,7 +64,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     A null or empty page, or one without an article, has the empty text. Repeated rows stay
     repeated, a column of that name is replaced, and no rows give no rows. Nothing is shuffled.
     """
-    return pages.withColumn("text", map_texts("html", partial(map, partial(main_text, model=model)), "string"))
+    extract = partial(main_text, model=model)
+    return pages.withColumn("text", map_texts("html", partial(map, extract), "string"))
 
 
 def main_text(html: bytes, model: ChainModel) -> str:

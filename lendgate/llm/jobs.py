@@ -81,7 +81,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, the one that stays, and the digest of its text."""
     digest = f"sha2({ascii_lower('text')}, 256) AS text_sha256"
-    return exact_duplicates(read_documents(spark, folder).selectExpr("doc_id", "text", digest), ["text_sha256"])
+    documents = read_documents(spark, folder).selectExpr("doc_id", "text", digest)
+    return exact_duplicates(documents, carry=["text_sha256"])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,7 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and a digest of each document's certain personal data, and a list of all its spans."""
 
     def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+        return f"array_join(transform({spans}, it -> concat_ws(':', it.kind, it.start, it.stop)), ',')"
 
     kinds = [kind.name for kind in KINDS if kind.certain]
     found = find_personal_data(read_documents(spark, folder))

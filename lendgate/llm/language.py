@@ -163,7 +163,8 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for rows in portions(texts)
                 for _, grams in _grams(texts[rows].to_pylist())
             ]
-            summed = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("uses", "sum")])
+            by_gram = pa.concat_tables(tallies).group_by("gram", use_threads=False)
+            summed = by_gram.aggregate([("uses", "sum")])
             columns = [pa.repeat(language, len(summed)), summed["gram"], summed["uses_sum"]]
             yield from pa.table(columns, names=["language", "gram", "uses"]).to_batches()
 

@@ -148,7 +148,8 @@ class _Layout:
 
     def _sidebar(self) -> str:
         blurb = self._maybe(0.6, f"<p>{self._phrase(8, 60)}.</p>")
-        return self._part("sidebar", f"<h3>{self._phrase(1, 3)}</h3>{blurb}{self._maybe(0.8, self._links(6))}")
+        links = self._maybe(0.8, self._links(6))
+        return self._part("sidebar", f"<h3>{self._phrase(1, 3)}</h3>{blurb}{links}")
 
     def _comments(self) -> str:
         posts = (
@@ -174,7 +175,8 @@ class _Layout:
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
     def _several(self, tag: str, fewest: int, most: int) -> str:
-        return "".join(self._tagged(tag, self._phrase(fewest, most)) for _ in range(self._draws.randint(2, 4)))
+        count = self._draws.randint(2, 4)
+        return "".join(self._tagged(tag, self._phrase(fewest, most)) for _ in range(count))
 
     def _phrase(self, fewest: int, most: int) -> str:
         start, length = self._draws.randrange(len(self._words)), self._draws.randint(fewest, most)

@@ -50,17 +50,19 @@ GIVEN_NAMES = """Ahmed Ali Amit Ana Andrea Andreas Anita Anna Antonio Barbara Ca
     Jennifer John José Joseph Juan Julia Karen Klaus Laura Linda Lisa Luis Manuel Maria María Marie Mark
     Martin Mary Michael Michel Mohammed Monika Nathalie Olga Patricia Paul Pedro Peter Pierre Priya Rahul
     Richard Robert Sabine Sarah Sophie Stefan Sunita Susan Thomas Ursula Wei William Wolfgang"""
-FAMILY_NAMES = """Bernard Brown Chen Davis Dubois Fernández Fischer Garcia García González Johnson Jones Khan
-    Kumar López Martínez Meyer Miller Moreau Müller Nguyen Patel Pérez Rodríguez Schmidt Schneider Sharma
-    Singh Smith Taylor Wang Weber Williams Wilson"""
-IMPERSONAL_WORDS = """Avenue Bank City College Commons Company Corporation Foundation Group Hotel Inc Institute
-    Lake License Ltd Mount New Park Public River Road Saint San Santa School Software Street United University"""
+FAMILY_NAMES = """Bernard Brown Chen Davis Dubois Fernández Fischer Garcia García González Johnson Jones
+    Khan Kumar López Martínez Meyer Miller Moreau Müller Nguyen Patel Pérez Rodríguez Schmidt Schneider
+    Sharma Singh Smith Taylor Wang Weber Williams Wilson"""
+IMPERSONAL_WORDS = """Avenue Bank City College Commons Company Corporation Foundation Group Hotel Inc
+    Institute Lake License Ltd Mount New Park Public River Road Saint San Santa School Software Street
+    United University"""
 TITLES = "Mr Mrs Ms Miss Dr Prof Dear Contact Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
 
 STREET_TYPES = "Street St Avenue Ave Road Rd Lane Boulevard Blvd Drive Court Place Way"
 
 # Words after which a number or code names a thing rather than a person.
-COUNTER_CUES = "build checksum commit digest invoice isbn md5 order release serial sha1 sha256 sku ticket version"
+COUNTER_CUES = """build checksum commit digest invoice isbn md5 order release serial sha1 sha256 sku ticket
+    version"""
 
 LUHN = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),

@@ -13,7 +13,7 @@ from lendgate.llm.jobs import default_tokenizer
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpus import documents, odd_texts, with_clashes
 
-PIECES = [" ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "'", "'s", "'re", "it", "7", ".", "日本", "。", "😀"]
+PIECES = [" ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", *"' 's 're it 7 . 日本 。 😀".split()]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def whole_text_ids(tokenizer):
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    ranks = tokenizer.ranks
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text), "<u4").tobytes()
 
 
@@ -59,7 +60,8 @@ def test_odd_rows_are_encoded_like_whole_texts_and_come_back(spark, tokenizer, w
     at_once = encode_and_decode(given, tokenizer)
     assert physical_plan(at_once).count(") ArrowEvalPython") == 1
     for found in (at_once, decode_tokens(encode_texts(given, tokenizer), tokenizer)):
-        assert_same_rows(found.select("doc_id", "token_ids", "n_tokens", "decoded", "ids").collect(), expected)
+        shown = found.select("doc_id", "token_ids", "n_tokens", "decoded", "ids")
+        assert_same_rows(shown.collect(), expected)
 
 
 def test_no_rows(spark, tokenizer):

@@ -25,7 +25,9 @@ def groups() -> list[list[tuple]]:
 def test_odd_rows_are_grouped_like_equal_texts(spark):
     found = exact_duplicates(with_clashes(documents(spark, ROWS), CLASHES), carry=["digest", "kept"])
     expected = [
-        (doc_id, rows[-1][0], len(rows), doc_id == rows[-1][0], "mine") for rows in groups() for doc_id, _ in rows
+        (doc_id, rows[-1][0], len(rows), doc_id == rows[-1][0], "mine")
+        for rows in groups()
+        for doc_id, _ in rows
     ]
     assert_same_rows(found.collect(), expected)
 
@@ -36,7 +38,8 @@ def test_one_whole_row_of_each_text_stays_even_with_a_full_bitmap(spark, monkeyp
     kept = drop_exact_duplicates(rows)
     assert kept.dtypes == rows.dtypes
     assert "Python" not in physical_plan(kept)
-    assert_same_rows(kept.select("doc_id", "text", "row").collect(), [(*rows[-1], "mine") for rows in groups()])
+    expected = [(*group[-1], "mine") for group in groups()]
+    assert_same_rows(kept.select("doc_id", "text", "row").collect(), expected)
 
 
 def test_only_texts_that_share_length_and_opening_are_hashed_in_full(spark):

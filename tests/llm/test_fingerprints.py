@@ -19,7 +19,8 @@ def distance(one: int, other: int) -> int:
 
 def plain_fingerprint(text: str | None) -> int:
     terms = Counter((text or "").encode().lower().split())
-    voters = [(xxhash.xxh64_intdigest(term), min(len(term), 12) * n.bit_length()) for term, n in terms.items()]
+    weights = [min(len(term), 12) * count.bit_length() for term, count in terms.items()]
+    voters = list(zip(map(xxhash.xxh64_intdigest, terms), weights))
     votes = [sum(weight if bits >> bit & 1 else -weight for bits, weight in voters) for bit in range(64)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -33,15 +34,12 @@ def test_odd_texts_get_the_fingerprint_of_a_plain_vote(spark):
 def test_likeness_falls_with_the_share_of_the_text_that_is_replaced(spark):
     draw = Random(2)
     pairs = [(prose(draw, 300), prose(draw, 300)) for _ in range(40)]
-    rows = [
-        (replaced, one, edited)
-        for one, other in pairs
-        for replaced, edited in enumerate([one, with_word_changed(draw, one), one[:1000] + other[1000:], other])
-    ]
+    edits = [[one, with_word_changed(draw, one), one[:1000] + other[1000:], other] for one, other in pairs]
+    rows = [(replaced, texts[0], edited) for texts in edits for replaced, edited in enumerate(texts)]
     prints = spark.createDataFrame(rows, "replaced int, one string, other string").select(
         "replaced", term_simhash("one").alias("one"), term_simhash("other").alias("other")
     )
-    means = prints.select("replaced", likeness("one", "other").alias("alike")).groupBy("replaced").avg("alike")
+    means = prints.withColumn("alike", likeness("one", "other")).groupBy("replaced").avg("alike")
     same, near, half, unrelated = (mean for _, mean in sorted(means.collect()))
     assert same == 1 and near > 0.95 and 0.62 < half < 0.8 and 0.45 < unrelated < 0.58
 
@@ -61,7 +59,8 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, lead
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] <= radius])
 
     def summary(own: int) -> tuple:
-        near = sorted((distance(own, other), other) for other in set(prints) if 0 < distance(own, other) <= radius)
+        others = sorted((distance(own, other), other) for other in set(prints) - {own})
+        near = [pair for pair in others if pair[0] <= radius]
         return own, "mine", "mine", prints.count(own) - 1, len(near), near[0][1] if near else None
 
     summaries = with_neighbours(with_clashes(rows, "row n_near"), radius, leading, tile_side=8)

@@ -16,37 +16,43 @@ from lendgate.llm.page_labels import labelled_pages
 from tests.llm.corpus import with_clashes
 
 PAGES = "page_id long, html string"
-MARKUP = """<p> </p> <div> </div> <li> <td> <tr> </table> <b> </b> <br> <script> </script> <!-- --> <![ ]]> <! <?
-    </html> <html> <header> <title> <h1> < > " = & &# &#x 99999999999 ; text é""".split()
+MARKUP = """<p> </p> <div> </div> <li> <td> <tr> </table> <b> </b> <br> <script> </script> <!-- --> <![ ]]>
+    <! <? </html> <html> <header> <title> <h1> < > " = & &# &#x 99999999999 ; text é""".split()
 
 HEADLINE = "Harbour bridge reopens after two years"
 STORY = [
-    "The old harbour bridge opened to traffic again on Monday, after repairs that took twice as long as planned.",
+    "The old harbour bridge opened to traffic again on Monday, after repairs that took twice as long as "
+    "planned.",
     "Nobody cheered.",
-    "Engineers replaced all forty cables and most of the deck, and the council says that the work should last "
-    "for another sixty years if the tolls pay for regular painting.",
-    "Buses return to their former routes next week, and the ferry will keep running until the end of the year.",
+    "Engineers replaced all forty cables and most of the deck, and the council says that the work should "
+    "last for another sixty years if the tolls pay for regular painting.",
+    "Buses return to their former routes next week, and the ferry will keep running until the end of the "
+    "year.",
 ]
 PARTS = {
     "story": f"<h1>{HEADLINE}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in STORY),
-    "menu": "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("News", "Sport", "Jobs")) + "</ul>",
+    "menu": '<ul><li><a href="/n">News</a><li><a href="/s">Sport</a><li><a href="/j">Jobs</a></ul>',
     "notice": "<p>We and our partners store cookies on your device to measure how the site is used.</p>",
     "advert": "Winter tyres at half price, this week only, at all our branches in town.",
-    "comments": "<h3>2 responses</h3><div><p>About time too. I have been taking the long way round for years.</p>"
-    "</div><div><p>The tolls are a scandal and everybody knows it.</p></div>",
+    "comments": """<h3>2 responses</h3>
+        <div><p>About time too. I have been taking the long way around for years.</p></div>
+        <div><p>The tolls are a scandal and everybody knows it.</p></div>""",
     "sidebar": '<h3>Most read</h3><ul><li><a href="/1">Mayor resigns over parking</a></ul>',
     "footer": "&copy; 2024 The Example Courier",
 }
 SITES = {
-    "landmarks": """<header>The Courier</header><nav>{menu}</nav><div role="dialog">{notice}</div><main><article>
-        {story}<div class="ad-slot">{advert}</div><section id="comments">{comments}</section></article></main>
+    "landmarks": """<header>The Courier</header><nav>{menu}</nav><div role="dialog">{notice}</div>
+        <main><article>{story}<div class="ad-slot">{advert}</div>
+        <section id="comments">{comments}</section></article></main>
         <aside>{sidebar}</aside><form><p>Get our letter every morning.</p></form><footer>{footer}</footer>""",
-    "classes": """<div class="site has-sidebar"><div id="topNav">{menu}</div><div class="cookie-bar">{notice}</div>
+    "classes": """<div class="site has-sidebar"><div id="topNav">{menu}</div>
+        <div class="cookie-bar">{notice}</div>
         <div class="post-body">{story}</div><div class="sponsored">{advert}</div>
         <div class="comment-list">{comments}</div><div class="sidebar">{sidebar}</div></div>
         <div id="footer">{footer}</div>""",
-    "opaque": """<div class="a1">{menu}</div><div class="b2">{notice}</div><div><div class="c3">{story}</div>
-        <div class="d4">{comments}</div></div><div class="e5">{sidebar}</div><div class="f6">{footer}</div>""",
+    "opaque": """<div class="a1">{menu}</div><div class="b2">{notice}</div>
+        <div><div class="c3">{story}</div><div class="d4">{comments}</div></div>
+        <div class="e5">{sidebar}</div><div class="f6">{footer}</div>""",
     "table": "<table><tr><td>{menu}<td>{story}<td>{sidebar}<tr><td>{footer}</table>",
 }
 
@@ -64,7 +70,8 @@ def model(pages) -> ChainModel:
 def test_blocks_are_decoded_collapsed_and_free_of_code():
     title, blocks = read_blocks(
         """<title>A &amp; B</title><style>p {}</style><script>var t = "</p><p>no";</script><!-- no -->
-        <p> one\n <b>t<i>wo</b><br>&lt;3&#33; &amp;amp;<p>x<br> <br>y</span></div><ul><li><a href=/>a</a> b<li>c</ul>
+        <p> one\n <b>t<i>wo</b><br>&lt;3&#33; &amp;amp;<p>x<br> <br>y</span></div>
+        <ul><li><a href=/>a</a> b<li>c</ul>
         <div hidden>no</div><p style="display: none">no</p><button>no</button>last"""
     )
     assert title == "A & B"
@@ -82,16 +89,18 @@ def test_no_markup_is_too_broken(model, page):
 def test_viterbi_finds_the_best_of_all_labellings():
     draw = np.random.default_rng(0)
     for length in [*range(7)] * 10:
-        model = ChainModel(dict(zip("abcd", draw.normal(size=4).tolist())), draw.normal(size=(2, 2, 2)).tolist())
+        weights = dict(zip("abcd", draw.normal(size=4).tolist()))
+        model = ChainModel(weights, draw.normal(size=(2, 2, 2)).tolist())
         chain = [Item(draw.choice([*"abcde"], 2), bool(draw.integers(2))) for _ in range(length)]
 
         def score(labels) -> float:
             return sum(
-                model.transitions[tied][before][label] + label * sum(model.weights.get(f, 0) for f in features)
+                model.transitions[tied][before][label] + label * sum(weights.get(f, 0) for f in features)
                 for (features, tied), before, label in zip(chain, [False, *labels], labels)
             )
 
-        assert score(model.decode(chain)) == pytest.approx(max(map(score, product([False, True], repeat=length))))
+        best = max(map(score, product([False, True], repeat=length)))
+        assert score(model.decode(chain)) == pytest.approx(best)
 
 
 def test_the_field_learns_labels_that_only_the_neighbours_reveal():
@@ -120,7 +129,8 @@ def test_sites_that_the_crawl_does_not_have(model, site):
 
 def test_odd_rows(spark, model):
     endless = f"<nav>{PARTS['menu']}</nav>{'<div>' * 5000}<article>{f'<p>{STORY[0]}' * 20_000}"
-    rows = [(1, None), (2, ""), (2, ""), (None, "<script>only code"), (3, f"<nav>&#{'9' * 5000};"), (4, endless)]
+    rows = [(1, None), (2, ""), (2, ""), (None, "<script>only code")]
+    rows += [(3, f"<nav>&#{'9' * 5000};"), (4, endless)]
     found = extract_main_text(with_clashes(spark.createDataFrame(rows, PAGES), "text"), model)
     assert [row.text for row in found.collect()] == [""] * 5 + ["\n\n".join([STORY[0]] * 20_000)]
 

@@ -103,7 +103,8 @@ def test_another_seed_takes_other_documents(spark, rows):
 
 @pytest.mark.parametrize("given", [[], [(1, None, None, None)]])
 def test_no_words_make_an_empty_mix(spark, given):
-    assert [row.taken for row in plan_mix(documents(spark, given)).words_taken().collect()] == [0] * len(given)
+    planned = plan_mix(documents(spark, given)).words_taken()
+    assert [row.taken for row in planned.collect()] == [0] * len(given)
     assert mix_documents(documents(spark, given)).collect() == []
 
 

@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents with planted copies, junk and odd rows."""
 
+from collections import Counter
 from hashlib import sha256
 from random import Random
 
@@ -28,7 +29,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
         before, docs = docs, materialize(stage(spark, docs, "unused"))
         assert docs.dtypes == before.dtypes and set(docs.collect()) <= set(before.collect())
         if name in expected:
-            assert sorted(str(row[0]) for row in docs.collect()) == sorted(str(row[0]) for row in expected[name])
+            assert Counter(row[:2] for row in docs.collect()) == Counter(row[:2] for row in expected[name])
 
     mixed, tokenizer = docs.collect(), default_tokenizer()
     assert len(set(mixed)) < len(mixed)
