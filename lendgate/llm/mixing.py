@@ -40,6 +40,10 @@ MAX_SOURCES = 100_000
 # NumPy's hypergeometric sampler takes fewer than 10 ** 9 items. Blocks grow to stay below that.
 MAX_BLOCKS = 900_000_000
 
+# The words that a source still lacks when its next document is too long are made up from this many
+# of the documents that follow.
+CLOSING_CHOICES = 256
+
 UNIT = ["doc_id", "source"]
 PLACE = ["epoch", "shard", "position"]
 SOURCE_PLAN = pa.schema(
@@ -109,11 +113,13 @@ class Mix:
 def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Decide how often each document is taken and where each copy goes.
 
-    Documents are taken whole, so a source misses its target by half a document at most. The plan
-    depends on the rows and the seed alone, not on their order or partitioning. Null is a source
-    like any other. A null or blank text has size 0 and isn't taken. Rows that agree in ``doc_id``
-    and ``source``, even in null, are taken together. Other columns are ignored, and no rows give
-    an empty plan.
+    Documents are taken whole. A source usually ends within a few words of its target, and never
+    misses it by more than half a document. The plan depends on the rows and the seed alone, not on
+    their order or partitioning.
+
+    Null is a source like any other. A null or blank text has size 0 and isn't taken. Rows that
+    agree in ``doc_id`` and ``source``, even in null, are taken together. Other columns are ignored,
+    and no rows give an empty plan.
     """
     spark = documents.sparkSession
     sizes = materialize(documents.select("doc_id", *named(source="string(source)", size=word_count("text"))))
@@ -170,7 +176,7 @@ def _source_plans(sizes: DataFrame, recipe: Recipe) -> list[dict]:
 
 
 def _copies_in_blocks(sizes: DataFrame, plans: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """A row per document and ``epoch`` within the target, with the ``block`` that holds its middle.
+    """A row per document and ``epoch`` within the target, with the ``block`` in which it starts.
 
     A source of n documents is laid out in the square root of n slices, so no task sorts it whole.
     """
@@ -179,12 +185,40 @@ def _copies_in_blocks(sizes: DataFrame, plans: DataFrame, block_words: int, seed
         "*", f"xxhash64({seed}L, doc_id, source) AS draw", "pmod(draw, slices) AS slice"
     )
     laid_out = with_positions(drawn, "source_no", order="draw, doc_id", slice_order="slice")
-    return (
-        laid_out.selectExpr("*", "explode(sequence(0, int(target / source_size))) AS epoch")
-        .selectExpr("*", "epoch * source_size + rows_before + copies div 2 AS middle")
-        .where("middle < target")
-        .selectExpr(*UNIT, "source_no", "draw", "epoch", f"middle div {block_words} AS block")
+    stream = (
+        laid_out.where("target > 0")
+        .selectExpr("*", "explode(sequence(0, int(ceil(target / source_size)) - 1)) AS epoch")
+        .selectExpr(
+            *(*UNIT, "source_no", "draw", "epoch", "target", "copies AS words"),
+            "epoch * source_size + rows_before AS start",
+        )
     )
+    closing = (
+        stream.where("start + words > target")
+        .selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY start) AS turn")
+        .where(f"turn <= {CLOSING_CHOICES}")
+        .drop("turn")
+        .groupBy("source_no")
+        .applyInArrow(_closing_documents, stream.schema.toNullable())
+    )
+    taken = stream.where("start + words <= target").unionByName(closing)
+    return taken.selectExpr(*UNIT, "source_no", "draw", "epoch", f"start div {block_words} AS block")
+
+
+def _closing_documents(choices: pa.Table) -> pa.Table:
+    """In turn each document that still fits the target, and one more if that ends nearer to it."""
+    waiting = choices.sort_by("start").to_pylist()
+    reached, target, chosen, too_long = waiting[0]["start"], waiting[0]["target"], [], []
+    for document in waiting:
+        if reached + document["words"] <= target:
+            chosen.append(document | {"start": reached})
+            reached += document["words"]
+        else:
+            too_long.append(document)
+    shortest = min(too_long, key=lambda document: document["words"])
+    if reached + shortest["words"] / 2 < target:
+        chosen.append(shortest | {"start": reached})
+    return pa.Table.from_pylist(chosen, choices.schema)
 
 
 def _drawn_blocks(

@@ -78,6 +78,13 @@ def test_each_source_ends_within_half_a_document_of_its_target(spark, rows):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
 
 
+def test_a_long_document_at_the_target_gives_way_to_short_ones(spark):
+    rows = [(n, "word " * (5000 if n % 50 == 0 else 1 + n % 7 * 30), None, "only") for n in range(200)]
+    for seed in range(3):
+        taken = plan_mix(documents(spark, rows), Recipe(share=1.3, seed=seed)).words_taken()
+        assert taken.selectExpr("abs(sum(taken) - max(target))").first()[0] < 16
+
+
 def test_the_mix_holds_the_planned_rows_in_shuffled_shards_however_the_input_is_ordered(spark, rows):
     planned = Counter()
     for row in plan_mix(documents(spark, rows), SMALL_SHARDS).words_taken().collect():
