@@ -15,23 +15,25 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", wrapped, strides=(1,)).astype(np.uint64)
 
 
-def sorted_rotations(data: np.ndarray) -> np.ndarray:
-    """The cyclic suffix array, by prefix doubling on the rotations that are still tied."""
-    size, keys = len(data), words_at(data)
+def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
+    """The cyclic suffix array to at least ``depth`` bytes, by prefix doubling on what is still tied.
+
+    Backward search only counts the bytes above and within an interval, whatever their order. The
+    transform of this array therefore serves for all strings of up to ``depth`` bytes.
+    """
+    keys = words_at(data)
     order = np.argsort(keys)
-    rank = np.empty(size, np.int32)
-    rows, starts, keys, known = np.arange(size), order, keys[order], WORD_BYTES
-    while known < size:
+    rank = np.empty(len(data), np.int32)
+    rows, starts, keys, known = np.arange(len(data)), order, keys.take(order), WORD_BYTES
+    while known < depth and len(rows):
         is_new = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         heads = np.maximum.accumulate(rows * is_new[:-1])
         rank[starts] = heads
         tied = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
-        if not len(tied):
-            break
-        rows, starts = rows[tied], starts[tied]
-        keys = heads[tied] << 32 | rank.take(starts + known, mode="wrap")
+        rows, starts = rows.take(tied), starts.take(tied)
+        keys = heads.take(tied) << 32 | np.roll(rank, -known).take(starts)
         by_key = np.argsort(keys, kind="stable")
-        starts, keys = starts[by_key], keys[by_key]
+        starts, keys = starts.take(by_key), keys.take(by_key)
         order[rows] = starts
         known *= 2
     return order
@@ -61,10 +63,10 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
         # A byte's first and last row in an interval map to the two ends of its extension.
         widths = high - low
         rows = spread(low, widths)
-        firsts = rows.compress(previous[rows] < np.repeat(low, widths))
-        lasts = rows.compress(following[rows] >= np.repeat(high, widths))
-        low, high = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
-        is_open = common[high] == limit
+        firsts = rows.compress(previous.take(rows) < np.repeat(low, widths))
+        lasts = rows.compress(following.take(rows) >= np.repeat(high, widths))
+        low, high = np.sort(extended.take(firsts)), np.sort(extended.take(lasts)) + 1
+        is_open = common.take(high) == limit
         low, high = low.compress(is_open), high.compress(is_open)
         common[high] = level
         if not len(low):

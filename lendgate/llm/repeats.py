@@ -40,13 +40,13 @@ from lendgate.sources.folders import Folder, materialize, scratch_folder, scratc
 MIN_LENGTH = 100
 SHORTEST_MIN_LENGTH = 16
 
-# The most text that one home sends to one shard. Shards hold half of it on average, and indexing
-# takes about 80 bytes of memory per byte.
-SHARD_BYTES = 1 << 20
+# The text in an average shard, of which one home may fill half. Indexing takes about 80 bytes of
+# memory per byte.
+SHARD_BYTES = 1 << 19
 
-# Documents are cut into excerpts of this many windows, and those into stretches of about this many.
+# Documents are cut into excerpts of this many windows, and those into stretches of up to this many.
 EXCERPT_WINDOWS = 1 << 14
-STRETCH_WINDOWS = 850
+STRETCH_WINDOWS = 1 << 11
 
 # The smallest hash over a window's substrings of this length selects its core.
 SEED_BYTES = 7
@@ -73,8 +73,8 @@ def remove_repeats(
     """
     if min_length < SHORTEST_MIN_LENGTH:
         raise ValueError(f"min_length must be at least {SHORTEST_MIN_LENGTH}")
-    if shard_bytes < 4 * (EXCERPT_WINDOWS + min_length):
-        raise ValueError("shard_bytes must leave room for four excerpts")
+    if shard_bytes < 8 * (EXCERPT_WINDOWS + min_length):
+        raise ValueError("shard_bytes must leave room for eight excerpts")
     texts = documents.select("doc_id", utf8("text").alias("bytes")).select(
         "*", *named(doc_order=f"coalesce(bigint(doc_id), {NO_PLACE}L)", text_hash="xxhash64(bytes)")
     )
@@ -132,11 +132,12 @@ def _routes(excerpts: DataFrame, min_length: int, stride: int, folder: Folder) -
 def _shards(excerpts: DataFrame, routes: DataFrame, shard_bytes: int, salt: int) -> DataFrame:
     """The text of each stretch with its ``shard``, and whether its home ``is_split``."""
     total = routes.agg(F.sum("size")).first()[0] or 1
-    crowded = routes.groupBy("home").agg(*named(parts=f"ceil(sum(size) / {shard_bytes})")).where("parts > 1")
+    parts = named(parts=f"ceil(sum(size) / {shard_bytes // 2})")
+    crowded = routes.groupBy("home").agg(*parts).where("parts > 1")
     part = f"pmod(xxhash64(excerpt, {salt}), coalesce(parts, 1))"
     stretch = f"""struct(
         offset, size, parts IS NOT NULL AS is_split,
-        pmod(xxhash64(home, {part}), {math.ceil(2 * total / shard_bytes)}) AS shard)"""
+        pmod(xxhash64(home, {part}), {math.ceil(total / shard_bytes)}) AS shard)"""
     orders = lookup(routes, crowded, "home").groupBy("excerpt").agg(*named(wanted=f"collect_list({stretch})"))
     return (
         lookup(excerpts, orders, "excerpt", "inner")
@@ -200,7 +201,7 @@ def _judge(shard: pa.Table, min_length: int) -> pa.Table:
     """A shard's runs of repeated windows, and with their ``bytes`` the runs that are undecided."""
     shard = shard.sort_by([(name, "ascending") for name in DOCUMENT])
     data, starts, sizes = _joined(shard["bytes"])
-    order = sorted_rotations(data)
+    order = sorted_rotations(data, min_length)
     groups = np.flatnonzero(common_prefixes(data[order - 1], min_length) < min_length)
 
     # A window's place orders it in the corpus. Suffixes that run out of their stretch have none.
@@ -229,13 +230,9 @@ def _judge(shard: pa.Table, min_length: int) -> pa.Table:
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts in one array, with their starts and sizes.
-
-    Each is followed by its number, so that copies differ once they end and sorting can stop there.
-    """
-    data = b"".join(text + number.to_bytes(4, "little") for number, text in enumerate(texts.to_pylist()))
+    """Texts in one array, with their starts and sizes."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    return np.frombuffer(data, np.uint8), np.cumsum(sizes + 4) - sizes - 4, sizes
+    return np.frombuffer(b"".join(texts.to_pylist()), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
 def _cut(text: str, runs: str) -> Column:
