@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -21,6 +21,9 @@ from lendgate.functions.expressions import literal
 PORTION_BYTES = 1 << 17
 PORTION_ROWS = 1 << 10
 
+# Several copies of a batch lie outside an executor's heap, so Spark's default of 64 MB is costly.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -40,11 +43,18 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of ``BATCH_BYTES``, unless the session sets its own size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(column: str, compute: Callable[[list[bytes]], Iterable], returns: str) -> Column:
     """A column of type ``returns`` that Python computes from the bytes of another.
 
     ``compute`` gets a portion of whole texts and gives one value for each, a tuple for a struct.
     """
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
