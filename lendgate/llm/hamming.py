@@ -57,7 +57,8 @@ def tiles(members: DataFrame, *bucket: str, side: int = TILE_SIDE) -> DataFrame:
         y -> struct(pmod(xxhash64(fingerprint), width) AS x, y AS y, false AS hosting))"""
     as_host = """transform(sequence(0, width - 1),
         x -> struct(x AS x, pmod(xxhash64(fingerprint), height) AS y, true AS hosting))"""
-    seated = lookup(members, grids, bucket, "inner").selectExpr(
+    # Spark's size estimates ignore that fingerprints were replicated, and it would broadcast them.
+    seated = lookup(members, grids.hint("merge"), bucket, "inner").selectExpr(
         *bucket, "fingerprint", f"inline(concat({as_guest}, if(is_host, {as_host}, array())))"
     )
     return seated.groupBy(*bucket, "x", "y").agg(
