@@ -132,7 +132,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     copies = _copies_in_blocks(sizes, plans, block_words, recipe.seed)
     blocks = deal_blocks(spark, quotas, math.ceil(total / recipe.shard_words), recipe.seed)
     shuffled = f"PARTITION BY shard ORDER BY xxhash64({recipe.seed}L, epoch, draw), doc_id, source, epoch"
-    places = copies.join(blocks, ["source_no", "block"]).selectExpr(
+    # Spark would take the blocks to be as few as the shards, and broadcast them.
+    places = copies.join(blocks.hint("merge"), ["source_no", "block"]).selectExpr(
         *UNIT, "epoch", "shard", f"row_number() OVER ({shuffled}) - 1 AS position"
     )
     return Mix(lookup(sizes, plans, "source", nulls_match=True).drop("source_no", "slices"), places)
