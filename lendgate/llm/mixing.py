@@ -40,14 +40,21 @@ MAX_SOURCES = 100_000
 # NumPy's hypergeometric sampler takes fewer than 10 ** 9 items. Blocks grow to stay below that.
 MAX_BLOCKS = 900_000_000
 
-# The words that a source still lacks when its next document is too long are made up from this many
-# of the documents that follow.
+# The words that a source still lacks when its next document is too long are made up from about this
+# many of the documents that follow.
 CLOSING_CHOICES = 256
 
 UNIT = ["doc_id", "source"]
 PLACE = ["epoch", "shard", "position"]
 SOURCE_PLAN = pa.schema(
-    {"source": "string", "source_no": "int64", "source_size": "int64", "target": "double", "slices": "int64"}
+    {
+        "source": "string",
+        "source_no": "int64",
+        "source_size": "int64",
+        "target": "double",
+        "slices": "int64",
+        "look_ahead": "int64",
+    }
 )
 
 
@@ -136,7 +143,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     places = copies.join(blocks.hint("merge"), ["source_no", "block"]).selectExpr(
         *UNIT, "epoch", "shard", f"row_number() OVER ({shuffled}) - 1 AS position"
     )
-    return Mix(lookup(sizes, plans, "source", nulls_match=True).drop("source_no", "slices"), places)
+    targets = plans.select("source", "source_size", "target")
+    return Mix(lookup(sizes, targets, "source", nulls_match=True), places)
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe = Recipe(), with_places: bool = False) -> DataFrame:
@@ -159,7 +167,7 @@ def deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int)
 
 
 def _source_plans(sizes: DataFrame, recipe: Recipe) -> list[dict]:
-    totals = sizes.groupBy("source").agg(*named(words="sum(size)", documents="count(*)"))
+    totals = sizes.groupBy("source").agg(*named(words="sum(size)", longest="max(size)", documents="count(*)"))
     found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:
         raise InputError(f"a mix can have {MAX_SOURCES} sources at most")
@@ -171,6 +179,7 @@ def _source_plans(sizes: DataFrame, recipe: Recipe) -> list[dict]:
             "source_size": row.words,
             "target": float(targets[row.source]),
             "slices": math.isqrt(row.documents),
+            "look_ahead": row.longest + CLOSING_CHOICES * row.words // row.documents,
         }
         for number, row in enumerate(found)
     ]
@@ -192,13 +201,11 @@ def _copies_in_blocks(sizes: DataFrame, plans: DataFrame, block_words: int, seed
         .selectExpr(
             *(*UNIT, "source_no", "draw", "epoch", "target", "copies AS words"),
             "epoch * source_size + rows_before AS start",
+            "start < target + look_ahead AS is_near",
         )
     )
     closing = (
-        stream.where("start + words > target")
-        .selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY start) AS turn")
-        .where(f"turn <= {CLOSING_CHOICES}")
-        .drop("turn")
+        stream.where("start + words > target AND is_near")
         .groupBy("source_no")
         .applyInArrow(_closing_documents, stream.schema.toNullable())
     )
