@@ -44,10 +44,11 @@ class ChainModel:
 def fit_chain_model(examples: Sequence[tuple[Sequence[Item], Sequence[bool]]]) -> ChainModel:
     """Maximise the penalised conditional likelihood of labelled chains, by resilient propagation."""
     items = [item for chain, _ in examples for item in chain]
-    names = {name: number for number, name in enumerate(sorted({name for item in items for name in item[0]}))}
-    features = np.array([names[name] for item in items for name in item[0]], np.int64)
-    owners = np.repeat(np.arange(len(items)), [len(item[0]) for item in items])
-    ties = np.array([item[1] for item in items], np.int64)
+    vocabulary = sorted({name for item in items for name in item.features})
+    names = {name: number for number, name in enumerate(vocabulary)}
+    features = np.array([names[name] for item in items for name in item.features], np.int64)
+    owners = np.repeat(np.arange(len(items)), [len(item.features) for item in items])
+    ties = np.array([item.is_tied for item in items], np.int64)
     labels = np.array([label for _, chain in examples for label in chain], np.int64)
     before = np.array([label for _, chain in examples for label in [False, *chain][:-1]], np.int64)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendgate.llm.chain_crf import ChainModel, Item, fit_chain_model
 from lendgate.llm.html_blocks import FURNITURE, Block, Element, read_blocks
-from lendgate.llm.page_labels import BLOCK_BREAK, SAMPLE_PAGE_BYTES
+from lendgate.llm.page_labels import BLOCK_BREAK, draw_pages
 from lendgate.llm.texts import map_texts, utf8
 
 # The model is fitted on the features of at most this many labelled pages.
@@ -47,15 +47,13 @@ EXAMPLES = pa.schema(
 def train_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -> ChainModel:
     """Fit the field to pages with ``html`` and ``main_text``, whose blocks are parted by blank lines.
 
-    ``page_labels.labelled_pages`` makes such pages from a raw crawl. Rows with a null and pages
-    of more than ``SAMPLE_PAGE_BYTES`` aren't learned from. A model without examples keeps nothing.
+    ``page_labels.labelled_pages`` makes such pages from a raw crawl. At most ``training_pages`` are
+    drawn, none of them very large or with a null. A model without examples keeps nothing.
     """
-    usable = labelled.where(f"main_text IS NOT NULL AND octet_length(html) <= {SAMPLE_PAGE_BYTES}")
-    examples = usable.select(utf8("html").alias("html"), "main_text").mapInArrow(
-        _examples, from_arrow_schema(EXAMPLES)
-    )
-    drawn = examples.selectExpr("*", "xxhash64(*) AS draw").orderBy("draw").limit(training_pages).collect()
-    return fit_chain_model([(list(map(Item, row.features, row.ties)), row.labels) for row in drawn])
+    usable = labelled.select("html", "main_text").dropna().withColumn("html", utf8("html"))
+    examples = draw_pages(usable, training_pages).mapInArrow(_examples, from_arrow_schema(EXAMPLES))
+    rows = sorted(examples.collect())
+    return fit_chain_model([(list(map(Item, row.features, row.ties)), row.labels) for row in rows])
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:

@@ -26,6 +26,7 @@ SAMPLE_PAGES = 400
 SAMPLE_PAGE_BYTES = 200_000
 LAYOUTS = 1_000
 
+SAMPLE_TASKS = 12
 BLOCK_BREAK = "\n\n"
 
 # The parts of a site: the tag that the HTML standard has for each, and class names in common use.
@@ -48,14 +49,18 @@ NOTICES = ("This site uses cookies.", "Please enable JavaScript.", "See our priv
 
 def labelled_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> DataFrame:
     """``html`` and ``main_text`` of the sampled pages that label themselves, and of their layouts."""
-    rate = 2 * sample_pages / max(pages.count(), 1)
-    drawn = pages.selectExpr("html", f"pmod(xxhash64(html), {2**48}) AS draw").where(
-        f"octet_length(html) <= {SAMPLE_PAGE_BYTES} AND draw < {rate * 2**48}D"
-    )
-    sample = materialize(drawn.distinct().orderBy("draw").limit(sample_pages))
+    sample = draw_pages(pages.select("html"), sample_pages)
     label = partial(_labelled_variants, layouts=math.ceil(layouts / max(sample.count(), 1)))
     variants = map_texts("html", partial(map, label), "array<struct<html: string, main_text: string>>")
-    return sample.repartition(math.isqrt(sample_pages) // 2 + 1).select(F.inline(variants))
+    return materialize(sample.select(F.inline(variants)))
+
+
+def draw_pages(pages: DataFrame, most: int) -> DataFrame:
+    """A repeatable sample of distinct rows whose ``html`` has up to ``SAMPLE_PAGE_BYTES``."""
+    rate = 2 * most / max(pages.count(), 1)
+    draw = f"pmod(xxhash64(html), {2**48})"
+    drawn = pages.where(f"octet_length(html) <= {SAMPLE_PAGE_BYTES} AND {draw} < {rate * 2**48}D")
+    return materialize(drawn.distinct().orderBy(F.expr(draw)).limit(most).repartition(SAMPLE_TASKS))
 
 
 def _labelled_variants(page: bytes, layouts: int) -> list[tuple[str, str]]:
