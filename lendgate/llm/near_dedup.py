@@ -79,10 +79,16 @@ def drop_near_duplicates(
     member = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash) AS member")
     fingerprint = shingle_simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(documents.select(member, fingerprint))
-    led = lookup(prints, _leaders(prints, max_distance), "fingerprint")
-    staying = led.where("leader IS NULL OR leader = member").select("member").distinct()
-    rows = documents.select(member, F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(staying, "member", "left_semi").select("row.*")
+    grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint", "inner")
+    verdicts = grouped.groupBy("member").agg(*named(repeats="count(*)", stays="bool_and(member = leader)"))
+    # These are few. Once they are stored Spark knows how few, and may spare the texts their shuffle.
+    exceptions = materialize(verdicts.where("repeats > 1 OR NOT stays"))
+
+    rows = documents.select(member, F.struct("*").alias("row"))
+    kept = rows.join(exceptions, "member", "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        kept = kept.union(rows.join(repeated, "member", "left_semi").dropDuplicates(["member"]))
+    return kept.select("row.*")
 
 
 def fingerprint_components(
