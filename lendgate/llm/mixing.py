@@ -157,7 +157,9 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe(), with_places:
     places = plan_mix(documents, recipe).places
     wanted = materialize(places.groupBy(*UNIT).agg(F.collect_list(F.struct(*PLACE)).alias("places")))
     copies = lookup(rows, wanted, UNIT, "inner", nulls_match=True).selectExpr("row", "inline(places)")
-    return copies.repartition("shard").sortWithinPartitions("shard", "position").select("row.*", *added)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = copies.repartitionById(partitions, F.expr(f"int(shard % {partitions})"))
+    return dealt.sortWithinPartitions("shard", "position").select("row.*", *added)
 
 
 def deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
