@@ -40,6 +40,9 @@ COVERING_RADIUS = 1
 # Beyond this distance a fingerprint would be copied to more than 2,600 anchors.
 LARGEST_DISTANCE = 7
 
+# Copying makes the rows a hundred times as many, so a task gets far less than a file's worth.
+FINGERPRINTS_PER_TASK = 1 << 14
+
 
 def shingle_simhash(column: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a text's word shingles, repeats included, with A-Z in lower case.
@@ -101,8 +104,10 @@ def fingerprint_components(
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
+    partitions = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = fingerprints.repartition(min(partitions, fingerprints.count() // FINGERPRINTS_PER_TASK + 1))
     thresholds = (max_distance // 2, (max_distance - 1) // 2)
-    halves = [(_with_home(fingerprints, half), bits) for half, bits in enumerate(thresholds) if bits >= 0]
+    halves = [(_with_home(dealt, half), bits) for half, bits in enumerate(thresholds) if bits >= 0]
     homes = stack(rows.selectExpr("home AS anchor") for rows, _ in halves).distinct()
     copies = stack(_copies(rows, COVERING_RADIUS + threshold) for rows, threshold in halves)
     members = (work / "members").save(lookup(copies, homes, "anchor", "inner"))
