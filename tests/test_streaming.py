@@ -189,6 +189,10 @@ def test_a_damaged_bureau_file_stops_the_stream_before_anyone_passes(spark, tmp_
         job.catch_up()
     assert job.read().collect() == []
 
+    (tmp_path / "damaged.csv").write_text(f"{'|'.join(headers)}\na|0|0|0|0|0|\na|0|0|5000|0|0|\n")
+    job.catch_up()
+    assert job.read().collect() == [(1, "a", 2, False)]
+
 
 def test_an_older_dump_never_replaces_a_newer_one(feed):
     newest = account(None, OCTOBER, overdue_days=None)
