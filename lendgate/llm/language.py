@@ -92,17 +92,19 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Learn from the whole ``text`` of rows whose ``lang`` isn't null.
 
-    A language with more than ``texts_per_language`` rows is sampled down to about that many by a
-    hash of the text, and copies count once. Without labelled rows the model knows no language.
+    A language with more than ``texts_per_language`` distinct texts is sampled down to about that many
+    by a hash of the text. Copies count once, so a flood of them crowds nothing out. Without labelled
+    rows the model knows no language.
     """
     rows = labelled.where("lang IS NOT NULL").select("lang", utf8("text").alias("text"))
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
+    counted = rows.groupBy("lang").agg(*named(rows="count(*)", texts="approx_count_distinct(xxhash64(text))"))
+    sizes = counted.orderBy(F.desc("rows"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"a model can have {MAX_LANGUAGES} languages at most")
-    languages = tuple(language for language, _ in sizes)
+    languages = tuple(size.lang for size in sizes)
     planes = np.zeros(((len(languages) + 7) // 8, 2**SLOT_BITS), np.uint8)
     if languages:
-        rates = array_of(literal(texts_per_language / size) for _, size in sizes)
+        rates = array_of(literal(texts_per_language / size.texts) for size in sizes)
         number = f"int(array_position({array_of(map(literal, languages))}, lang)) - 1 AS language"
         drawn = f"pmod(xxhash64(text), {2**48}) < {rates}[language] * {2**48}"
         slots = _filter_slots(rows.selectExpr(number, "text").where(drawn).distinct()).toArrow()
@@ -124,7 +126,12 @@ def identify_languages(documents: DataFrame, model: LanguageFilters) -> DataFram
 def keep_known_languages(
     documents: DataFrame, model: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The unchanged rows whose text is in a language of the model, with at least ``min_score``."""
+    """The unchanged rows whose text is in a language of the model, with at least ``min_score``.
+
+    A model that knows no language has no ground to reject one, and keeps every text with a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     guessed = documents.select(F.struct("*").alias("row"), _guess(model).alias("guess"))
     is_known = (F.col("guess.language") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return guessed.where(is_known).select("row.*")

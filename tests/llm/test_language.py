@@ -49,6 +49,14 @@ def test_more_languages_than_bits_in_a_byte(spark):
     ]
 
 
+def test_a_flood_of_copies_does_not_crowd_out_the_other_texts_of_its_language(spark):
+    draw = Random(13)
+    texts = [(prose(draw, 60, name), name) for name in [*SYLLABLES] * 20] + [("404", "east")] * 20_000
+    model = train_language_filters(documents(spark, [(0, *row) for row in texts]), texts_per_language=30)
+    ((guess, score),) = model.identify([prose(draw, 60, "east").encode()])
+    assert guess == "east" and score > 0.9
+
+
 def test_an_overfull_filter_does_not_win_by_its_false_positives(model):
     noise = np.random.default_rng(0).random(model.planes.shape) < 0.9
     noisy = LanguageFilters((*model.languages, "noise"), model.planes | (noise << 3).astype(np.uint8))
@@ -81,6 +89,12 @@ def test_odd_rows(spark, model):
     assert [row.text for row in kept.collect()] == [row.text for row in found if row.score >= 0.3]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    unlabelled = documents(spark, list(enumerate(odd_texts())))
+    kept = keep_known_languages(unlabelled, train_language_filters(unlabelled)).collect()
+    assert [row.text for row in kept] == [text for text in odd_texts() if any(map(str.isalpha, text or ""))]
+
+
 def test_no_rows_to_learn_from_or_to_judge(spark, model):
     assert train_language_filters(documents(spark, [])).identify([b"text"]) == [("und", 0)]
     assert identify_languages(documents(spark, []), model).collect() == []
