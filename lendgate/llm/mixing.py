@@ -44,7 +44,8 @@ MAX_BLOCKS = 900_000_000
 # many of the documents that follow.
 CLOSING_CHOICES = 256
 
-UNIT = ["doc_id", "source"]
+# What tells documents apart. The text's hash does so where ids are null or repeated.
+UNIT = {"doc_id": "doc_id", "source": "string(source)", "text_hash": "xxhash64(text)"}
 PLACE = ["epoch", "shard", "position"]
 SOURCE_PLAN = pa.schema(
     {
@@ -100,8 +101,8 @@ class Mix:
     """The plan of a mix, without any text.
 
     Attributes:
-        sizes: Per input row: ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
-        places: Per time that a document is taken: ``doc_id``, ``source``, ``epoch``, ``shard`` and
+        sizes: Per input row: the columns of ``UNIT``, ``size``, ``source_size`` and ``target``.
+        places: Per time that a document is taken: the columns of ``UNIT``, ``epoch``, ``shard`` and
             ``position`` in the shard.
     """
 
@@ -111,7 +112,7 @@ class Mix:
     def words_taken(self) -> DataFrame:
         """``sizes`` with each row's ``copies`` in the mix, the words ``taken`` and their ``shards``."""
         shards = self.places.groupBy(*UNIT).agg(*named(shards="sort_array(collect_list(shard))"))
-        placed = lookup(self.sizes, shards, UNIT, nulls_match=True)
+        placed = lookup(self.sizes, shards, list(UNIT), nulls_match=True).drop("text_hash")
         return placed.withColumn("shards", F.expr("coalesce(shards, array())")).selectExpr(
             "*", "bigint(size(shards)) AS copies", "size * copies AS taken"
         )
@@ -125,11 +126,11 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     their order or partitioning.
 
     Null is a source like any other. A null or blank text has size 0 and isn't taken. Rows that
-    agree in ``doc_id`` and ``source``, even in null, are taken together. Other columns are ignored,
-    and no rows give an empty plan.
+    agree in ``doc_id``, ``source`` and text are taken together, and all others independently, also
+    under a null or repeated id. Other columns are ignored, and no rows give an empty plan.
     """
     spark = documents.sparkSession
-    sizes = materialize(documents.select("doc_id", *named(source="string(source)", size=word_count("text"))))
+    sizes = materialize(documents.select(*named(**UNIT, size=word_count("text"))))
     sources = _source_plans(sizes, recipe)
     total = sum(source["target"] for source in sources)
     block_words = max(recipe.block_words, math.ceil(total / MAX_BLOCKS))
@@ -138,7 +139,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     plans = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(sources, SOURCE_PLAN)))
     copies = _copies_in_blocks(sizes, plans, block_words, recipe.seed)
     blocks = deal_blocks(spark, quotas, math.ceil(total / recipe.shard_words), recipe.seed)
-    shuffled = f"PARTITION BY shard ORDER BY xxhash64({recipe.seed}L, epoch, draw), doc_id, source, epoch"
+    shuffled = f"PARTITION BY shard ORDER BY xxhash64({recipe.seed}L, epoch, draw), {', '.join(UNIT)}, epoch"
     # Spark would take the blocks to be as few as the shards, and broadcast them.
     places = copies.join(blocks.hint("merge"), ["source_no", "block"]).selectExpr(
         *UNIT, "epoch", "shard", f"row_number() OVER ({shuffled}) - 1 AS position"
@@ -153,10 +154,10 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe(), with_places:
     ``with_places`` adds ``epoch``, ``shard`` and ``position``, replacing columns of those names.
     """
     added = PLACE if with_places else []
-    rows = documents.drop(*added).select("doc_id", *named(source="string(source)", row="struct(*)"))
+    rows = documents.drop(*added).select(*named(**UNIT, row="struct(*)"))
     places = plan_mix(documents, recipe).places
     wanted = materialize(places.groupBy(*UNIT).agg(F.collect_list(F.struct(*PLACE)).alias("places")))
-    copies = lookup(rows, wanted, UNIT, "inner", nulls_match=True).selectExpr("row", "inline(places)")
+    copies = lookup(rows, wanted, list(UNIT), "inner", nulls_match=True).selectExpr("row", "inline(places)")
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = copies.repartitionById(partitions, F.expr(f"int(shard % {partitions})"))
     return dealt.sortWithinPartitions("shard", "position").select("row.*", *added)
@@ -194,9 +195,9 @@ def _copies_in_blocks(sizes: DataFrame, plans: DataFrame, block_words: int, seed
     """
     units = sizes.groupBy(*UNIT).agg(*named(copies="sum(size)")).where("copies > 0")
     drawn = lookup(units, plans, "source", nulls_match=True).selectExpr(
-        "*", f"xxhash64({seed}L, doc_id, source) AS draw", "pmod(draw, slices) AS slice"
+        "*", f"xxhash64({seed}L, {', '.join(UNIT)}) AS draw", "pmod(draw, slices) AS slice"
     )
-    laid_out = with_positions(drawn, "source_no", order="draw, doc_id", slice_order="slice")
+    laid_out = with_positions(drawn, "source_no", order="draw, doc_id, text_hash", slice_order="slice")
     stream = (
         laid_out.where("target > 0")
         .selectExpr("*", "explode(sequence(0, int(ceil(target / source_size)) - 1)) AS epoch")

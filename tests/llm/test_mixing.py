@@ -62,7 +62,7 @@ def test_the_tree_deals_every_block_once_as_a_full_shuffle_would(spark):
 
 
 def test_each_source_ends_within_half_a_document_of_its_target(spark, rows):
-    given = with_clashes(documents(spark, rows), "size target taken copies draw slice shard")
+    given = with_clashes(documents(spark, rows), "size target taken copies draw slice shard text_hash")
     taken = plan_mix(given, SMALL_SHARDS).words_taken().collect()
     sized = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, _, source in rows]
     assert_same_rows([row[:3] for row in taken], sized)
@@ -89,7 +89,7 @@ def test_the_mix_holds_the_planned_rows_in_shuffled_shards_however_the_input_is_
     planned = Counter()
     for row in plan_mix(documents(spark, rows), SMALL_SHARDS).words_taken().collect():
         planned[row.doc_id] += row.copies
-    given = with_clashes(documents(spark, rows[::-1]).repartition(5), "row places shard")
+    given = with_clashes(documents(spark, rows[::-1]).repartition(5), "row places shard text_hash")
     mixed = mix_documents(given, SMALL_SHARDS, with_places=True).collect()
     assert Counter(row.doc_id for row in mixed) == planned
     assert {row[:4] for row in mixed} <= set(rows) and {row.places for row in mixed} == {"mine"}
@@ -103,6 +103,14 @@ def test_the_mix_holds_the_planned_rows_in_shuffled_shards_however_the_input_is_
         assert len({row.source for row in shard}) > 1
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_taken_and_dealt_independently(spark, doc_id):
+    given = documents(spark, [(doc_id, f"word{n} " * 100, None, "ab"[n % 2]) for n in range(300)])
+    mixed = mix_documents(given, SMALL_SHARDS, with_places=True).collect()
+    assert Counter(row.source for row in mixed) == {"a": 100, "b": 200}
+    assert max(Counter(row.shard for row in mixed).values()) < 75
+
+
 def test_another_seed_takes_other_documents(spark, rows):
     one, other = (plan_mix(documents(spark, rows[:900]), Recipe(seed=seed)).places for seed in (0, 1))
     assert {row.doc_id for row in one.collect()} != {row.doc_id for row in other.collect()}
