@@ -104,7 +104,7 @@ def _repeats(excerpts: DataFrame, min_length: int, shard_bytes: int, work: Folde
             *DOCUMENT, "start", "bytes", "xxhash64(doc_order, text_hash, start) AS excerpt"
         )
         routes = _routes(excerpts, min_length, stride, folder / "routes")
-        shards = _shards(excerpts, routes, shard_bytes, salt=len(found)).groupBy("shard")
+        shards = _shards(_once_each(excerpts, routes), routes, shard_bytes, salt=len(found)).groupBy("shard")
         verdicts = (folder / "verdicts").save(
             shards.applyInArrow(lambda shard: _judge(shard, min_length), VERDICTS)
         )
@@ -115,7 +115,10 @@ def _repeats(excerpts: DataFrame, min_length: int, shard_bytes: int, work: Folde
 
 
 def _routes(excerpts: DataFrame, min_length: int, stride: int, folder: Folder) -> DataFrame:
-    """The stretches of each ``excerpt``, by ``offset`` and ``size``, that must go to a ``home``."""
+    """The stretches of each ``excerpt``, by ``offset`` and ``size``, that must go to a ``home``.
+
+    An excerpt's first stretch also tells whether the excerpt ``has_twins``: further rows of its name.
+    """
     runs = excerpts.select("excerpt", "bytes").mapInArrow(
         partial(_core_runs, min_length=min_length, stride=stride),
         "core long, excerpt long, first int, last int",
@@ -124,9 +127,21 @@ def _routes(excerpts: DataFrame, min_length: int, stride: int, folder: Folder) -
         homes = runs.groupBy("core").agg(*named(home="min(excerpt)", uses="count(*)"))
         shared = lookup(runs, homes.where("uses > 1").drop("uses"), "core", "inner")
         stretches = shared.groupBy("excerpt", "home", F.expr(f"first div {STRETCH_WINDOWS}")).agg(
-            *named(offset="min(first)", size=f"max(last) - min(first) + {min_length}")
+            *named(
+                offset="min(first)",
+                size=f"max(last) - min(first) + {min_length}",
+                has_twins="count_if(first = 0) > 1",
+            )
         )
-        return folder.save(stretches.select("excerpt", "home", "offset", "size"))
+        return folder.save(stretches.select("excerpt", "home", "offset", "size", "has_twins"))
+
+
+def _once_each(excerpts: DataFrame, routes: DataFrame) -> DataFrame:
+    """The distinct excerpts. Repeated rows share their routes, and would all land in one shard."""
+    if (twins := routes.where("has_twins").select("excerpt")).isEmpty():
+        return excerpts
+    singles = excerpts.join(twins, "excerpt", "left_anti")
+    return singles.union(excerpts.join(twins, "excerpt", "left_semi").distinct())
 
 
 def _shards(excerpts: DataFrame, routes: DataFrame, shard_bytes: int, salt: int) -> DataFrame:

@@ -75,6 +75,21 @@ def test_a_passage_in_most_documents_is_split_over_shards_and_still_removed_exac
     assert 2 <= len(passes) <= 4
 
 
+def test_a_row_that_is_repeated_many_times_reaches_its_shard_once(spark, monkeypatch):
+    draw, dealt, deal = Random(5), [], repeats._shards
+
+    def weighed(*given, **options):
+        shards = deal(*given, **options)
+        dealt.append(shards.selectExpr("sum(length(bytes))").first()[0])
+        return shards
+
+    monkeypatch.setattr(repeats, "_shards", weighed)
+    text = prose(draw, 100)
+    rows = [(1, text[200:400]), *[(2, text)] * 1000, (3, text[:300])]
+    assert_same_rows(remove_repeats(documents(spark, rows)).collect(), plain_removal(rows, 100))
+    assert sum(dealt) < 5 * len(text)
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
