@@ -12,20 +12,31 @@ a source like any other, a row whose ``lang`` is null is judged but not learned
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgate.errors import RunConflictError
 from lendgate.llm.bpe import encode_and_decode
 from lendgate.llm.exact_dedup import drop_exact_duplicates
-from lendgate.llm.jobs import HELD_OUT, TOKEN_DIGESTS, default_tokenizer, read_documents
+from lendgate.llm.jobs import TOKEN_DIGESTS, default_tokenizer, read_documents
 from lendgate.llm.language import keep_known_languages, train_language_filters
 from lendgate.llm.mixing import mix_documents
 from lendgate.llm.near_dedup import drop_near_duplicates
-from lendgate.sources.folders import output_folder, scratch_folder
+from lendgate.session import build_session
+from lendgate.sources.folders import COMMIT_MARKER, Folder, output_folder, scratch_folder
+
+INPUT_NOTE = "input.txt"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages of the corpus."""
-    return keep_known_languages(docs, train_language_filters(docs.where(f"NOT {HELD_OUT}")))
+    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names.
+
+    If ``lang`` is null in every row, all texts with a letter stay.
+    """
+    return keep_known_languages(docs, train_language_filters(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +69,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, and return the stored result of the last."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the stored result of the last.
+
+    Args:
+        work_dir: Where to keep the results of the other stages. A run that was stopped goes on after
+            the last of them that is complete. By default they are removed when the run ends.
+
+    Raises:
+        RunConflictError: ``work_dir`` holds stages that were computed from other files.
+    """
     *filters, (last_name, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
-    with scratch_folder(spark) as work:
+    with nullcontext(_claimed(Folder(spark, work_dir), docs)) if work_dir else scratch_folder(spark) as work:
         for name, stage in filters:
-            docs = (work / name).save(stage(spark, docs, sf_dir))
+            if not (work / name / COMMIT_MARKER).exists():
+                (work / name).write(stage(spark, docs, sf_dir))
+            docs = (work / name).read(docs.schema)
         return (output_folder(spark, out_dir) / last_name).save(last_stage(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out-dir", required=True, help="the folder for the tokenised mix")
+    parser.add_argument("--work-dir", help="keep the other stages here, so that a stopped run can go on")
+    options = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), options.data, options.out_dir, options.work_dir)
+
+
+def _claimed(work: Folder, docs: DataFrame) -> Folder:
+    """The folder, once it is known to hold nothing but results for these very files."""
+    files = docs.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    count, digest = files.distinct().selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    stamp, recorded = f"{count} files with digest {digest}", work.read_note(INPUT_NOTE)
+    if recorded is None and not any((work / name).exists() for name, _ in STAGES[:-1]):
+        work.write_note(INPUT_NOTE, stamp)
+    elif recorded != stamp:
+        raise RunConflictError(f"{work.path} holds stages of other input files")
+    return work
+
+
+if __name__ == "__main__":
+    main()

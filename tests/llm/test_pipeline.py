@@ -4,7 +4,10 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import pytest
+
 import corpus_pipeline
+from lendgate.errors import RunConflictError
 from lendgate.llm.jobs import default_tokenizer
 from lendgate.sources.folders import materialize
 from tests.llm.corpus import SYLLABLES, documents, odd_texts, prose, with_clashes
@@ -45,6 +48,39 @@ def test_a_run_over_the_sample_tokenises_distinct_documents(spark, sample_data,
     assert (tmp_path / "byte_bpe/_SUCCESS").exists()
 
 
+def test_a_language_with_one_labelled_text_keeps_it_whatever_its_id(spark):
+    rows = [(n, f"{chr(0x4E00 + n) * 5} " * 9, f"language {n}") for n in range(12)]
+    assert corpus_pipeline.filter_languages(spark, documents(spark, rows), "unused").count() == len(rows)
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_has_changed(
+    spark, tmp_path, monkeypatch
+):
+    started = []
+
+    def stage(name: str):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["a", "b"]:
+                return docs.selectExpr("string(raise_error('power cut')) AS text")
+            return docs.where(f"text != '{name}'")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    documents(spark, list(enumerate("abcd"))).write.parquet(f"{tmp_path}/documents.parquet")
+    command = ["--data", str(tmp_path), "--out-dir", f"{tmp_path}/out", "--work-dir", f"{tmp_path}/work"]
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    assert started == ["a", "b", "b", "c"]
+    assert [row.text for row in spark.read.parquet(f"{tmp_path}/out/c").collect()] == ["d"]
+
+    documents(spark, [(9, "e")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    with pytest.raises(RunConflictError, match="other input"):
+        corpus_pipeline.main(command)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
