@@ -18,6 +18,9 @@ TEXTLESS_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Elements that structure a passage, as opposed to containing one.
+PASSAGE_TAGS = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
+
 # The open elements that a start tag ends. Every block-level tag also ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -54,10 +57,12 @@ class Element:
         marks: The block-level tags from the root down to it, and the zones that it lies in.
         zone: What the nearest marked ancestor is: ``ARTICLE``, ``FURNITURE`` or nothing.
         outer: The nearest block-level element around it.
+        container: The nearest one that holds it together with the other passages of its text.
     """
 
     tag: str
     outer: Element | None = field(default=None, repr=False)
+    container: Element | None = field(default=None, repr=False)
     marks: frozenset[str] = frozenset()
     zone: str = ""
     is_link: bool = False
@@ -154,7 +159,10 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
         marks = marks | {tag, f"zone {zone}"}
     is_hidden = "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style") or ""))
     is_textless = parent.is_textless or tag in TEXTLESS_TAGS or is_hidden and tag not in ("html", "body")
-    return Element(tag, parent.box, marks, zone, parent.is_link or "href" in attributes, is_textless)
+    outer = parent.box
+    in_passage = outer.tag in PASSAGE_TAGS or outer.tag == "header" and outer.zone != FURNITURE
+    container = outer.container if in_passage else outer
+    return Element(tag, outer, container, marks, zone, parent.is_link or "href" in attributes, is_textless)
 
 
 def _zone(tag: str, attributes: dict[str, str | None], inherited: str) -> str:

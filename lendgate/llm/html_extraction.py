@@ -22,11 +22,9 @@ from lendgate.llm.html_blocks import FURNITURE, Block, Element, read_blocks
 from lendgate.llm.page_labels import BLOCK_BREAK, draw_pages
 from lendgate.llm.texts import map_texts, utf8
 
-# The model is fitted on the features of at most this many labelled pages.
+# The model is fitted on the features of at most this many labelled pages, of at most this many blocks.
 TRAINING_PAGES = 2_000
-
-# Elements that structure a passage, as opposed to containing one.
-PASSAGE_TAGS = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
+TRAINING_PAGE_BLOCKS = 500
 
 SENTENCE_ENDS = tuple(".!?…。”\"'")
 STOCK_PHRASE = re.compile(
@@ -44,15 +42,18 @@ EXAMPLES = pa.schema(
 )
 
 
-def train_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, training_pages: int = TRAINING_PAGES, page_blocks: int = TRAINING_PAGE_BLOCKS
+) -> ChainModel:
     """Fit the field to pages with ``html`` and ``main_text``, whose blocks are parted by blank lines.
 
     ``page_labels.labelled_pages`` makes such pages from a raw crawl. At most ``training_pages`` are
-    drawn, none of them very large or with a null. A model without examples keeps nothing.
+    drawn, none of them very large, with more than ``page_blocks`` blocks or with a null. A model
+    without examples keeps nothing.
     """
     usable = labelled.select("html", "main_text").dropna().withColumn("html", utf8("html"))
     examples = draw_pages(usable, training_pages).mapInArrow(_examples, from_arrow_schema(EXAMPLES))
-    rows = sorted(examples.collect())
+    rows = sorted(examples.where(f"size(labels) <= {page_blocks}").collect())
     return fit_chain_model([(list(map(Item, row.features, row.ties)), row.labels) for row in rows])
 
 
@@ -92,7 +93,7 @@ def _example(html: bytes, main_text: str) -> dict[str, list]:
 
 
 def _chain(title: str, blocks: list[Block]) -> list[Item]:
-    containers = [_container(block.element) for block in blocks]
+    containers = [block.element.container or block.element for block in blocks]
     chars, links, prose = Counter(), Counter(), Counter()
     for block, container in zip(blocks, containers):
         chars[container] += len(block.text)
@@ -139,14 +140,6 @@ def _own_features(block: Block, title: str) -> list[str]:
     ]
 
 
-def _container(element: Element) -> Element:
-    """The element that holds a block together with the other passages of its text."""
-    container = element.outer or element
-    while container.tag in PASSAGE_TAGS or container.tag == "header" and container.zone != FURNITURE:
-        container = container.outer
-    return container
-
-
 def _places(name: str, landmark: Element | None, containers: list[Element]) -> Iterator[str]:
     """Where each block lies in relation to the blocks of one container."""
     total = containers.count(landmark)

@@ -127,6 +127,17 @@ def test_sites_that_the_crawl_does_not_have(model, site):
     assert main_text(SITES[site].format(**PARTS).encode(), model).split("\n\n") == [HEADLINE, *STORY]
 
 
+def test_quotations_that_are_never_closed_all_belong_to_their_article():
+    _, blocks = read_blocks("<article>" + "<blockquote>quoted" * 50_000)
+    assert len(blocks) == 50_000 and {block.element.container.tag for block in blocks} == {"article"}
+
+
+def test_a_page_with_too_many_blocks_is_not_learned_from(spark):
+    rows = [("<p>few" * 3, "few"), ("<pre>many</pre>" * 4, "many")]
+    model = train_extractor(spark.createDataFrame(rows, "html string, main_text string"), page_blocks=3)
+    assert "tag p" in model.weights and "tag pre" not in model.weights
+
+
 def test_odd_rows(spark, model):
     endless = f"<nav>{PARTS['menu']}</nav>{'<div>' * 5000}<article>{f'<p>{STORY[0]}' * 20_000}"
     rows = [(1, None), (2, ""), (2, ""), (None, "<script>only code")]
