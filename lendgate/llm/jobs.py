@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgate.llm.bpe import Tokenizer, encode_and_decode
 from lendgate.llm.exact_dedup import exact_duplicates
+from lendgate.llm.fingerprints import term_simhash, with_neighbours
 from lendgate.llm.hamming import hex_digits
 from lendgate.llm.html_extraction import extract_main_text, train_extractor
 from lendgate.llm.language import identify_languages, train_language_filters
@@ -23,7 +24,7 @@ from lendgate.llm.pii import find_personal_data
 from lendgate.llm.pii_kinds import KINDS
 from lendgate.llm.repeats import remove_repeats
 from lendgate.llm.texts import ascii_lower
-from lendgate.sources.folders import Folder
+from lendgate.sources.folders import Folder, materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -57,6 +58,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, how many documents share it, and what lies within 3 bits of it."""
+    fingerprint = term_simhash("text").alias("fingerprint")
+    return with_neighbours(materialize(read_documents(spark, folder).select("doc_id", fingerprint)))
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names a licence, the labels of those names, and those of all findings."""
     return scan_licenses(read_documents(spark, folder).select("doc_id", "text")).selectExpr(
