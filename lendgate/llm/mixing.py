@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lendgate.errors import InputError
 from lendgate.functions.expressions import named
 from lendgate.llm.texts import spread, word_count
-from lendgate.operators.joins import lookup
+from lendgate.operators.joins import lookup, shuffled_if_many
 from lendgate.operators.ranking import with_positions
 from lendgate.sources.folders import materialize
 
@@ -157,6 +157,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe(), with_places:
     rows = documents.drop(*added).select(*named(**UNIT, row="struct(*)"))
     places = plan_mix(documents, recipe).places
     wanted = materialize(places.groupBy(*UNIT).agg(F.collect_list(F.struct(*PLACE)).alias("places")))
+    wanted = shuffled_if_many(wanted, wanted.count())
     copies = lookup(rows, wanted, list(UNIT), "inner", nulls_match=True).selectExpr("row", "inline(places)")
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = copies.repartitionById(partitions, F.expr(f"int(shard % {partitions})"))

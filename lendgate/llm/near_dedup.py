@@ -27,7 +27,7 @@ from lendgate.functions.expressions import named
 from lendgate.llm.hamming import BITS, TILE_SIDE, close_pairs, elected, signed_votes, tiles
 from lendgate.llm.texts import map_texts, word_lists
 from lendgate.operators.graph import connected_components
-from lendgate.operators.joins import lookup, stack
+from lendgate.operators.joins import lookup, shuffled_if_many, stack
 from lendgate.sources.folders import Folder, materialize, scratch_folder
 
 SHINGLE_WORDS = 4
@@ -84,13 +84,14 @@ def drop_near_duplicates(
     prints = materialize(documents.select(member, fingerprint))
     grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint", "inner")
     verdicts = grouped.groupBy("member").agg(*named(repeats="count(*)", stays="bool_and(member = leader)"))
-    # These are few. Once they are stored Spark knows how few, and may spare the texts their shuffle.
+    # These are often few. Once they are stored Spark knows how few, and may spare the texts their shuffle.
     exceptions = materialize(verdicts.where("repeats > 1 OR NOT stays"))
 
     rows = documents.select(member, F.struct("*").alias("row"))
-    kept = rows.join(exceptions, "member", "left_anti")
+    kept = rows.join(shuffled_if_many(exceptions, exceptions.count()), "member", "left_anti")
     if not (repeated := exceptions.where("stays")).isEmpty():
-        kept = kept.union(rows.join(repeated, "member", "left_semi").dropDuplicates(["member"]))
+        repeats = rows.join(shuffled_if_many(repeated, repeated.count()), "member", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["member"]))
     return kept.select("row.*")
 
 
@@ -110,7 +111,8 @@ def fingerprint_components(
     halves = [(_with_home(dealt, half), bits) for half, bits in enumerate(thresholds) if bits >= 0]
     homes = stack(rows.selectExpr("home AS anchor") for rows, _ in halves).distinct()
     copies = stack(_copies(rows, COVERING_RADIUS + threshold) for rows, threshold in halves)
-    members = (work / "members").save(lookup(copies, homes, "anchor", "inner"))
+    # Spark would take a million homes, or a hundred times as many copies, for a small table.
+    members = (work / "members").save(lookup(copies, homes.hint("merge"), "anchor", "inner"))
     links = tiles(members, "anchor", side=tile_side).mapInArrow(
         partial(_spanning_links, max_distance=max_distance), "node long, neighbour long"
     )
@@ -139,12 +141,15 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
         copies = named(first_copy="min(member)", copies="count(*)")
         distinct = (work / "distinct").save(prints.groupBy("fingerprint").agg(*copies))
         components = fingerprint_components(distinct.select("fingerprint"), work, max_distance)
+        components = shuffled_if_many(components, components.count())
         labelled = lookup(distinct, components, "fingerprint").withColumn(
             "component", F.coalesce("component", "fingerprint")
         )
         groups = labelled.groupBy("component").agg(*named(leader="min(first_copy)", members="sum(copies)"))
-        led = lookup(labelled, groups.where("members > 1"), "component", "inner")
-        return materialize(led.select("fingerprint", "leader", "members"))
+        # Spark learns the size of the fingerprints before that of their groups, and would broadcast them all.
+        led = lookup(labelled, groups.where("members > 1").hint("merge"), "component", "inner")
+        leaders = materialize(led.select("fingerprint", "leader", "members"))
+    return shuffled_if_many(leaders, leaders.count())
 
 
 def _with_home(fingerprints: DataFrame, half: int) -> DataFrame:

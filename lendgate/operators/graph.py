@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendgate.functions.expressions import named, rows_of
-from lendgate.operators.joins import lookup, stack
+from lendgate.operators.joins import lookup, shuffled_if_many, stack
 from lendgate.session import concurrently
 from lendgate.sources.folders import Folder
 
@@ -30,8 +30,10 @@ def connected_components(edges: DataFrame, work: Folder) -> DataFrame:
     links = edges.where("node != neighbour").selectExpr(
         "greatest(node, neighbour) AS child", "least(node, neighbour) AS parent"
     )
+    most_links = edges.count()
     for step in count():
-        links, moved = _save_counting(_small_star(_large_star(links)), work / f"stars-{step}", "moved")
+        stars = _small_star(_large_star(links, most_links), most_links)
+        links, moved = _save_counting(stars, work / f"stars-{step}", "moved")
         if not moved:
             return links.selectExpr("child AS node", "parent AS component")
 
@@ -77,17 +79,17 @@ def _save_counting(rows: DataFrame, folder: Folder, condition: str) -> tuple[Dat
     return saved, seen.get["rows"]
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, most_links: int) -> DataFrame:
     """Hand each child over to its parent's smallest parent."""
-    above = links.groupBy("child").agg(*named(grandparent="min(parent)"))
+    above = shuffled_if_many(links.groupBy("child").agg(*named(grandparent="min(parent)")), most_links)
     return lookup(links, above.withColumnRenamed("child", "parent"), "parent").selectExpr(
         "child", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, most_links: int) -> DataFrame:
     """Leave each child its smallest parent, and make its other parents children of that one."""
-    smallest = links.groupBy("child").agg(*named(smallest="min(parent)"))
+    smallest = shuffled_if_many(links.groupBy("child").agg(*named(smallest="min(parent)")), most_links)
     relinked = lookup(links, smallest, "child").selectExpr(
         "if(parent = smallest, child, parent) AS child",
         "smallest AS parent",

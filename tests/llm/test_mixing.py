@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from lendgate.errors import InputError
 from lendgate.llm import mixing
 from lendgate.llm.mixing import Recipe, cycling_weights, deal_blocks, mix_documents, plan_mix
-from tests.comparison import assert_same_rows
+from lendgate.operators import joins
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpus import documents, odd_texts, prose, with_clashes
 
 SMALL_SHARDS = Recipe(block_words=50, shard_words=5000)
@@ -111,6 +112,14 @@ def test_different_texts_under_one_id_are_taken_and_dealt_independently(spark, d
     assert max(Counter(row.shard for row in mixed).values()) < 75
 
 
+def test_many_places_give_the_same_mix_without_a_broadcast(spark, rows, monkeypatch):
+    expected = mix_documents(documents(spark, rows), SMALL_SHARDS).collect()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100, raising=False)
+    mixed = mix_documents(documents(spark, rows), SMALL_SHARDS)
+    assert mixed.collect() == expected
+    assert "Broadcast" not in physical_plan(mixed)
+
+
 def test_another_seed_takes_other_documents(spark, rows):
     one, other = (plan_mix(documents(spark, rows[:900]), Recipe(seed=seed)).places for seed in (0, 1))
     assert {row.doc_id for row in one.collect()} != {row.doc_id for row in other.collect()}

@@ -6,8 +6,9 @@ import pytest
 import xxhash
 
 from lendgate.llm.near_dedup import drop_near_duplicates, fingerprint_components, near_duplicates
+from lendgate.operators import joins
 from lendgate.sources.folders import Folder, materialize
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpus import documents, odd_texts, prose, signed, with_clashes, with_word_changed
 
 CLASHES = "fingerprint member row component leader component_id anchor"
@@ -87,6 +88,21 @@ def test_the_anchors_miss_no_link_wherever_the_bits_differ(spark, tmp_path, max_
     assert_same_rows(found.collect(), expected)
 
 
+def test_anchors_stay_off_the_driver_however_small_they_look(spark, tmp_path, written_plans):
+    stored = materialize(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"))
+    fingerprint_components(stored, Folder(spark, str(tmp_path)), max_distance=4)
+    plan = dict(written_plans)[f"{tmp_path}/members"]
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_many_near_copies_are_dropped_without_a_broadcast(spark, rows, written_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0, raising=False)
+    kept = drop_near_duplicates(materialize(documents(spark, rows))).select("doc_id", "text")
+    assert_same_rows(kept.collect(), list({group[0] for *_, group in plain_groups(rows, 4)}))
+    assert [path for path, plan in written_plans if "Broadcast" in plan] == []
+    assert "Broadcast" not in physical_plan(kept)
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

@@ -120,6 +120,13 @@ def test_components_need_few_passes_on_long_chains(spark, edges, tmp_path):
     assert len(list(Path(tmp_path).glob("stars-*"))) <= 12
 
 
+def test_components_of_many_links_are_found_without_a_broadcast(spark, tmp_path, written_plans):
+    pairs = materialize(spark.range(150_000).selectExpr("2 * id AS node", "2 * id + 1 AS neighbour"))
+    found = connected_components(pairs, Folder(spark, str(tmp_path)))
+    assert found.count() == found.where("component = node - 1").distinct().count() == 150_000
+    assert [path for path, plan in written_plans if "Broadcast" in plan] == []
+
+
 def test_distances_need_few_passes_on_long_chains(spark, edges, tmp_path):
     sources = {5: 2, 200: 1, 1000: 3, 2000: 5, 2010: 4, 3001: 7, 3002: 6, 4000: 9, 4001: 8, 9999: 0}
     found = nearest_sources(
