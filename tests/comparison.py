@@ -18,7 +18,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a statement over the tables of a folder, which are views under their names."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "documents"):
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from lendgate import Database, build_session
 from lendgate.sources.folders import Folder
 from tests.comparison import physical_plan
-from tests.made_up import awkward_tables, nearly_empty_tables, write_tables
+from tests.made_up import awkward_tables, nearly_empty_tables, write_awkward_documents, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +35,9 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_documents(folder)
+    return write_tables(folder, awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

@@ -60,6 +60,12 @@ def write_tables(folder: Path, contents: dict[str, Rows]) -> str:
     return str(folder)
 
 
+def write_awkward_documents(folder: Path) -> None:
+    """A corpus of null, empty and non-ASCII texts, some of which differ only in case."""
+    texts = [None, "", " ", "one two", "ONE two", "É", "é"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+
+
 def nearly_empty_tables() -> dict[str, Rows]:
     """No rows, except for one blank account that makes every dump exist."""
     blank = [{"loan_id": 0, "snapshot_date": day} for day in DUMP_DATES]
